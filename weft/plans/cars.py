@@ -47,3 +47,26 @@ def run_flatten_car_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_cars_by_brand_and_drive(spark: SparkSession, data_dir: str) -> DataFrame:
     return cars_by_brand_and_drive(read_table(spark, data_dir, "car_records"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+FLATTEN_CAR_FIELDS_SQL = """
+SELECT car_id, car.brand AS brand, car.model AS model, car.transmission.wheel_drive AS wheel_drive,
+       car.transmission.gear_box AS gear_box, owner.first_name AS first_name, owner.last_name AS last_name
+FROM car_records
+"""
+
+CARS_BY_BRAND_AND_DRIVE_SQL = """
+SELECT car.brand AS brand, car.transmission.wheel_drive AS wheel_drive, count(*)::BIGINT AS cars
+FROM car_records GROUP BY 1, 2
+"""
+
+UPDATED_CARS_SQL = """
+SELECT car_id,
+       struct_pack(brand := 'varsko', model := car.model,
+                   transmission := struct_pack(wheel_drive := 'all', gear_box := car.transmission.gear_box),
+                   color := 'black', engine := struct_pack(power := 150::INTEGER)) AS car,
+       struct_pack(first_name := 'Tarin', last_name := 'Volkar') AS owner
+FROM car_records
+"""

@@ -273,3 +273,90 @@ def run_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_activity(read_table(spark, data_dir, "movie_ratings"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CLEAN_MOVIES_CTE = r"""
+WITH clean AS (
+    SELECT TRY_CAST(movie_id AS INTEGER) AS movieid,
+           trim(regexp_replace(title, '\(\d+\)', '', 'g')) AS title,
+           TRY_CAST(regexp_extract(title, '\((\d{4})\)', 1) AS INTEGER) AS year,
+           list_sort(list_distinct(string_split(trim(genres), '|'))) AS genres
+    FROM movies_raw WHERE genres IS NOT NULL AND genres <> '(no genres listed)'
+), movies AS (SELECT * FROM clean WHERE year IS NOT NULL),
+genre_rows AS (SELECT DISTINCT g AS genre, year, movieid FROM movies, unnest(genres) AS u(g)),
+ratings AS (
+    SELECT TRY_CAST(user_id AS INTEGER) AS userid, TRY_CAST(movie_id AS INTEGER) AS movieid,
+           TRY_CAST(rating AS FLOAT) AS rating, rated_at AS timestamp FROM movie_ratings
+), good AS (
+    SELECT * FROM ratings
+    WHERE userid IS NOT NULL AND movieid IS NOT NULL AND rating IS NOT NULL AND timestamp IS NOT NULL
+), rated AS (
+    SELECT DISTINCT genre, year, rating, movieid, userid, timestamp FROM good JOIN genre_rows USING (movieid)
+), typed AS (
+    SELECT DISTINCT TRY_CAST(user_id AS BIGINT) AS user_id, TRY_CAST(movie_id AS BIGINT) AS movie_id,
+           TRY_CAST(rating AS DOUBLE) AS rating, TRY_CAST(rated_at AS BIGINT) AS rated_at FROM movie_ratings
+), valid AS (
+    SELECT * FROM typed
+    WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND rated_at IS NOT NULL
+)
+"""
+
+MOVIE_COUNT_SQL = CLEAN_MOVIES_CTE + \
+    "SELECT count(*)::BIGINT AS count FROM (SELECT DISTINCT title, year, movieid FROM movies)"
+
+MOVIES_BY_GENRE_SQL = CLEAN_MOVIES_CTE + """
+SELECT count(*)::BIGINT AS count FROM genre_rows WHERE genre = 'Horror' AND year BETWEEN 1980 AND 1990
+"""
+
+MOVIES_CONTAINING_GENRE_SQL = CLEAN_MOVIES_CTE + """
+SELECT count(*)::BIGINT AS count FROM (SELECT DISTINCT genres, year, movieid FROM movies
+WHERE list_contains(genres, 'Horror') AND year BETWEEN 1980 AND 1990)
+"""
+
+GENRE_RATING_STATS_SQL = CLEAN_MOVIES_CTE + """
+SELECT min(rating) AS min_rating, avg(rating::DOUBLE) AS avg_rating, max(rating) AS max_rating
+FROM rated WHERE genre = 'Sci-Fi' AND year >= 2000
+"""
+
+RELOAD_MOVIES_SQL = CLEAN_MOVIES_CTE + """
+SELECT movieid::BIGINT AS movieid, title, year, max(genres) AS genres FROM movies GROUP BY movieid, title, year
+"""
+
+LATEST_RATING_PER_USER_MOVIE_SQL = CLEAN_MOVIES_CTE + """
+SELECT user_id, movie_id, rating, rated_at, versions FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) AS rn,
+           count(*) OVER (PARTITION BY user_id, movie_id)::BIGINT AS versions
+    FROM valid) WHERE rn = 1
+"""
+
+MOVIES_PER_YEAR_SQL = CLEAN_MOVIES_CTE + \
+    "SELECT year, count(DISTINCT movieid)::BIGINT AS movies FROM movies GROUP BY year"
+
+GENRE_COUNTS_SQL = CLEAN_MOVIES_CTE + \
+    "SELECT genre, count(DISTINCT movieid)::BIGINT AS movies FROM genre_rows GROUP BY genre"
+
+GENRE_RATING_SUMMARY_SQL = CLEAN_MOVIES_CTE + """
+SELECT genre, count(*)::BIGINT AS ratings, min(rating) AS min_rating, avg(rating::DOUBLE) AS avg_rating,
+       max(rating) AS max_rating FROM rated GROUP BY genre
+"""
+
+TOP_RATED_MOVIES_SQL = CLEAN_MOVIES_CTE + """
+, d AS (SELECT DISTINCT userid, movieid, rating, timestamp FROM good)
+, pm AS (SELECT movieid, count(*) AS ratings, avg(rating::DOUBLE) AS avg_rating FROM d GROUP BY movieid
+         HAVING count(*) >= 50)
+, titles AS (SELECT movieid, min(title) AS title FROM movies GROUP BY movieid)
+SELECT movieid::BIGINT AS movieid, title, ratings::BIGINT AS ratings, avg_rating
+FROM pm JOIN titles USING (movieid) ORDER BY avg_rating DESC, ratings DESC, movieid LIMIT 20
+"""
+
+RATING_HISTOGRAM_SQL = """
+SELECT TRY_CAST(rating AS DOUBLE) AS rating, count(*)::BIGINT AS ratings FROM movie_ratings
+WHERE TRY_CAST(rating AS DOUBLE) IS NOT NULL GROUP BY 1
+"""
+
+USER_ACTIVITY_SQL = CLEAN_MOVIES_CTE + """
+SELECT user_id, count(*)::BIGINT AS ratings, count(DISTINCT movie_id)::BIGINT AS movies,
+       min(rated_at) AS first_rated, max(rated_at) AS last_rated FROM valid GROUP BY user_id
+"""

@@ -168,3 +168,70 @@ def run_bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_article_token_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return article_token_stats(read_table(spark, data_dir, "articles"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+DOCS_CTE = r"""
+WITH docs AS (
+    SELECT substr(line, 1, instr(line, chr(9)) - 1) AS doc_id,
+           substr(line, instr(line, chr(9)) + 1) AS text,
+           regexp_extract_all(lower(substr(line, instr(line, chr(9)) + 1)), '[\p{L}\p{N}_]+') AS t
+    FROM articles WHERE instr(line, chr(9)) > 0
+), stops AS (SELECT list(word) AS s FROM stop_words
+), content AS (
+    SELECT doc_id, list_filter(t, lambda x: NOT list_contains(s, x)) AS t FROM docs, stops
+)
+"""
+
+WORD_COUNTS_SQL = DOCS_CTE + "SELECT x AS word, count(*)::BIGINT AS count FROM docs, unnest(t) AS u(x) GROUP BY x"
+
+BIGRAM_COUNTS_SQL = DOCS_CTE + """
+SELECT t[i] AS word_a, t[i + 1] AS word_b, count(*)::BIGINT AS count
+FROM docs, generate_series(1, len(t) - 1) AS g(i) GROUP BY 1, 2
+"""
+
+BIGRAMS_STARTING_WITH_SQL = DOCS_CTE + """
+SELECT t[i] || '_' || t[i + 1] AS bigram, count(*)::BIGINT AS count
+FROM docs, generate_series(1, len(t) - 1) AS g(i) WHERE t[i] = 'narodnaya'
+GROUP BY 1 ORDER BY bigram LIMIT 10
+"""
+
+TOP_WORDS_WITHOUT_STOP_WORDS_SQL = DOCS_CTE + """
+, counts AS (SELECT x AS word, count(*) AS n FROM content, unnest(t) AS u(x) GROUP BY x)
+SELECT word, n::BIGINT AS count, n::DOUBLE / (SELECT sum(n) FROM counts) AS share
+FROM counts ORDER BY n DESC, word LIMIT 50
+"""
+
+_COLLOCATION_BODY = """
+, uni AS (SELECT x AS w, count(*) AS n FROM content, unnest(t) AS u(x) GROUP BY x)
+, pairs AS (SELECT t[i] AS a, t[i + 1] AS b FROM content, generate_series(1, len(t) - 1) AS g(i))
+, pc AS (SELECT a, b, count(*) AS n FROM pairs GROUP BY a, b)
+, tot AS (SELECT (SELECT sum(len(t)) FROM content)::DOUBLE AS w_total,
+                 (SELECT count(*) FROM content)::DOUBLE AS n_docs,
+                 (SELECT count(*) FROM pairs)::DOUBLE AS n_pairs)
+, scored AS (
+    SELECT pc.a AS word_a, pc.b AS word_b, pc.a || '_' || pc.b AS bigram,
+           round(ln((pc.n / {denominator}) / ((ua.n / w_total) * (ub.n / w_total)))
+                 / -ln(pc.n / {denominator}), 3) AS npmi
+    FROM pc JOIN uni ua ON ua.w = pc.a JOIN uni ub ON ub.w = pc.b, tot
+    WHERE pc.n >= 500)
+SELECT * FROM scored ORDER BY npmi DESC, word_a, word_b LIMIT 39
+"""
+
+COLLOCATIONS_SQL = DOCS_CTE + _COLLOCATION_BODY.replace("{denominator}", "(w_total + n_docs)")
+
+COLLOCATIONS_OBSERVED_TOTAL_SQL = DOCS_CTE + _COLLOCATION_BODY.replace("{denominator}", "n_pairs")
+
+ARTICLE_TOKEN_STATS_SQL = r"""
+WITH lines AS (SELECT DISTINCT line FROM articles WHERE instr(line, chr(9)) > 0),
+docs AS (
+    SELECT substr(line, 1, instr(line, chr(9)) - 1) AS doc_id,
+           substr(line, instr(line, chr(9)) + 1) AS text,
+           regexp_extract_all(lower(substr(line, instr(line, chr(9)) + 1)), '[\p{L}\p{N}_]+') AS t
+    FROM lines
+), vocab AS (SELECT doc_id, count(DISTINCT x) AS d FROM docs, unnest(t) AS u(x) GROUP BY doc_id)
+SELECT docs.doc_id, count(*)::BIGINT AS lines, sum(length(text))::BIGINT AS chars,
+       sum(len(t))::BIGINT AS tokens, coalesce(max(vocab.d), 0)::BIGINT AS distinct_tokens
+FROM docs LEFT JOIN vocab USING (doc_id) GROUP BY docs.doc_id
+"""

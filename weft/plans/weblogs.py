@@ -445,3 +445,136 @@ def run_dedup_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_ip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ip_sessions(_parsed(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement computes a job's result from the raw tables, as an
+# independent check of the Spark plan. They share the parse below.
+
+PARSED_LOGS_CTE = r"""
+WITH matched AS (
+    SELECT line,
+           regexp_full_match(line, '(?s)(\S*)\t*(\S*)\t(\S*)\t(\d*)\t(\d*)\t(\S*)\s.*') AS ok,
+           regexp_extract(line, '(?s)^(\S*)\t*(\S*)\t(\S*)\t(\d*)\t(\d*)\t(\S*)\s.*$',
+                          ['ip', 'raw_date', 'request', 'page_size', 'http_status', 'user_agent']) AS g
+    FROM access_log_lines
+), parsed AS (
+    SELECT line,
+           CASE WHEN ok THEN g.ip END AS ip,
+           CASE WHEN ok THEN g.raw_date END AS raw_date,
+           CASE WHEN ok THEN g.request END AS request,
+           CASE WHEN ok THEN TRY_CAST(g.page_size AS INTEGER) END AS page_size,
+           CASE WHEN ok THEN TRY_CAST(g.http_status AS INTEGER) END AS http_status,
+           CASE WHEN ok THEN g.user_agent END AS user_agent,
+           CASE WHEN ok AND g.raw_date <> '' THEN substr(g.raw_date, 1, 8) END AS date
+    FROM matched
+), logs AS (
+    SELECT ip, request, page_size, http_status, user_agent, date FROM parsed
+)
+"""
+
+LOGS_TABLE_SQL = PARSED_LOGS_CTE + "SELECT * FROM logs"
+
+BUSIEST_DAYS_SQL = PARSED_LOGS_CTE + """
+SELECT date, count(*)::BIGINT AS num FROM logs WHERE date IS NOT NULL
+GROUP BY date ORDER BY num DESC, date LIMIT 10
+"""
+
+VISITS_BY_BROWSER_AND_SEX_SQL = PARSED_LOGS_CTE + """
+SELECT u.browser,
+       count(*) FILTER (WHERE u.sex = 'male')::BIGINT AS male,
+       count(*) FILTER (WHERE u.sex = 'female')::BIGINT AS female
+FROM logs l JOIN web_users u ON l.ip = u.ip
+GROUP BY u.browser ORDER BY u.browser NULLS FIRST LIMIT 10
+"""
+
+SELECTIVE_LOG_COUNT_SQL = PARSED_LOGS_CTE + """
+SELECT count(*)::BIGINT AS count FROM logs
+WHERE user_agent = 'Chrome/5.0' AND page_size > 500 AND page_size < 1500
+"""
+
+LOAD_USER_TABLES_SQL = """
+SELECT 'users' AS table_name, count(*)::BIGINT AS rows FROM web_users
+UNION ALL SELECT 'ip_regions', count(*)::BIGINT FROM ip_regions
+"""
+
+REQUESTS_BY_REGION_SQL = PARSED_LOGS_CTE + """
+SELECT r.region, count(*)::BIGINT AS requests, count(DISTINCT l.ip)::BIGINT AS ips
+FROM logs l JOIN ip_regions r ON l.ip = r.ip GROUP BY r.region
+"""
+
+STATUS_COUNTS_BY_DAY_SQL = PARSED_LOGS_CTE + """
+SELECT date, http_status, count(*)::BIGINT AS requests FROM logs WHERE date IS NOT NULL
+GROUP BY date, http_status
+"""
+
+ERROR_RATE_BY_DAY_SQL = PARSED_LOGS_CTE + """
+SELECT date, count(*)::BIGINT AS requests,
+       count(*) FILTER (WHERE http_status BETWEEN 500 AND 599)::BIGINT AS server_errors,
+       count(*) FILTER (WHERE http_status BETWEEN 400 AND 499)::BIGINT AS client_errors,
+       (count(*) FILTER (WHERE http_status BETWEEN 400 AND 599))::DOUBLE / count(*) AS error_rate
+FROM logs WHERE date IS NOT NULL GROUP BY date
+"""
+
+BYTES_BY_DAY_SQL = PARSED_LOGS_CTE + """
+SELECT date, count(*)::BIGINT AS requests, count(page_size)::BIGINT AS sized,
+       sum(page_size)::BIGINT AS total_bytes,
+       CASE WHEN count(page_size) > 0 THEN sum(page_size)::DOUBLE / count(page_size) END AS avg_bytes
+FROM logs WHERE date IS NOT NULL GROUP BY date
+"""
+
+TOP_REQUESTED_PAGES_SQL = PARSED_LOGS_CTE + """
+SELECT request, count(*)::BIGINT AS hits, count(DISTINCT ip)::BIGINT AS ips
+FROM logs WHERE request IS NOT NULL AND request <> ''
+GROUP BY request ORDER BY hits DESC, request LIMIT 20
+"""
+
+TOP_USER_AGENTS_SQL = PARSED_LOGS_CTE + """
+, named AS (SELECT user_agent FROM logs WHERE user_agent IS NOT NULL AND user_agent <> '')
+SELECT user_agent, count(*)::BIGINT AS requests,
+       count(*)::DOUBLE / (SELECT count(*) FROM named) AS share
+FROM named GROUP BY user_agent ORDER BY requests DESC, user_agent LIMIT 10
+"""
+
+HOURLY_REQUEST_PROFILE_SQL = PARSED_LOGS_CTE + """
+, timed AS (SELECT CAST(substr(raw_date, 9, 2) AS INTEGER) AS hour FROM parsed
+            WHERE regexp_full_match(raw_date, '[0-9]{14}'))
+SELECT hour, count(*)::BIGINT AS requests, count(*)::DOUBLE / (SELECT count(*) FROM timed) AS share
+FROM timed GROUP BY hour
+"""
+
+UNIQUE_IPS_PER_DAY_SQL = PARSED_LOGS_CTE + """
+SELECT date, count(*)::BIGINT AS requests, count(DISTINCT ip)::BIGINT AS ips
+FROM logs WHERE date IS NOT NULL GROUP BY date
+"""
+
+VISITS_BY_AGE_BAND_SQL = PARSED_LOGS_CTE + """
+SELECT CAST(floor(u.age / 10) * 10 AS INTEGER) AS age_band, count(*)::BIGINT AS visits,
+       count(DISTINCT l.ip)::BIGINT AS ips
+FROM logs l JOIN web_users u ON l.ip = u.ip GROUP BY 1
+"""
+
+QUARANTINE_LOG_LINES_SQL = PARSED_LOGS_CTE + """
+SELECT line, CASE WHEN raw_date IS NULL THEN 'no_match' ELSE 'bad_date' END AS reason
+FROM parsed WHERE raw_date IS NULL OR NOT regexp_full_match(raw_date, '[0-9]{14}')
+"""
+
+DEDUP_LOG_LINES_SQL = """
+SELECT line, count(*)::BIGINT AS copies FROM access_log_lines GROUP BY line
+"""
+
+IP_SESSIONS_SQL = PARSED_LOGS_CTE + """
+, timed AS (
+    SELECT ip, epoch(strptime(raw_date, '%Y%m%d%H%M%S'))::BIGINT AS t FROM parsed
+    WHERE ip IS NOT NULL AND regexp_full_match(raw_date, '[0-9]{14}')
+      AND try_strptime(raw_date, '%Y%m%d%H%M%S') IS NOT NULL
+), flagged AS (
+    SELECT ip, t, CASE WHEN t - lag(t) OVER (PARTITION BY ip ORDER BY t) <= 1800 THEN 0 ELSE 1 END AS new
+    FROM timed
+), numbered AS (
+    SELECT ip, t, sum(new) OVER (PARTITION BY ip ORDER BY t ROWS UNBOUNDED PRECEDING) AS s FROM flagged
+)
+SELECT ip, make_timestamp(min(t) * 1000000) AS session_start, make_timestamp(max(t) * 1000000) AS session_end,
+       count(*)::BIGINT AS requests
+FROM numbered GROUP BY ip, s
+"""
