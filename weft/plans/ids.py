@@ -22,5 +22,5 @@ def shuffle_ids(ids: DataFrame, seed: int = 42, max_size: int = 5, id_col: str =
 def run_shuffle_ids(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Write the groups as text lines and read them back."""
     out = run_dir(spark, "id-groups")
-    shuffle_ids(read_table(spark, data_dir, "hex_ids"), seed=seed).write.mode("overwrite").text(out)
+    shuffle_ids(read_table(spark, data_dir, "hex_ids", spread=True), seed=seed).write.mode("overwrite").text(out)
     return spark.read.text(out).withColumnRenamed("value", "ids")

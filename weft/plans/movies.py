@@ -206,7 +206,7 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_ratings(read_table(spark, data_dir, "movie_ratings"))
+    return parse_ratings(read_table(spark, data_dir, "movie_ratings", spread=True))
 
 
 def run_movie_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,7 +230,7 @@ def run_movies_containing_genre(spark: SparkSession, data_dir: str) -> DataFrame
 def run_genre_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine unparseable ratings, store the genre-keyed ratings table
     and summarise one genre's recent ratings from it."""
-    raw = read_table(spark, data_dir, "movie_ratings")
+    raw = read_table(spark, data_dir, "movie_ratings", spread=True)
     ratings = parse_ratings(raw)
     bad_ratings(raw).write.mode("overwrite").parquet(run_dir(spark, "ratings-quarantine"))
     table = ratings_table(genre_rows(_clean(spark, data_dir)), ratings)
@@ -248,7 +248,7 @@ def run_reload_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_latest_rating_per_user_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_rating_per_user_movie(read_table(spark, data_dir, "movie_ratings"))
+    return latest_rating_per_user_movie(read_table(spark, data_dir, "movie_ratings", spread=True))
 
 
 def run_movies_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,11 +268,11 @@ def run_top_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rating_histogram(read_table(spark, data_dir, "movie_ratings"))
+    return rating_histogram(read_table(spark, data_dir, "movie_ratings", spread=True))
 
 
 def run_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return user_activity(read_table(spark, data_dir, "movie_ratings"))
+    return user_activity(read_table(spark, data_dir, "movie_ratings", spread=True))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -135,7 +135,7 @@ def article_token_stats(lines: DataFrame) -> DataFrame:
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents(read_table(spark, data_dir, "articles"))
+    return documents(read_table(spark, data_dir, "articles", spread=True))
 
 
 def _content_docs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +167,7 @@ def run_bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_article_token_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return article_token_stats(read_table(spark, data_dir, "articles"))
+    return article_token_stats(read_table(spark, data_dir, "articles", spread=True))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -328,7 +328,7 @@ def register_user_tables(spark: SparkSession, users: DataFrame, regions: DataFra
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "access_log_lines")
+    return read_table(spark, data_dir, "access_log_lines", spread=True)
 
 
 def _logs(spark: SparkSession, data_dir: str) -> DataFrame:

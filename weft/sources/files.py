@@ -13,9 +13,25 @@ from pyspark.sql.types import StructType
 from weft.functions.scalar import strip_all
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` stored as ``<base>/<name>.parquet``."""
-    return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give a batch input at least one partition per core.
+
+    A table stored as a few large row groups scans as a few tasks, and any
+    per-row parsing before the first shuffle would then run on a few cores.
+    Inputs that already have enough partitions, as large inputs do, are
+    returned unchanged, so they pay for no extra shuffle.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)
+
+
+def read_table(spark: SparkSession, base: str, name: str, spread: bool = False) -> DataFrame:
+    """The Parquet table ``name`` stored as ``<base>/<name>.parquet``;
+    ``spread`` applies :func:`spread_small_input` for CPU-heavy parsing."""
+    df = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    return spread_small_input(df) if spread else df
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -74,24 +90,32 @@ def read_regex(lines: DataFrame, pattern: str, columns: list[tuple[str, str]],
     a row of NULLs. Numeric columns are cast leniently, so an empty group is
     NULL. ``columns`` lists ``(name, type)`` per group, in order.
 
-    The line is matched once with ``rlike`` and rewritten once with
-    ``regexp_replace`` into tab-joined groups, which is cheaper than one
-    ``regexp_extract`` per group. Groups must not contain tabs.
+    Each line is run through the pattern once. ``pattern|(.*)`` always
+    matches, and rewriting the line as its tab-joined groups plus that last
+    catch-all group tells both the groups and whether the real pattern
+    matched: it did exactly when the catch-all is empty and the result has
+    one field per group plus one. Groups must not contain tabs. The rewrite
+    sits in a ``Generate`` step, so later filters on the parsed columns stay
+    above it instead of being pushed down as second copies of the regex.
     """
+    n = len(columns)
     anchored = f"(?s)^(?:{pattern})\\z"
+    total = f"(?s)^(?:{pattern}|(.*))\\z"
     line = F.col(line_col)
-    matched = line.rlike(anchored)
-    joined = F.regexp_replace(line, anchored, "\t".join(f"${i + 1}" for i in range(len(columns))))
-    parts = F.split(joined, "\t")
-    out: list[Column] = []
-    if keep_line:
-        out.append(line.alias(line_col))
+    rewrite = F.regexp_replace(line, total, "\t".join(f"${i}" for i in range(1, n + 2)))
+    keep = [line.alias(line_col)] if keep_line else [line]
+    staged = lines.select(*keep, F.explode(F.array(F.split(rewrite, "\t"))).alias("_parts"))
+    parts = F.col("_parts")
+    empty_matches = F.lit("").rlike(anchored)
+    matched = ((F.size(parts) == n + 1) & (F.get(parts, n) == "")
+               & ((line != "") | empty_matches))
+    out: list[Column] = [line] if keep_line else []
     for i, (name, typ) in enumerate(columns):
         value = F.get(parts, i)
         if typ != "string":
             value = value.try_cast(typ)
         out.append(F.when(matched, value).alias(name))
-    return lines.select(*out)
+    return staged.select(*out)
 
 
 def read_xml_rows(lines: DataFrame, attributes: list[str], line_col: str = "line",
