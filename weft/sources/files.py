@@ -133,7 +133,9 @@ def read_xml_rows(lines: DataFrame, attributes: list[str], line_col: str = "line
     rows = lines.select(F.col(line_col), text.alias("_text")).where(F.col("_text").startswith("<row"))
     parsed = F.from_xml(F.col("_text"), schema, {"mode": "PERMISSIVE",
                                                  "columnNameOfCorruptRecord": "_corrupt_record"})
-    rows = rows.select(F.col(line_col), F.col("_text"), parsed.alias("_x"))
+    # the parse sits in a Generate step so that filters on its fields are
+    # applied after it, not pushed below it as a second parse
+    rows = rows.select(F.col(line_col), F.col("_text"), F.explode(F.array(parsed)).alias("_x"))
     well_formed = F.col("_x._corrupt_record").isNull() & F.col("_text").endswith(">")
     out = [F.col(line_col)] if keep_line else []
     out.append(well_formed.alias("well_formed"))
