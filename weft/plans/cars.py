@@ -49,7 +49,7 @@ def run_cars_by_brand_and_drive(spark: SparkSession, data_dir: str) -> DataFrame
     return cars_by_brand_and_drive(read_table(spark, data_dir, "car_records"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 FLATTEN_CAR_FIELDS_SQL = """
 SELECT car_id, car.brand AS brand, car.model AS model, car.transmission.wheel_drive AS wheel_drive,

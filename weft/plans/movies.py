@@ -275,7 +275,7 @@ def run_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_activity(read_table(spark, data_dir, "movie_ratings", spread=True))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 CLEAN_MOVIES_CTE = r"""
 WITH clean AS (

@@ -170,7 +170,7 @@ def run_article_token_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return article_token_stats(read_table(spark, data_dir, "articles", spread=True))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 DOCS_CTE = r"""
 WITH docs AS (

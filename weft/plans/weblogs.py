@@ -447,7 +447,7 @@ def run_ip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ip_sessions(_parsed(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 # Each statement computes a job's result from the raw tables, as an
 # independent check of the Spark plan. They share the parse below.
 
