@@ -44,8 +44,10 @@ def bfs(edges: DataFrame, source: int, max_depth: int | None = None, target: int
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     adjacency = _checkpoint(edges.select("src", "dst").repartition(n, "src"))
+    # the visited set stays hash-partitioned by vertex, so each anti-join
+    # shuffles only the newly reached vertices, not the whole set
     visited = _checkpoint(spark.range(1).select(F.lit(source).cast("bigint").alias("vertex"),
-                                                F.lit(0).alias("distance")))
+                                                F.lit(0).alias("distance")).repartition(n, "vertex"))
     if target is not None and target == source:
         return visited
     frontier = visited.select("vertex")
@@ -63,7 +65,7 @@ def bfs(edges: DataFrame, source: int, max_depth: int | None = None, target: int
             return visited
         if at_limit:
             raise SearchDepthExceeded(f"no answer after {max_depth} hops")
-        visited = _checkpoint(visited.unionByName(fresh))
+        visited = _checkpoint(visited.unionByName(fresh).repartition(n, "vertex"))
         if target is not None and not fresh.where(F.col("vertex") == target).isEmpty():
             return visited
         frontier = fresh.select("vertex")

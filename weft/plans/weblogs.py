@@ -234,7 +234,7 @@ def top_user_agents(logs: DataFrame, k: int = 10) -> DataFrame:
     agent = F.col("user_agent")
     named = logs.where(agent.isNotNull() & (agent != ""))
     per_agent = named.groupBy("user_agent").agg(F.count(F.lit(1)).alias("requests"))
-    total = named.agg(F.count(F.lit(1)).alias("total"))
+    total = per_agent.agg(F.sum("requests").alias("total"))
     top = top_k(per_agent, [F.col("requests").desc(), F.col("user_agent").asc()], k)
     return with_share(top, "requests", total, "total")
 
@@ -244,7 +244,7 @@ def hourly_request_profile(parsed: DataFrame) -> DataFrame:
     timed = parsed.where(is_digits("raw_date", 14)).select(
         F.substring("raw_date", 9, 2).cast("int").alias("hour"))
     per_hour = timed.groupBy("hour").agg(F.count(F.lit(1)).alias("requests"))
-    total = timed.agg(F.count(F.lit(1)).alias("total"))
+    total = per_hour.agg(F.sum("requests").alias("total"))
     return with_share(per_hour, "requests", total, "total")
 
 
