@@ -115,3 +115,16 @@ def test_decoded_table_and_quarantine(spark, sf001):
     assert_same_rows(table.collect(), decoded.collect())
     keys = table.groupBy("kafka_partition", "kafka_offset").count().where("count > 1").count()
     assert keys == 0
+
+
+def test_table_stored_as_folder_streams_the_same_rows(spark, sf001, scratch):
+    messages = spark.read.parquet(f"{sf001}/page_view_messages.parquet")
+    messages.repartition(3).write.parquet(os.path.join(scratch, "page_view_messages.parquet"))
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    for i, folder in enumerate((sf001, scratch)):
+        views = pv.decode_page_views(pv.message_stream(spark, folder))
+        finish(start_complete(pv.tumbling_zone_counts(views), f"{out}-{i}", f"{ckpt}-{i}"))
+    schema = "window_start timestamp, window_end timestamp, zone string, view bigint, messages bigint"
+    expected = pv.tumbling_zone_counts(pv.decode_page_views(messages)).collect()
+    for i in range(2):
+        assert_same_rows(read_result(spark, f"{out}-{i}", schema).collect(), expected)

@@ -129,13 +129,14 @@ def rank_viewers(counts: DataFrame, k: int = 10) -> DataFrame:
 def message_stream(spark: SparkSession, data_dir: str, table: str = "page_view_messages",
                    starting_offsets: str | dict = "earliest") -> DataFrame:
     """The captured page-view topic of ``data_dir`` replayed as a stream."""
-    path = f"{data_dir.rstrip('/')}/{table}.parquet"
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.getFileStatus(hpath).isDirectory():
-        return read_message_files(spark, path, "*.parquet", starting_offsets)
-    return read_message_files(spark, data_dir, f"{table}.parquet", starting_offsets)
+    name = f"{table}.parquet"
+    path = f"{data_dir.rstrip('/')}/{name}"
+    # a stream source reads a folder: a table stored as one file is picked out
+    # of its parent folder by name, a table stored as a folder is read whole
+    files = spark.read.schema("value binary").parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
+        return read_message_files(spark, data_dir, name, starting_offsets)
+    return read_message_files(spark, path, "*.parquet", starting_offsets)
 
 
 def _complete(spark: SparkSession, result: DataFrame, label: str, schema: str,
