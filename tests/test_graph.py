@@ -59,3 +59,39 @@ def test_degrees_and_mutual(spark):
     assert [(r.vertex_a, r.vertex_b) for r in graph.mutual_followers(e).collect()] == [(1, 2)]
     comps = {r.vertex: r.component for r in graph.components(e).collect()}
     assert comps == {1: 1, 2: 1, 3: 1, 9: 9}
+
+
+def _union_find_components(pairs):
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in pairs:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for v in list(parent):
+        members.setdefault(find(v), []).append(v)
+    return {v: min(ms) for ms in members.values() for v in ms}
+
+
+def test_components_of_long_chains_and_hubs(spark):
+    import random
+
+    rng = random.Random(7)
+    # made-up graph: a 2,000-vertex chain with shuffled ids (the worst case
+    # for label propagation), a ladder, a hub with 500 spokes, repeated and
+    # reversed edges, and self-loop-only vertices
+    chain_ids = list(range(10_000, 12_000))
+    rng.shuffle(chain_ids)
+    pairs = list(zip(chain_ids, chain_ids[1:]))
+    pairs += [(20_000 + i, 20_001 + i) for i in range(0, 300, 2)] + [(20_000 + i, 20_002 + i) for i in range(0, 300)]
+    pairs += [(30_000, 30_001 + i) for i in range(500)] + [(30_001 + i, 30_000) for i in range(0, 500, 7)]
+    pairs += [(40_000, 40_000), (40_001, 40_001), (5, 3), (3, 5), (5, 3)]
+    got = {r.vertex: r.component for r in graph.components(_edges(spark, pairs)).collect()}
+    assert got == _union_find_components(pairs)

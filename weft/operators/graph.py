@@ -71,33 +71,71 @@ def bfs(edges: DataFrame, source: int, max_depth: int | None = None, target: int
         frontier = fresh.select("vertex")
 
 
-def weak_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def _star_centres(oriented: DataFrame) -> DataFrame:
+    """``(vertex, centre)``: for every vertex with a smaller neighbour, its
+    smallest neighbour. Grouped ``min`` combines partially on the map side,
+    so a hub vertex costs one row per task before the shuffle."""
+    return oriented.groupBy(F.col("hi").alias("vertex")).agg(F.min("lo").alias("centre"))
+
+
+def _large_star(oriented: DataFrame) -> DataFrame:
+    """Each edge ``(hi, lo)`` becomes ``(hi, m(lo))``, where ``m(lo)`` is the
+    smallest of ``lo`` and its smaller neighbours: all larger neighbours of a
+    vertex are hung on that vertex's smallest neighbourhood member."""
+    centres = _star_centres(oriented)
+    hung = (oriented.join(centres, oriented["lo"] == centres["vertex"], "left")
+            .select("hi", F.coalesce(F.col("centre"), F.col("lo")).alias("lo")))
+    return hung.distinct()
+
+
+def _small_star(oriented: DataFrame) -> DataFrame:
+    """For each vertex ``hi``, its smaller neighbours and ``hi`` itself are
+    all linked to the smallest of them."""
+    centres = _star_centres(oriented)
+    joined = oriented.join(centres, oriented["hi"] == centres["vertex"])
+    moved = joined.where(F.col("lo") != F.col("centre")).select(F.col("lo").alias("hi"),
+                                                                  F.col("centre").alias("lo"))
+    own = centres.select(F.col("vertex").alias("hi"), F.col("centre").alias("lo"))
+    return moved.unionByName(own).distinct()
+
+
+def _is_star_forest(oriented: DataFrame) -> bool:
+    """True when every component is one star around its smallest vertex:
+    each larger vertex has exactly one edge and no centre has a smaller
+    neighbour."""
+    two_edges = oriented.groupBy("hi").count().where(F.col("count") > 1)
+    if not two_edges.isEmpty():
+        return False
+    centres = oriented.select(F.col("lo").alias("v")).distinct()
+    leaves = oriented.select(F.col("hi").alias("v"))
+    return centres.join(leaves, "v", "left_semi").isEmpty()
+
+
+def weak_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Component of every vertex of an undirected view of ``(src, dst)``:
     the smallest vertex id connected to it.
 
-    Minimum-label propagation with pointer jumping: each round a vertex takes
-    the smallest label among itself and its neighbours, then the label of its
-    label. Pointer jumping halves long chains each round, so the number of
-    rounds grows with the logarithm of the path lengths in practice.
+    Alternating large-star and small-star steps (Kiveris et al., "Connected
+    Components in MapReduce and Beyond", 2014) over edges oriented from the
+    larger to the smaller id. Both steps are a grouped ``min`` and a join, no
+    edge list is ever gathered per vertex, the number of edges never grows,
+    and the rounds are bounded by O(log^2 n) (about log n in practice).
+    The steps stop when the edges form one star per component, centred on
+    its smallest vertex. Each round is checkpointed so lineage stays short
+    and a lost executor costs one round.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    undirected = _checkpoint(both.where(F.col("src") != F.col("dst")).distinct().repartition(n, "src"))
-    vertices = both.select(F.col("src").alias("vertex")).distinct()
-    labels = _checkpoint(vertices.select("vertex", F.col("vertex").alias("label")))
+    ends = edges.select("src", "dst")
+    oriented = _checkpoint(ends.where(F.col("src") != F.col("dst"))
+                           .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
+                           .distinct())
     for _ in range(max_rounds):
-        offers = (undirected.join(labels, undirected["src"] == labels["vertex"])
-                  .select(F.col("dst").alias("vertex"), F.col("label")))
-        proposed = labels.unionByName(offers).groupBy("vertex").agg(F.min("label").alias("label"))
-        parent = proposed.select(F.col("vertex").alias("_p"), F.col("label").alias("_pl"))
-        jumped = (proposed.join(parent, proposed["label"] == parent["_p"], "left")
-                  .select("vertex", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")))
-        jumped = _checkpoint(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "vertex")
-                   .where(F.col("label") != F.col("_old")))
-        labels = jumped
-        if changed.isEmpty():
-            return labels.select("vertex", F.col("label").alias("component"))
+        oriented = _checkpoint(_small_star(_large_star(oriented)))
+        if _is_star_forest(oriented):
+            vertices = ends.select(F.col("src").alias("vertex")).unionByName(
+                ends.select(F.col("dst").alias("vertex"))).distinct()
+            leaves = oriented.select(F.col("hi").alias("vertex"), F.col("lo").alias("component"))
+            return (vertices.join(leaves, "vertex", "left")
+                    .select("vertex", F.coalesce(F.col("component"), F.col("vertex")).alias("component")))
     raise SearchDepthExceeded(f"components not settled after {max_rounds} rounds")
