@@ -152,6 +152,24 @@ def genre_rating_summary(table: DataFrame) -> DataFrame:
         F.avg(F.col("rating").cast("double")).alias("avg_rating"), F.max("rating").alias("max_rating"))
 
 
+def rating_drift_by_year(table: DataFrame) -> DataFrame:
+    """Per genre and rating year (UTC): ratings, mean rating, and the change
+    of the mean from the genre's previous calendar year (NULL when the genre
+    has no ratings that year). Rows whose time is not a number are left out.
+    The year comes from whole days since the epoch, so it does not depend on
+    the session time zone."""
+    days = F.floor(F.col("timestamp").try_cast("bigint") / 86400).cast("int")
+    yearly = (table.select("genre", F.year(F.date_from_unix_date(days)).alias("rating_year"), "rating")
+              .where(F.col("rating_year").isNotNull())
+              .groupBy("genre", "rating_year")
+              .agg(F.count(F.lit(1)).alias("ratings"), F.avg(F.col("rating").cast("double")).alias("avg_rating")))
+    previous = yearly.select("genre", (F.col("rating_year") + 1).alias("rating_year"),
+                             F.col("avg_rating").alias("_prev"))
+    return (yearly.join(previous, ["genre", "rating_year"], "left")
+            .select("genre", "rating_year", "ratings", "avg_rating",
+                    (F.col("avg_rating") - F.col("_prev")).alias("avg_change")))
+
+
 def movies_per_year(movies: DataFrame) -> DataFrame:
     return movies.groupBy("year").agg(F.count_distinct("movieid").alias("movies"))
 
@@ -263,6 +281,10 @@ def run_genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return genre_rating_summary(ratings_table(genre_rows(_clean(spark, data_dir)), _ratings(spark, data_dir)))
 
 
+def run_rating_drift_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rating_drift_by_year(ratings_table(genre_rows(_clean(spark, data_dir)), _ratings(spark, data_dir)))
+
+
 def run_top_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_rated_movies(movies_table(_clean(spark, data_dir)), _ratings(spark, data_dir))
 
@@ -360,3 +382,13 @@ USER_ACTIVITY_SQL = CLEAN_MOVIES_CTE + """
 SELECT user_id, count(*)::BIGINT AS ratings, count(DISTINCT movie_id)::BIGINT AS movies,
        min(rated_at) AS first_rated, max(rated_at) AS last_rated FROM valid GROUP BY user_id
 """
+
+RATING_DRIFT_BY_YEAR_SQL = CLEAN_MOVIES_CTE + """
+, yearly AS (
+    SELECT genre, year(make_timestamp(TRY_CAST(timestamp AS BIGINT) * 1000000)) AS rating_year,
+           count(*)::BIGINT AS ratings, avg(rating::DOUBLE) AS avg_rating
+    FROM rated WHERE TRY_CAST(timestamp AS BIGINT) IS NOT NULL GROUP BY 1, 2
+)
+SELECT y.genre, y.rating_year::INTEGER AS rating_year, y.ratings, y.avg_rating, y.avg_rating - p.avg_rating AS avg_change
+FROM yearly y LEFT JOIN yearly p ON p.genre = y.genre AND p.rating_year = y.rating_year - 1
+"""

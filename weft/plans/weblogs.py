@@ -311,6 +311,29 @@ def ip_sessions(parsed: DataFrame, gap_seconds: int = 1800, bucket_seconds: int
                            F.col("requests").cast("bigint").alias("requests"))
 
 
+# Visit-length bands: (label, longest visit in the band in seconds), shortest
+# band first; longer visits fall in "2h+".
+SESSION_BANDS = [("0s", 0), ("1s-1m", 60), ("1m-5m", 300), ("5m-30m", 1800), ("30m-2h", 7200)]
+
+
+def session_length_profile(sessions: DataFrame) -> DataFrame:
+    """How long visits last and how many requests they hold, per length
+    band: ``band_order, length_band, sessions, requests, avg_requests,
+    avg_seconds``. The bands are a fixed list, so the shuffle carries one
+    partial row per band and task."""
+    seconds = F.unix_seconds("session_end") - F.unix_seconds("session_start")
+    order, label = F.lit(len(SESSION_BANDS)), F.lit("2h+")
+    for i, (name, upper) in reversed(list(enumerate(SESSION_BANDS))):
+        order = F.when(F.col("_s") <= upper, F.lit(i)).otherwise(order)
+        label = F.when(F.col("_s") <= upper, F.lit(name)).otherwise(label)
+    banded = sessions.select(seconds.alias("_s"), "requests").select(
+        order.alias("band_order"), label.alias("length_band"), "_s", "requests")
+    return banded.groupBy("band_order", "length_band").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("requests").cast("bigint").alias("requests"),
+        F.avg(F.col("requests").cast("double")).alias("avg_requests"),
+        F.avg(F.col("_s").cast("double")).alias("avg_seconds"))
+
+
 def register_user_tables(spark: SparkSession, users: DataFrame, regions: DataFrame) -> DataFrame:
     """Register the profile and region inputs as ``users`` and ``ip_regions``
     with their declared schemas, replacing earlier definitions, and report
@@ -447,6 +470,10 @@ def run_ip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ip_sessions(_parsed(spark, data_dir))
 
 
+def run_session_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return session_length_profile(ip_sessions(_parsed(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 # Each statement computes a job's result from the raw tables, as an
 # independent check of the Spark plan. They share the parse below.
@@ -578,3 +605,16 @@ SELECT ip, make_timestamp(min(t) * 1000000) AS session_start, make_timestamp(max
        count(*)::BIGINT AS requests
 FROM numbered GROUP BY ip, s
 """
+
+SESSION_LENGTH_PROFILE_SQL = """
+WITH sessions AS (""" + IP_SESSIONS_SQL + """), banded AS (
+    SELECT epoch(session_end)::BIGINT - epoch(session_start)::BIGINT AS s, requests FROM sessions
+)
+SELECT CASE WHEN s <= 0 THEN 0 WHEN s <= 60 THEN 1 WHEN s <= 300 THEN 2 WHEN s <= 1800 THEN 3
+            WHEN s <= 7200 THEN 4 ELSE 5 END AS band_order,
+       CASE WHEN s <= 0 THEN '0s' WHEN s <= 60 THEN '1s-1m' WHEN s <= 300 THEN '1m-5m'
+            WHEN s <= 1800 THEN '5m-30m' WHEN s <= 7200 THEN '30m-2h' ELSE '2h+' END AS length_band,
+       count(*)::BIGINT AS sessions, sum(requests)::BIGINT AS requests, avg(requests::DOUBLE) AS avg_requests,
+       avg(s::DOUBLE) AS avg_seconds
+FROM banded GROUP BY 1, 2
+"""
