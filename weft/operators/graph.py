@@ -83,9 +83,10 @@ def _large_star(oriented: DataFrame) -> DataFrame:
     smallest of ``lo`` and its smaller neighbours: all larger neighbours of a
     vertex are hung on that vertex's smallest neighbourhood member."""
     centres = _star_centres(oriented)
-    hung = (oriented.join(centres, oriented["lo"] == centres["vertex"], "left")
+    # repeats are left in: they never outnumber the input edges, and the
+    # small-star step that follows ignores them and removes them
+    return (oriented.join(centres, oriented["lo"] == centres["vertex"], "left")
             .select("hi", F.coalesce(F.col("centre"), F.col("lo")).alias("lo")))
-    return hung.distinct()
 
 
 def _small_star(oriented: DataFrame) -> DataFrame:
@@ -102,13 +103,11 @@ def _small_star(oriented: DataFrame) -> DataFrame:
 def _is_star_forest(oriented: DataFrame) -> bool:
     """True when every component is one star around its smallest vertex:
     each larger vertex has exactly one edge and no centre has a smaller
-    neighbour."""
-    two_edges = oriented.groupBy("hi").count().where(F.col("count") > 1)
-    if not two_edges.isEmpty():
-        return False
-    centres = oriented.select(F.col("lo").alias("v")).distinct()
-    leaves = oriented.select(F.col("hi").alias("v"))
-    return centres.join(leaves, "v", "left_semi").isEmpty()
+    neighbour. One grouped pass over the edges answers both."""
+    roles = oriented.select(F.col("hi").alias("v"), F.lit(1).alias("_leaf"), F.lit(0).alias("_centre")).unionByName(
+        oriented.select(F.col("lo").alias("v"), F.lit(0).alias("_leaf"), F.lit(1).alias("_centre")))
+    per_vertex = roles.groupBy("v").agg(F.sum("_leaf").alias("_leaf"), F.max("_centre").alias("_centre"))
+    return per_vertex.where((F.col("_leaf") > 1) | ((F.col("_leaf") == 1) & (F.col("_centre") == 1))).isEmpty()
 
 
 def weak_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -127,9 +126,9 @@ def weak_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     ends = edges.select("src", "dst")
-    oriented = _checkpoint(ends.where(F.col("src") != F.col("dst"))
-                           .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
-                           .distinct())
+    oriented = (ends.where(F.col("src") != F.col("dst"))
+                .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
+                .distinct())
     for _ in range(max_rounds):
         oriented = _checkpoint(_small_star(_large_star(oriented)))
         if _is_star_forest(oriented):
