@@ -3,7 +3,11 @@ group limits before shuffles, pruned partitions and pushed filters."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
+
 from weft.plans import cars, graph, movies, tags, text, weblogs
 from weft.sources.files import read_table
 
@@ -15,7 +19,11 @@ BATCH_JOBS = [weblogs.run_busiest_days, weblogs.run_visits_by_browser_and_sex, w
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain()`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("job", BATCH_JOBS, ids=lambda j: j.__name__)
@@ -56,3 +64,12 @@ def test_pre_aggregated_join(spark, sf001):
     plan = plan_text(weblogs.run_visits_by_browser_and_sex(spark, sf001))
     join_at = plan.find("Join")
     assert join_at > 0 and "partial_count" in plan[join_at:]
+
+
+def test_shuffled_join_option(spark, sf001):
+    logs = weblogs.logs_from_lines(read_table(spark, sf001, "access_log_lines"))
+    users = read_table(spark, sf001, "web_users")
+    plan = plan_text(weblogs.visits_by_browser_and_sex(logs, users, shuffled=True))
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    same = weblogs.visits_by_browser_and_sex(logs, users).collect()
+    assert weblogs.visits_by_browser_and_sex(logs, users, shuffled=True).collect() == same

@@ -151,18 +151,22 @@ def busiest_days(logs: DataFrame, k: int = 10) -> DataFrame:
     return top_k(counts, [F.col("num").desc(), F.col("date").asc()], k)
 
 
-def visits_by_browser_and_sex(logs: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
+def visits_by_browser_and_sex(logs: DataFrame, users: DataFrame, k: int = 10,
+                              shuffled: bool = False) -> DataFrame:
     """Joined (log row, user row) pairs per browser, split into exact 'male'
     and 'female' counts; the first ``k`` browsers, NULL first.
 
     Equal to counting the inner join on ip, but each side is first reduced
     to one row per ip (and browser): a pair count is then a product.
+    ``shuffled`` forces a sort-merge join on ip, for clusters where the
+    profile table must never be broadcast; by default the adaptive planner
+    picks the strategy from the measured sizes.
     """
     per_ip = logs.where(F.col("ip").isNotNull()).groupBy("ip").agg(F.count(F.lit(1)).alias("n_logs"))
     per_user = users.groupBy("ip", "browser").agg(
         F.count_if(F.col("sex") == "male").alias("n_male"),
         F.count_if(F.col("sex") == "female").alias("n_female"))
-    joined = per_ip.join(per_user, "ip")
+    joined = per_ip.join(per_user.hint("merge") if shuffled else per_user, "ip")
     totals = joined.groupBy("browser").agg(
         F.sum(F.col("n_logs") * F.col("n_male")).alias("male"),
         F.sum(F.col("n_logs") * F.col("n_female")).alias("female"))
