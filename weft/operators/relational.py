@@ -57,11 +57,11 @@ def min_avg_max(df: DataFrame, col: str, keys: Sequence[str] = ()) -> DataFrame:
 
 def with_share(df: DataFrame, count_col: str, total: DataFrame, total_col: str,
                name: str = "share") -> DataFrame:
-    """Add ``count_col / total`` where ``total`` is a one-row aggregate; the
-    one row is broadcast to every task."""
-    joined = df.crossJoin(F.broadcast(total.select(F.col(total_col).alias("_total"))))
-    return joined.withColumn(name, F.try_divide(F.col(count_col).cast("double"),
-                                                F.col("_total"))).drop("_total")
+    """Add ``count_col / total`` where ``total`` is a one-row aggregate. The
+    total is a scalar subquery: it is computed once, and an exchange it
+    shares with ``df`` is reused rather than run twice."""
+    value = total.select(F.col(total_col)).scalar()
+    return df.withColumn(name, F.try_divide(F.col(count_col).cast("double"), value))
 
 
 def explode_list(df: DataFrame, array_col: str, as_col: str, keep: Sequence[str] | None = None) -> DataFrame:

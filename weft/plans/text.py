@@ -35,12 +35,15 @@ def documents(lines: DataFrame) -> DataFrame:
 
 def without_stop_words(docs: DataFrame, stop_words: DataFrame, word_col: str = "word") -> DataFrame:
     """Replace ``tokens`` by the tokens not in the stop list, order and
-    repeats kept. The list travels as a single broadcast array."""
+    repeats kept. The list is gathered once, as one array value for every
+    task, and refused past ``MAX_STOP_WORDS`` entries."""
     stops = stop_words.agg(F.collect_set(word_col).alias("_stops"))
     guarded = F.when(F.size("_stops") > MAX_STOP_WORDS,
                      F.raise_error(F.lit("stop list too long to broadcast"))).otherwise(F.col("_stops"))
-    joined = docs.crossJoin(F.broadcast(stops.select(guarded.alias("_stops"))))
-    return joined.withColumn("tokens", remove_listed(F.col("tokens"), F.col("_stops"))).drop("_stops")
+    # the list is a scalar subquery, computed once; it is placed in a column
+    # first because a subquery may not sit inside the filter's lambda
+    listed = docs.withColumn("_stops", stops.select(guarded).scalar())
+    return listed.withColumn("tokens", remove_listed(F.col("tokens"), F.col("_stops"))).drop("_stops")
 
 
 def _grams(docs: DataFrame) -> DataFrame:
@@ -108,10 +111,11 @@ def collocations(docs: DataFrame, min_count: int = 500, k: int = 39,
         F.col("a").alias("word_a"), F.col("b").alias("word_b"), F.col("n").alias("n_ab"))
     scored = (frequent
               .join(unigrams.select(F.col("a").alias("word_a"), F.col("n").alias("n_a")), "word_a")
-              .join(unigrams.select(F.col("a").alias("word_b"), F.col("n").alias("n_b")), "word_b")
-              .crossJoin(F.broadcast(totals.select(F.col("words"), denominator.alias("pair_total")))))
+              .join(unigrams.select(F.col("a").alias("word_b"), F.col("n").alias("n_b")), "word_b"))
+    # both totals come from one scalar subquery, computed once
+    both = totals.select(F.struct(F.col("words").alias("words"), denominator.alias("pairs"))).scalar()
     scored = scored.select("word_a", "word_b", pair_label("word_a", "word_b").alias("bigram"),
-                           npmi("n_ab", "n_a", "n_b", "words", "pair_total").alias("npmi"))
+                           npmi("n_ab", "n_a", "n_b", both.getField("words"), both.getField("pairs")).alias("npmi"))
     return top_k(scored, [F.col("npmi").desc(), F.col("word_a").asc(), F.col("word_b").asc()], k)
 
 
