@@ -12,7 +12,7 @@ files so that row-group statistics skip data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weft.functions.scalar import as_set, clean_title, split_list, title_year
@@ -156,18 +156,20 @@ def rating_drift_by_year(table: DataFrame) -> DataFrame:
     """Per genre and rating year (UTC): ratings, mean rating, and the change
     of the mean from the genre's previous calendar year (NULL when the genre
     has no ratings that year). Rows whose time is not a number are left out.
+
     The year comes from whole days since the epoch, so it does not depend on
-    the session time zone."""
+    the session time zone. A genre has one row per year, so the previous
+    year is a ``lag`` over the genre's short history, not a self-join.
+    """
     days = F.floor(F.col("timestamp").try_cast("bigint") / 86400).cast("int")
     yearly = (table.select("genre", F.year(F.date_from_unix_date(days)).alias("rating_year"), "rating")
               .where(F.col("rating_year").isNotNull())
               .groupBy("genre", "rating_year")
               .agg(F.count(F.lit(1)).alias("ratings"), F.avg(F.col("rating").cast("double")).alias("avg_rating")))
-    previous = yearly.select("genre", (F.col("rating_year") + 1).alias("rating_year"),
-                             F.col("avg_rating").alias("_prev"))
-    return (yearly.join(previous, ["genre", "rating_year"], "left")
-            .select("genre", "rating_year", "ratings", "avg_rating",
-                    (F.col("avg_rating") - F.col("_prev")).alias("avg_change")))
+    history = Window.partitionBy("genre").orderBy("rating_year")
+    change = F.when(F.lag("rating_year").over(history) == F.col("rating_year") - 1,
+                    F.col("avg_rating") - F.lag("avg_rating").over(history))
+    return yearly.select("genre", "rating_year", "ratings", "avg_rating", change.alias("avg_change"))
 
 
 def movies_per_year(movies: DataFrame) -> DataFrame:
