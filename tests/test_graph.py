@@ -95,3 +95,12 @@ def test_components_of_long_chains_and_hubs(spark):
     pairs += [(40_000, 40_000), (40_001, 40_001), (5, 3), (3, 5), (5, 3)]
     got = {r.vertex: r.component for r in graph.components(_edges(spark, pairs)).collect()}
     assert got == _union_find_components(pairs)
+
+
+def test_component_sizes_match_union_find(spark, sf001):
+    pairs = [(r.user_id, r.follower_id) for r in spark.read.parquet(f"{sf001}/follower_edges.parquet").collect()]
+    sizes = {}
+    for component in _union_find_components(pairs).values():
+        sizes[component] = sizes.get(component, 0) + 1
+    got = {r.component: r.size for r in graph.run_component_sizes(spark, sf001).collect()}
+    assert got == sizes

@@ -49,6 +49,7 @@ def test_stream_results_equal_batch(spark, sf001):
         (pv.run_tumbling_zone_stats, pv.tumbling_zone_counts(views)),
         (pv.run_views_per_host_per_minute, pv.host_minute_counts(views)),
         (pv.run_top_viewers, pv.rank_viewers(pv.viewer_counts(views))),
+        (pv.run_hourly_zone_share, pv.hourly_zone_share(views)),
     ]
     for job, batch in cases:
         assert_same_rows(job(spark, sf001).collect(), batch.collect())
@@ -128,3 +129,18 @@ def test_table_stored_as_folder_streams_the_same_rows(spark, sf001, scratch):
     expected = pv.tumbling_zone_counts(pv.decode_page_views(messages)).collect()
     for i in range(2):
         assert_same_rows(read_result(spark, f"{out}-{i}", schema).collect(), expected)
+
+
+def test_hourly_zone_share_by_brute_force(spark, sf001):
+    want = {}
+    for r in _batch_views(spark, sf001).collect():
+        if r.event_ts is None:
+            continue
+        hour = r.event_ts.replace(minute=0, second=0, microsecond=0)
+        views, inside = want.get(hour, (0, 0))
+        has_uid = r.uid is not None
+        want[hour] = (views + has_uid, inside + (has_uid and r.host is not None and r.host.endswith(".ru")))
+    got = {r.window_start: (r.views, r.zone_views, r.zone_share)
+           for r in pv.run_hourly_zone_share(spark, sf001).collect()}
+    assert {k: v[:2] for k, v in got.items()} == want
+    assert all(abs(v[2] - v[1] / v[0]) < 1e-12 for v in got.values() if v[0])

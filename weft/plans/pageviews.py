@@ -101,6 +101,19 @@ def tumbling_zone_counts(views: DataFrame, size: str = "1 minute", suffix: str =
                           "zone", "view", "messages")
 
 
+def hourly_zone_share(views: DataFrame, size: str = "1 hour", suffix: str = ".ru") -> DataFrame:
+    """Per non-overlapping window: views, views inside the zone and their
+    share. One aggregation keyed by window only, so a stream needs no second
+    stateful step and the share is a projection of the running counts."""
+    timed = views.where(F.col("event_ts").isNotNull())
+    inside = F.col("host").endswith(suffix) & F.col("uid").isNotNull()
+    counted = timed.groupBy(F.window("event_ts", size).alias("w")).agg(
+        F.count("uid").alias("views"), F.count_if(inside).alias("zone_views"))
+    return counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                          "views", "zone_views",
+                          F.try_divide(F.col("zone_views").cast("double"), F.col("views")).alias("zone_share"))
+
+
 def host_minute_counts(views: DataFrame, size: str = "1 minute") -> DataFrame:
     """Views per non-overlapping window and host."""
     timed = views.where(F.col("event_ts").isNotNull())
@@ -183,6 +196,12 @@ def run_views_per_host_per_minute(spark: SparkSession, data_dir: str) -> DataFra
                      "window_start timestamp, window_end timestamp, host string, view bigint")
 
 
+def run_hourly_zone_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _complete(spark, hourly_zone_share(_views(spark, data_dir)), "zone-share",
+                     "window_start timestamp, window_end timestamp, views bigint, zone_views bigint, "
+                     "zone_share double")
+
+
 def run_top_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = rank_viewers(viewer_counts(_views(spark, data_dir)))
     return _complete(spark, ranked, "top-viewers", "uid string, views bigint, hosts bigint", True)
