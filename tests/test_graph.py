@@ -104,3 +104,34 @@ def test_component_sizes_match_union_find(spark, sf001):
         sizes[component] = sizes.get(component, 0) + 1
     got = {r.component: r.size for r in graph.run_component_sizes(spark, sf001).collect()}
     assert got == sizes
+
+
+def _python_bfs(pairs, source):
+    out = {}
+    for a, b in pairs:
+        if a != b:
+            out.setdefault(a, set()).add(b)
+    dist, frontier = {source: 0}, [source]
+    while frontier:
+        nxt = []
+        for v in frontier:
+            for w in out.get(v, ()):
+                if w not in dist:
+                    dist[w] = dist[v] + 1
+                    nxt.append(w)
+        frontier = nxt
+    return dist
+
+
+def test_bfs_splits_hub_edges_over_salts(spark):
+    from weft.operators.graph import bfs
+
+    # made-up graph: hub 1 points at 300 vertices, hub 5 at 40, a chain
+    # leads on from some of them, and there are repeats and a cycle back
+    pairs = [(1, 100 + i) for i in range(300)] + [(5, 500 + i) for i in range(40)]
+    pairs += [(100 + i, 1000 + i) for i in range(0, 300, 3)] + [(1000, 5), (540 - 1, 1), (1, 100)]
+    edges = spark.createDataFrame(pairs, "src bigint, dst bigint")
+    want = _python_bfs(pairs, 1)
+    for hub_edges in (7, 1_000_000):
+        got = {r.vertex: r.distance for r in bfs(edges, 1, hub_edges=hub_edges).collect()}
+        assert got == want

@@ -1,19 +1,30 @@
 """Iterative graph operators over edge DataFrames.
 
-Each iteration is a join of a small frontier with the edge table plus an
-anti-join against the visited set. The edge table is hash-partitioned on its
-join key once and checkpointed, so later iterations shuffle only the
-frontier. The visited set and frontier are checkpointed reliably into the
-shared checkpoint folder every iteration: the plan stays short, and a lost
-executor costs one iteration, not the whole search.
+Breadth-first search keeps its two large inputs in place across hops. The
+edges are written once as a table bucketed by source, and the visited set is
+a table bucketed by vertex that each hop appends to; a hop then shuffles
+only the frontier and the vertices it reaches, while the edge and visited
+tables are read where they lie. A source with very many edges is split over
+several buckets by a salt, so a hub does not land in one task; the list of
+such hubs is bounded by the edge count divided by the split size and is
+broadcast. Frontiers are checkpointed reliably into the shared folder every
+hop: the plan stays short, and a lost executor costs one hop, not the
+search.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.session import ensure_checkpoint_dir
+from weft.session import ensure_checkpoint_dir, run_dir
+from weft.sinks.tables import write_bucketed
+
+# A source with more out-edges than this is spread over several buckets, one
+# salt per this many edges.
+HUB_EDGES = 1_000_000
 
 
 class SearchDepthExceeded(RuntimeError):
@@ -30,8 +41,34 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _hubs(edges: DataFrame, hub_edges: int) -> DataFrame:
+    """``(src, salts)`` for sources with more than ``hub_edges`` edges: at
+    most (edge count / hub_edges) rows, whatever the data."""
+    degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_edges"))
+    return _checkpoint(degrees.where(F.col("_edges") > hub_edges).select(
+        "src", F.ceil(F.col("_edges") / hub_edges).cast("int").alias("salts")))
+
+
+def _store_adjacency(edges: DataFrame, hubs: DataFrame, name: str, path: str, buckets: int) -> None:
+    """Edges bucketed by ``(src, salt)``; a hub's edges get a salt from the
+    hash of their destination, every other edge salt 0."""
+    salted = edges.join(F.broadcast(hubs), "src", "left").select(
+        "src", "dst",
+        F.when(F.col("salts").isNull(), F.lit(0))
+        .otherwise(F.pmod(F.xxhash64("dst"), F.col("salts"))).cast("int").alias("salt"))
+    write_bucketed(salted, name, path, ["src", "salt"], buckets)
+
+
+def _with_salts(frontier: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Each frontier vertex once per salt of its edges, as ``(src, salt)``."""
+    tagged = frontier.join(F.broadcast(hubs), frontier["vertex"] == hubs["src"], "left")
+    salts = F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)
+    return tagged.select(F.col("vertex").alias("src"), F.explode(salts).alias("salt"))
+
+
 def bfs(edges: DataFrame, source: int, max_depth: int | None = None, target: int | None = None,
-        fail_at_depth: bool = True, partitions: int | None = None) -> DataFrame:
+        fail_at_depth: bool = True, partitions: int | None = None,
+        hub_edges: int = HUB_EDGES) -> DataFrame:
     """Hop distances from ``source`` along directed ``(src, dst)`` edges.
 
     Returns ``(vertex, distance)`` for every vertex reached, ``source``
@@ -43,31 +80,48 @@ def bfs(edges: DataFrame, source: int, max_depth: int | None = None, target: int
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    adjacency = _checkpoint(edges.select("src", "dst").repartition(n, "src"))
-    # the visited set stays hash-partitioned by vertex, so each anti-join
-    # shuffles only the newly reached vertices, not the whole set
-    visited = _checkpoint(spark.range(1).select(F.lit(source).cast("bigint").alias("vertex"),
-                                                F.lit(0).alias("distance")).repartition(n, "vertex"))
-    if target is not None and target == source:
-        return visited
-    frontier = visited.select("vertex")
+    base, tag = run_dir(spark, "bfs"), uuid.uuid4().hex[:12]
+    adjacency_name, visited_name = f"weft_bfs_edges_{tag}", f"weft_bfs_visited_{tag}"
+    edges = edges.select(F.col("src").cast("bigint"), F.col("dst").cast("bigint"))
+    hubs = _hubs(edges, hub_edges)
+    _store_adjacency(edges, hubs, adjacency_name, f"{base}/edges", n)
+    start = spark.range(1).select(F.lit(source).cast("bigint").alias("vertex"), F.lit(0).alias("distance"))
+    write_bucketed(start, visited_name, f"{base}/visited", ["vertex"], n)
+    try:
+        if target is None or target != source:
+            _search(spark, adjacency_name, visited_name, f"{base}/visited", hubs, n,
+                    max_depth, target, fail_at_depth)
+    finally:
+        # only the names are dropped: the tables are external, their files stay
+        for name in (adjacency_name, visited_name):
+            spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    return spark.read.schema("vertex bigint, distance int").parquet(f"{base}/visited")
+
+
+def _search(spark: SparkSession, adjacency_name: str, visited_name: str, visited_path: str,
+            hubs: DataFrame, n: int, max_depth: int | None, target: int | None,
+            fail_at_depth: bool) -> None:
+    adjacency = spark.table(adjacency_name)
+    frontier = spark.table(visited_name).select("vertex")
     depth = 0
     while True:
         at_limit = max_depth is not None and depth >= max_depth
         if at_limit and not fail_at_depth:
-            return visited
+            return
         depth += 1
-        reached = (frontier.join(adjacency, frontier["vertex"] == adjacency["src"])
+        reached = (_with_salts(frontier, hubs).join(adjacency, ["src", "salt"])
                    .select(F.col("dst").alias("vertex")).distinct())
+        visited = spark.table(visited_name)
         fresh = _checkpoint(reached.join(visited, "vertex", "left_anti")
-                            .withColumn("distance", F.lit(depth)))
+                            .select("vertex", F.lit(depth).alias("distance")))
         if fresh.isEmpty():
-            return visited
+            return
         if at_limit:
             raise SearchDepthExceeded(f"no answer after {max_depth} hops")
-        visited = _checkpoint(visited.unionByName(fresh).repartition(n, "vertex"))
+        write_bucketed(fresh, visited_name, visited_path, ["vertex"], n, mode="append")
+        spark.catalog.refreshTable(visited_name)
         if target is not None and not fresh.where(F.col("vertex") == target).isEmpty():
-            return visited
+            return
         frontier = fresh.select("vertex")
 
 

@@ -1,5 +1,5 @@
 """Writers and table management: delimited text, partitioned and clustered
-Parquet, tuned ORC, keyed upserts, compaction, appends and catalogue names."""
+Parquet, bucketed tables, tuned ORC, keyed upserts, compaction, appends and catalogue names."""
 
 from weft.sinks.tables import (
     ORC_TUNING,
@@ -8,6 +8,7 @@ from weft.sinks.tables import (
     overwrite_partitions,
     register_table,
     sql_over,
+    write_bucketed,
     write_cassandra,
     write_clustered,
     write_delimited,
@@ -16,6 +17,6 @@ from weft.sinks.tables import (
 
 __all__ = [
     "ORC_TUNING", "append_rows", "compact_files", "overwrite_partitions",
-    "register_table", "sql_over", "write_cassandra", "write_clustered",
+    "register_table", "sql_over", "write_bucketed", "write_cassandra", "write_clustered",
     "write_delimited", "write_orc",
 ]

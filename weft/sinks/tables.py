@@ -97,6 +97,18 @@ def write_clustered(df: DataFrame, path: str, partition_by: list[str] | None = N
     writer.save(path)
 
 
+def write_bucketed(df: DataFrame, name: str, path: str, by: list[str], buckets: int,
+                   mode: str = "overwrite") -> None:
+    """Store ``df`` as the catalogue table ``name`` at ``path``, hashed into
+    ``buckets`` files by ``by``. Joins and groupings on ``by`` then read the
+    table in place instead of shuffling it, which pays off for a table that
+    is joined many times, as in an iterative job. ``mode="append"`` adds
+    files to the same buckets. Rows are first hashed the same way, so each
+    task writes one file per bucket it holds."""
+    (df.repartition(buckets, *by).write.mode(mode).format("parquet")
+     .bucketBy(buckets, *by).option("path", path).saveAsTable(name))
+
+
 def compact_files(df: DataFrame, path: str, partition_by: list[str] | str,
                   max_files: int = 1, fmt: str = "parquet") -> None:
     """Rewrite ``df`` at a new ``path`` with at most ``max_files`` data files
