@@ -87,6 +87,19 @@ def top_words(docs: DataFrame, k: int = 50) -> DataFrame:
     return with_share(top, "count", total, "total")
 
 
+def top_content_words(docs: DataFrame, stop_words: DataFrame, k: int = 50,
+                      word_col: str = "word") -> DataFrame:
+    """The ``k`` most frequent tokens that are not stop words, with their
+    share of all such tokens. Tokens are counted first and the stop words
+    removed from the counted vocabulary, which is far smaller than the token
+    stream, so no per-row list filtering is needed."""
+    stops = stop_words.select(F.col(word_col).alias("word"))
+    counts = word_counts(docs).join(stops, "word", "left_anti")
+    total = counts.agg(F.sum("count").alias("total"))
+    top = top_k(counts, [F.col("count").desc(), F.col("word").asc()], k)
+    return with_share(top, "count", total, "total")
+
+
 def collocations(docs: DataFrame, min_count: int = 500, k: int = 39,
                  pair_total: str = "words_plus_docs") -> DataFrame:
     """Pairs with at least ``min_count`` occurrences ranked by rounded NPMI,
@@ -163,7 +176,7 @@ def run_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_top_words_without_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_words(_content_docs(spark, data_dir))
+    return top_content_words(_docs(spark, data_dir), read_table(spark, data_dir, "stop_words"))
 
 
 def run_bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
