@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 from weft.plans import text as T
 
@@ -16,6 +17,10 @@ def test_tokens(spark):
     rows = _docs(spark, ["1\tÉté don't a_b", "2\t", "3\tword", "no tab here", "4\tx\ty"]).collect()
     tokens = {r.doc_id: r.tokens for r in rows}
     assert tokens == {"1": ["été", "don", "t", "a_b"], "2": [], "3": ["word"], "4": ["x", "y"]}
+    # superscripts, letter-like numerals, mathematical digits and sharp s are
+    # word characters; a combining accent splits a word, as Python's \w does
+    odd = _docs(spark, ["5\tX² e\u0301t ⅷ 𝟘 ß"]).collect()[0].tokens
+    assert odd == re.findall(r"\w+", "X² e\u0301t ⅷ 𝟘 ß".lower()) == ["x²", "e", "t", "ⅷ", "𝟘", "ß"]
     pairs = {(r.word_a, r.word_b) for r in T.bigram_counts(_docs(spark, ["1\ta b", "2\tc"])).collect()}
     assert pairs == {("a", "b")}
 
