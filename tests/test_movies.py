@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
+from tests.compare import assert_same_rows
 from weft.plans import movies as M
 
 RAW = "movie_id string, title string, genres string"
@@ -53,3 +56,11 @@ def test_ratings_keep_distinct_users(spark):
     assert (stats.min_rating, stats.avg_rating, stats.max_rating) == (4.0, 4.0, 4.0)
     empty = M.rating_stats(table, genre="Horror").collect()[0]
     assert empty.min_rating is None and empty.avg_rating is None
+
+
+def test_summary_from_per_movie_statistics_equals_table_summary(spark):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    genres = M.genre_rows(M.clean_movies(spark.read.parquet(f"{odd}/movies_raw.parquet")))
+    ratings = M.parse_ratings(spark.read.parquet(f"{odd}/movie_ratings.parquet"))
+    direct = M.genre_rating_summary(M.ratings_table(genres, ratings)).collect()
+    assert_same_rows(M.genre_rating_summary_from(genres, ratings).collect(), direct)

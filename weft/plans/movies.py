@@ -152,20 +152,46 @@ def genre_rating_summary(table: DataFrame) -> DataFrame:
         F.avg(F.col("rating").cast("double")).alias("avg_rating"), F.max("rating").alias("max_rating"))
 
 
-def rating_drift_by_year(table: DataFrame) -> DataFrame:
+def _distinct_ratings(ratings: DataFrame) -> DataFrame:
+    """Valid ratings, each (movie, user, rating, time) once. The key includes
+    the user and time, so no single movie concentrates the shuffle."""
+    return ratings.where("valid").select("movieid", "userid", "rating", "timestamp").distinct()
+
+
+def genre_rating_summary_from(genres: DataFrame, ratings: DataFrame) -> DataFrame:
+    """:func:`genre_rating_summary` of ``ratings_table(genres, ratings)``
+    without building that table: ratings are first reduced to one row of
+    partial statistics per movie, and only those rows meet the genre rows.
+    A movie with a third of all ratings is then one row in the join."""
+    per_movie = _distinct_ratings(ratings).groupBy("movieid").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col("rating").cast("double")).alias("_sum"),
+        F.min("rating").alias("_min"), F.max("rating").alias("_max"))
+    joined = genres.select("genre", "year", "movieid").join(per_movie, "movieid")
+    return joined.groupBy("genre").agg(
+        F.sum("_n").cast("bigint").alias("ratings"), F.min("_min").alias("min_rating"),
+        (F.sum("_sum") / F.sum("_n")).alias("avg_rating"), F.max("_max").alias("max_rating"))
+
+
+def rating_drift_by_year(genres: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per genre and rating year (UTC): ratings, mean rating, and the change
     of the mean from the genre's previous calendar year (NULL when the genre
     has no ratings that year). Rows whose time is not a number are left out.
 
-    The year comes from whole days since the epoch, so it does not depend on
-    the session time zone. A genre has one row per year, so the previous
-    year is a ``lag`` over the genre's short history, not a self-join.
+    Ratings are reduced to one row per (movie, rating year) before they meet
+    the genre rows. The year comes from whole days since the epoch, so it
+    does not depend on the session time zone. A genre has one row per year,
+    so the previous year is a ``lag`` over the genre's short history, not a
+    self-join.
     """
     days = F.floor(F.col("timestamp").try_cast("bigint") / 86400).cast("int")
-    yearly = (table.select("genre", F.year(F.date_from_unix_date(days)).alias("rating_year"), "rating")
-              .where(F.col("rating_year").isNotNull())
+    per_movie = (_distinct_ratings(ratings)
+                 .select("movieid", F.year(F.date_from_unix_date(days)).alias("rating_year"), "rating")
+                 .where(F.col("rating_year").isNotNull())
+                 .groupBy("movieid", "rating_year")
+                 .agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col("rating").cast("double")).alias("_sum")))
+    yearly = (genres.select("genre", "year", "movieid").join(per_movie, "movieid")
               .groupBy("genre", "rating_year")
-              .agg(F.count(F.lit(1)).alias("ratings"), F.avg(F.col("rating").cast("double")).alias("avg_rating")))
+              .agg(F.sum("_n").cast("bigint").alias("ratings"), (F.sum("_sum") / F.sum("_n")).alias("avg_rating")))
     history = Window.partitionBy("genre").orderBy("rating_year")
     change = F.when(F.lag("rating_year").over(history) == F.col("rating_year") - 1,
                     F.col("avg_rating") - F.lag("avg_rating").over(history))
@@ -280,11 +306,11 @@ def run_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_genre_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return genre_rating_summary(ratings_table(genre_rows(_clean(spark, data_dir)), _ratings(spark, data_dir)))
+    return genre_rating_summary_from(genre_rows(_clean(spark, data_dir)), _ratings(spark, data_dir))
 
 
 def run_rating_drift_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rating_drift_by_year(ratings_table(genre_rows(_clean(spark, data_dir)), _ratings(spark, data_dir)))
+    return rating_drift_by_year(genre_rows(_clean(spark, data_dir)), _ratings(spark, data_dir))
 
 
 def run_top_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
