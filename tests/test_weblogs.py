@@ -71,6 +71,28 @@ def test_files_profiles_and_compaction(spark, sf001):
     assert compacted.exceptAll(logs).count() == 0 and logs.exceptAll(compacted).count() == 0
 
 
+def test_compaction_sized_by_bytes(spark, sf001, scratch):
+    source = f"{scratch}/logs"
+    W.store_logs(W.logs_from_lines(spark.read.parquet(f"{sf001}/access_log_lines.parquet")), source)
+    sizes = {r.date: r.bytes for r in W.log_dataset_size(spark, source).collect()}
+    target = max(sizes.values()) // 3
+    # adaptive execution would merge this small shuffle into one task; at
+    # scale a large day's buckets exceed the merge size and stay apart
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        compacted = W.compact_logs(spark, source, f"{scratch}/compacted", target_bytes=target)
+    finally:
+        spark.conf.set(key, before)
+    stored = W.read_logs(spark, source)
+    assert compacted.exceptAll(stored).count() == 0 and stored.exceptAll(compacted).count() == 0
+    files = {r.date: r["count"] for r in compacted.select(F.input_file_name().alias("f"), "date").distinct()
+             .groupBy("date").count().collect()}
+    assert all(files[d] <= max(1, -(-b // target)) for d, b in sizes.items())
+    assert max(files.values()) > 1
+
+
 def test_approximations(spark, sf001):
     exact = {r.date: r.ips for r in W.run_unique_ips_per_day(spark, sf001).collect()}
     for r in W.run_approx_unique_ips_per_day(spark, sf001).collect():

@@ -115,10 +115,17 @@ def append_logs(spark: SparkSession, lines: DataFrame, path: str, split_day: str
     return read_logs(spark, path)
 
 
-def compact_logs(spark: SparkSession, source_path: str, target_path: str, max_files: int = 1) -> DataFrame:
+def compact_logs(spark: SparkSession, source_path: str, target_path: str, max_files: int = 1,
+                 target_bytes: int | None = None) -> DataFrame:
     """Rewrite the stored logs at a new location with at most ``max_files``
-    data files per day; the source stays untouched."""
-    compact_files(read_logs(spark, source_path), target_path, "date", max_files)
+    data files per day; the source stays untouched. With ``target_bytes``
+    each day instead gets one file per ``target_bytes`` of its stored data
+    (at least one), so a large day is written by several tasks."""
+    sizes = None
+    if target_bytes is not None:
+        sizes = log_dataset_size(spark, source_path).select(
+            "date", F.greatest(F.lit(1), F.ceil(F.col("bytes") / target_bytes)).cast("int").alias("files"))
+    compact_files(read_logs(spark, source_path), target_path, "date", max_files, files_per_partition=sizes)
     return read_logs(spark, target_path)
 
 

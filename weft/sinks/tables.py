@@ -110,18 +110,33 @@ def write_bucketed(df: DataFrame, name: str, path: str, by: list[str], buckets:
 
 
 def compact_files(df: DataFrame, path: str, partition_by: list[str] | str,
-                  max_files: int = 1, fmt: str = "parquet") -> None:
+                  max_files: int = 1, fmt: str = "parquet",
+                  files_per_partition: DataFrame | None = None) -> None:
     """Rewrite ``df`` at a new ``path`` with at most ``max_files`` data files
     per partition.
 
     Rows are hash-distributed on the partition columns plus a bucket number
-    in ``[0, max_files)`` computed from the row's content, so each
-    (partition, bucket) lands in exactly one task. The bucket is a pure
-    function of the row, so a retried task writes the same rows.
+    computed from the row's content, so each (partition, bucket) lands in
+    exactly one task. The bucket is a pure function of the row, so a
+    retried task writes the same rows. ``files_per_partition`` (the
+    partition columns plus ``files``) sets the count per partition instead,
+    for example from each partition's size, so that a large partition is
+    written by several tasks; partitions it does not list get ``max_files``.
     """
     partition_by = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(max_files))
-    out = df.repartition(*[F.col(c) for c in partition_by], bucket)
+    data_cols = df.columns
+    files = F.lit(max_files)
+    if files_per_partition is not None:
+        counts = files_per_partition.select(*[F.col(c).alias(f"_p_{c}") for c in partition_by],
+                                            F.col("files").alias("_files"))
+        same = [df[c].eqNullSafe(counts[f"_p_{c}"]) for c in partition_by]
+        cond = same[0]
+        for extra in same[1:]:
+            cond = cond & extra
+        df = df.join(counts, cond, "left")
+        files = F.coalesce(F.col("_files"), F.lit(max_files))
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in data_cols]), files)
+    out = df.repartition(*[F.col(c) for c in partition_by], bucket).select(*data_cols)
     out.write.mode("overwrite").partitionBy(*partition_by).format(fmt).save(path)
 
 
