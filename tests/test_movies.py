@@ -64,3 +64,10 @@ def test_summary_from_per_movie_statistics_equals_table_summary(spark):
     ratings = M.parse_ratings(spark.read.parquet(f"{odd}/movie_ratings.parquet"))
     direct = M.genre_rating_summary(M.ratings_table(genres, ratings)).collect()
     assert_same_rows(M.genre_rating_summary_from(genres, ratings).collect(), direct)
+
+
+def test_year_range_includes_both_ends(spark):
+    clean = spark.createDataFrame([(i, f"t{i}", year, ["Horror"]) for i, year in enumerate([1979, 1980, 1990, 1991])],
+                                  "movieid int, title string, year int, genres array<string>")
+    assert M.count_genre_years(M.genre_rows(clean), "Horror", 1980, 1990).first()[0] == 2
+    assert M.count_containing_genre(M.genre_list_rows(clean), "Horror", 1980, 1990).first()[0] == 2

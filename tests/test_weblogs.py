@@ -115,3 +115,9 @@ def test_sessions_by_brute_force(spark):
     got = [((r.session_start - base).total_seconds(), (r.session_end - base).total_seconds(), r.requests)
            for r in sessions.collect()]
     assert got == [(0, 1860, 3), (3661, 3662, 3), (9000, 9000, 1), (90000, 90000, 1)]
+
+
+def test_size_range_excludes_both_ends(spark):
+    rows = [(size, agent) for size in (500, 501, 1499, 1500) for agent in ("Chrome/5.0", "Chrome/5.01")]
+    logs = spark.createDataFrame(rows, "page_size int, user_agent string")
+    assert W.selective_count(logs).first()[0] == 2
