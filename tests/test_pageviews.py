@@ -3,6 +3,7 @@ transforms run as batch queries, and restarts over new files."""
 
 from __future__ import annotations
 
+import datetime
 import os
 import shutil
 
@@ -144,3 +145,36 @@ def test_hourly_zone_share_by_brute_force(spark, sf001):
            for r in pv.run_hourly_zone_share(spark, sf001).collect()}
     assert {k: v[:2] for k, v in got.items()} == want
     assert all(abs(v[2] - v[1] / v[0]) < 1e-12 for v in got.values() if v[0])
+
+
+def test_late_event_grows_both_sliding_windows(spark, scratch):
+    source = os.path.join(scratch, "topic")
+    os.makedirs(source)
+    # made-up messages: two recent views, then a view from 10 minutes earlier
+    # arriving in a later batch
+    first = _messages(spark, ["1767261600\tu1\thttp://a.example.ru/", "1767261601\tu2\thttp://b.example.org/"])
+    late = _messages(spark, ["1767261000\tu3\thttp://c.example.ru/"], start=10)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    schema = "window_start timestamp, window_end timestamp, zone string, view bigint, unique bigint"
+
+    def add(df, name):
+        tmp = os.path.join(scratch, f"tmp-{name}")
+        df.coalesce(1).write.parquet(tmp)
+        for f in os.listdir(tmp):
+            if f.endswith(".parquet"):
+                shutil.copy(os.path.join(tmp, f), os.path.join(source, f"{name}.parquet"))
+
+    def run():
+        views = pv.decode_page_views(read_message_files(spark, source))
+        finish(start_complete(pv.zone_windows(views, exact=True), out, ckpt))
+        return {(r.window_start, r.zone): r.view for r in read_result(spark, out, schema).collect()}
+
+    add(first, "a")
+    before = run()
+    add(late, "b")
+    after = run()
+    grown = {k for k in after if after[k] != before.get(k, 0)}
+    # collected timestamps are local wall-clock times, as fromtimestamp gives
+    assert grown == {(datetime.datetime.fromtimestamp(t), "ru") for t in (1767260999, 1767261000)}
+    assert all(after[k] == 1 for k in grown)
+    assert {k: v for k, v in after.items() if k not in grown} == before
