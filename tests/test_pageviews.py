@@ -137,7 +137,7 @@ def test_hourly_zone_share_by_brute_force(spark, sf001):
     for r in _batch_views(spark, sf001).collect():
         if r.event_ts is None:
             continue
-        hour = r.event_ts.replace(minute=0, second=0, microsecond=0)
+        hour = datetime.datetime.fromtimestamp(int(r.event_ts.timestamp()) // 3600 * 3600)
         views, inside = want.get(hour, (0, 0))
         has_uid = r.uid is not None
         want[hour] = (views + has_uid, inside + (has_uid and r.host is not None and r.host.endswith(".ru")))
