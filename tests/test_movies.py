@@ -71,3 +71,13 @@ def test_year_range_includes_both_ends(spark):
                                   "movieid int, title string, year int, genres array<string>")
     assert M.count_genre_years(M.genre_rows(clean), "Horror", 1980, 1990).first()[0] == 2
     assert M.count_containing_genre(M.genre_list_rows(clean), "Horror", 1980, 1990).first()[0] == 2
+
+
+def test_genre_pairs_count_each_movie_once(spark):
+    # made-up catalogue rows; movie 1 is listed twice with different genres
+    raw = spark.createDataFrame([("1", "P (1980)", "Drama|Comedy|Drama"), ("1", "P (1980)", "Comedy|Drama|War"),
+                                 ("2", "Q (1981)", "Comedy|Drama"), ("3", "R (1982)", "Drama"),
+                                 ("4", "S (1983)", None), ("5", "T (1984)", "War|Comedy")], RAW)
+    got = {(r.genre_a, r.genre_b): r.movies for r in M.genre_pairs(M.clean_movies(raw), min_movies=1).collect()}
+    assert got == {("Comedy", "Drama"): 2, ("Comedy", "War"): 2, ("Drama", "War"): 1}
+    assert M.genre_pairs(M.clean_movies(raw), min_movies=2).count() == 2

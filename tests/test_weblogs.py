@@ -121,3 +121,14 @@ def test_size_range_excludes_both_ends(spark):
     rows = [(size, agent) for size in (500, 501, 1499, 1500) for agent in ("Chrome/5.0", "Chrome/5.01")]
     logs = spark.createDataFrame(rows, "page_size int, user_agent string")
     assert W.selective_count(logs).first()[0] == 2
+
+
+def test_error_pages_rank_ties_and_skip_clean_pages(spark):
+    # made-up log rows: (date, request, status)
+    rows = ([("20260101", "/b", 500)] * 3 + [("20260101", "/a", 503)] * 3 + [("20260101", "/a", 200)] * 4
+            + [("20260101", "/c", 502), ("20260101", "/ok", 200), ("20260101", "", 500),
+               (None, "/a", 500), ("20260102", "/c", 599), ("20260102", "/d", 404)])
+    logs = spark.createDataFrame(rows, "date string, request string, http_status int")
+    got = [tuple(r) for r in W.error_pages_by_day(logs, k=2).orderBy("date", "rank").collect()]
+    assert got == [("20260101", 1, "/a", 3, 7), ("20260101", 2, "/b", 3, 3),
+                   ("20260102", 1, "/c", 1, 1)]

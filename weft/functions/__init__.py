@@ -13,6 +13,7 @@ from weft.functions.scalar import (
     lenient_long,
     lenient_number,
     npmi,
+    ordered_pairs,
     pair_label,
     split_list,
     strip_all,
@@ -26,6 +27,6 @@ from weft.functions.scalar import (
 __all__ = [
     "WORD_PATTERN", "adjacent_pairs", "as_set", "clean_title", "date_prefix",
     "epoch_to_timestamp", "is_digits", "lenient_int", "lenient_long",
-    "lenient_number", "npmi", "pair_label", "split_list", "strip_all",
+    "lenient_number", "npmi", "ordered_pairs", "pair_label", "split_list", "strip_all",
     "tag_list", "title_year", "tokenize", "url_host", "zone_of",
 ]

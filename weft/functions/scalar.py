@@ -92,6 +92,17 @@ def adjacent_pairs(tokens: Column | str) -> Column:
     return zipped.cast("array<struct<a:string,b:string>>")
 
 
+def ordered_pairs(values: Column | str, first: str = "a", second: str = "b") -> Column:
+    """``array<struct<first, second>>`` of every pair ``first < second`` of
+    the distinct values of one short array, such as a post's tags or a
+    movie's genres. The array is sorted and de-duplicated first, so each pair
+    appears once per array."""
+    s = F.array_sort(F.array_distinct(_col(values)))
+    return F.flatten(F.transform(
+        s, lambda a, i: F.transform(F.slice(s, i + 2, F.greatest(F.size(s) - i - 1, F.lit(0))),
+                                    lambda b: F.struct(a.alias(first), b.alias(second)))))
+
+
 def pair_label(a: Column | str, b: Column | str, sep: str = "_") -> Column:
     """Join two tokens into one label such as ``new_york``."""
     return F.concat_ws(sep, _col(a), _col(b))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weft.functions.scalar import as_set, clean_title, split_list, title_year
+from weft.functions.scalar import as_set, clean_title, ordered_pairs, split_list, title_year
 from weft.operators.relational import top_k, upsert_by_key
 from weft.session import run_dir
 from weft.sinks.tables import write_clustered
@@ -206,6 +206,20 @@ def genre_counts(genres: DataFrame) -> DataFrame:
     return genres.groupBy("genre").agg(F.count_distinct("movieid").alias("movies"))
 
 
+def genre_pairs(movies: DataFrame, min_movies: int = 10) -> DataFrame:
+    """Pairs ``genre_a < genre_b`` listed together on at least ``min_movies``
+    distinct movies (by id) of the catalogue.
+
+    Pairs come from one movie's short genre list, never from joining movies
+    to each other, so the work grows with the catalogue, not its square. A
+    movie stored under several keys counts once per pair.
+    """
+    pairs = movies.select("movieid", F.explode(ordered_pairs("genres", "genre_a", "genre_b")).alias("p"))
+    distinct = pairs.select("movieid", "p.genre_a", "p.genre_b").distinct()
+    counts = distinct.groupBy("genre_a", "genre_b").agg(F.count(F.lit(1)).alias("movies"))
+    return counts.where(F.col("movies") >= min_movies)
+
+
 def top_rated_movies(movies: DataFrame, ratings: DataFrame, min_ratings: int = 50, k: int = 20) -> DataFrame:
     """The ``k`` best average ratings among movies with at least
     ``min_ratings`` distinct ratings; ratings are aggregated per movie before
@@ -313,6 +327,10 @@ def run_rating_drift_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_drift_by_year(genre_rows(_clean(spark, data_dir)), _ratings(spark, data_dir))
 
 
+def run_genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return genre_pairs(_clean(spark, data_dir))
+
+
 def run_top_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_rated_movies(movies_table(_clean(spark, data_dir)), _ratings(spark, data_dir))
 
@@ -392,6 +410,12 @@ SELECT genre, count(*)::BIGINT AS ratings, min(rating) AS min_rating, avg(rating
        max(rating) AS max_rating FROM rated GROUP BY genre
 """
 
+GENRE_PAIRS_SQL = CLEAN_MOVIES_CTE + """
+, listed AS (SELECT DISTINCT movieid, a.g AS genre_a, b.g AS genre_b
+             FROM movies, unnest(genres) AS a(g), unnest(genres) AS b(g) WHERE a.g < b.g)
+SELECT genre_a, genre_b, count(*)::BIGINT AS movies FROM listed GROUP BY 1, 2 HAVING count(*) >= 10
+"""
+
 TOP_RATED_MOVIES_SQL = CLEAN_MOVIES_CTE + """
 , d AS (SELECT DISTINCT userid, movieid, rating, timestamp FROM good)
 , pm AS (SELECT movieid, count(*) AS ratings, avg(rating::DOUBLE) AS avg_rating FROM d GROUP BY movieid

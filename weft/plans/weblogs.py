@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from weft.functions.scalar import date_prefix, is_digits
-from weft.operators.relational import top_k, with_share
+from weft.operators.relational import top_k, top_k_per_group, with_share
 from weft.session import run_dir
 from weft.sinks.tables import (
     ORC_TUNING,
@@ -223,6 +223,28 @@ def error_rate_by_day(logs: DataFrame) -> DataFrame:
     return per_day.withColumn("error_rate", rate.cast("double"))
 
 
+def error_pages_by_day(logs: DataFrame, k: int = 5) -> DataFrame:
+    """Per day, the ``k`` URLs with the most server errors (5xx): ``date,
+    rank, request, server_errors, requests`` where ``requests`` counts every
+    request to that URL on that day. Ties go to the smaller URL.
+
+    One grouped count per (day, URL) combines partially on the map side;
+    the ranking window lets Spark keep at most ``k`` rows per day in each
+    task before the rows of a day meet, so a busy day costs no more memory
+    than any other.
+    """
+    req = F.col("request")
+    per_page = (logs.where(F.col("date").isNotNull() & req.isNotNull() & (req != ""))
+                .groupBy("date", "request")
+                .agg(F.count_if(F.col("http_status").between(500, 599)).alias("server_errors"),
+                     F.count(F.lit(1)).alias("requests"))
+                .where(F.col("server_errors") > 0))
+    ranked = top_k_per_group(per_page, ["date"], [F.col("server_errors").desc(), req.asc()], k,
+                             rank_col="rank")
+    return ranked.select("date", F.col("rank").cast("int").alias("rank"), "request", "server_errors",
+                         "requests")
+
+
 def bytes_by_day(logs: DataFrame) -> DataFrame:
     """Per day: rows, rows with a size, total and mean size."""
     per_day = logs.where(F.col("date").isNotNull()).groupBy("date").agg(
@@ -435,6 +457,10 @@ def run_bytes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return bytes_by_day(_logs(spark, data_dir))
 
 
+def run_error_pages_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return error_pages_by_day(_logs(spark, data_dir))
+
+
 def run_top_requested_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_requested_pages(_logs(spark, data_dir))
 
@@ -561,6 +587,18 @@ SELECT date, count(*)::BIGINT AS requests, count(page_size)::BIGINT AS sized,
 FROM logs WHERE date IS NOT NULL GROUP BY date
 """
 
+ERROR_PAGES_BY_DAY_SQL = PARSED_LOGS_CTE + """
+, per_page AS (
+    SELECT date, request, count(*) FILTER (WHERE http_status BETWEEN 500 AND 599)::BIGINT AS server_errors,
+           count(*)::BIGINT AS requests
+    FROM logs WHERE date IS NOT NULL AND request IS NOT NULL AND request <> '' GROUP BY date, request
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY date ORDER BY server_errors DESC, request) AS rank
+    FROM per_page WHERE server_errors > 0
+)
+SELECT date, rank::INTEGER AS rank, request, server_errors, requests FROM ranked WHERE rank <= 5
+"""
+
 TOP_REQUESTED_PAGES_SQL = PARSED_LOGS_CTE + """
 SELECT request, count(*)::BIGINT AS hits, count(DISTINCT ip)::BIGINT AS ips
 FROM logs WHERE request IS NOT NULL AND request <> ''
