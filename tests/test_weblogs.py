@@ -132,3 +132,13 @@ def test_error_pages_rank_ties_and_skip_clean_pages(spark):
     got = [tuple(r) for r in W.error_pages_by_day(logs, k=2).orderBy("date", "rank").collect()]
     assert got == [("20260101", 1, "/a", 3, 7), ("20260101", 2, "/b", 3, 3),
                    ("20260102", 1, "/c", 1, 1)]
+
+
+def test_new_and_returning_ips(spark):
+    # made-up log rows: (ip, date); 1.1.1.1 is the hot IP
+    rows = ([("1.1.1.1", "20260101")] * 50 + [("1.1.1.1", "20260103")] * 20
+            + [("2.2.2.2", "20260102"), ("2.2.2.2", "20260103"), ("3.3.3.3", "20260103"),
+               (None, "20260101"), ("4.4.4.4", None)])
+    logs = spark.createDataFrame(rows, "ip string, date string")
+    got = [tuple(r) for r in W.new_and_returning_ips_per_day(logs).orderBy("date").collect()]
+    assert got == [("20260101", 50, 1, 1, 0), ("20260102", 1, 1, 1, 0), ("20260103", 22, 3, 1, 2)]

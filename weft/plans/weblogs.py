@@ -287,6 +287,25 @@ def unique_ips_per_day(logs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("requests"), F.count_distinct("ip").alias("ips"))
 
 
+def new_and_returning_ips_per_day(logs: DataFrame) -> DataFrame:
+    """Per day: rows with a client IP, distinct IPs, IPs seen that day for
+    the first time in the whole table and IPs seen on an earlier day.
+
+    Rows are first reduced to one per (IP, day), combining partially on the
+    map side, so the per-IP window that finds each IP's first day sees at
+    most one row per day of a hot IP, never its raw requests.
+    """
+    ip = F.col("ip")
+    per_ip_day = (logs.where(F.col("date").isNotNull() & ip.isNotNull())
+                  .groupBy("ip", "date").agg(F.count(F.lit(1)).alias("n")))
+    first_day = F.min("date").over(Window.partitionBy("ip"))
+    flagged = per_ip_day.withColumn("_new", (F.col("date") == first_day).cast("int"))
+    per_day = flagged.groupBy("date").agg(
+        F.sum("n").alias("requests"), F.count(F.lit(1)).alias("ips"),
+        F.sum("_new").cast("bigint").alias("new_ips"))
+    return per_day.withColumn("returning_ips", F.col("ips") - F.col("new_ips"))
+
+
 def approx_unique_ips_per_day(logs: DataFrame, rsd: float = 0.05) -> DataFrame:
     """Rows and HyperLogLog++ distinct-IP estimates per day."""
     return logs.where(F.col("date").isNotNull()).groupBy("date").agg(
@@ -473,6 +492,10 @@ def run_hourly_request_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_request_profile(_parsed(spark, data_dir))
 
 
+def run_new_and_returning_ips_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return new_and_returning_ips_per_day(_logs(spark, data_dir))
+
+
 def run_unique_ips_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return unique_ips_per_day(_logs(spark, data_dir))
 
@@ -624,6 +647,16 @@ SELECT date, count(*)::BIGINT AS requests, count(DISTINCT ip)::BIGINT AS ips
 FROM logs WHERE date IS NOT NULL GROUP BY date
 """
 
+NEW_AND_RETURNING_IPS_PER_DAY_SQL = PARSED_LOGS_CTE + """
+, per_ip_day AS (
+    SELECT ip, date, count(*) AS n FROM logs WHERE date IS NOT NULL AND ip IS NOT NULL GROUP BY ip, date
+), firsts AS (SELECT ip, min(date) AS first_date FROM per_ip_day GROUP BY ip)
+SELECT date, sum(n)::BIGINT AS requests, count(*)::BIGINT AS ips,
+       count(*) FILTER (WHERE date = first_date)::BIGINT AS new_ips,
+       count(*) FILTER (WHERE date > first_date)::BIGINT AS returning_ips
+FROM per_ip_day JOIN firsts USING (ip) GROUP BY date
+"""
+
 VISITS_BY_AGE_BAND_SQL = PARSED_LOGS_CTE + """
 SELECT CAST(floor(u.age / 10) * 10 AS INTEGER) AS age_band, count(*)::BIGINT AS visits,
        count(DISTINCT l.ip)::BIGINT AS ips
