@@ -135,3 +135,18 @@ def test_bfs_splits_hub_edges_over_salts(spark):
     for hub_edges in (7, 1_000_000):
         got = {r.vertex: r.distance for r in bfs(edges, 1, hub_edges=hub_edges).collect()}
         assert got == want
+
+
+def test_follow_back_rate_by_brute_force(spark):
+    # made-up follower rows with repeats, a self-loop and a hub (user 1)
+    pairs = [(f, 1) for f in range(2, 40)] + [(1, f) for f in range(2, 40, 3)] + [
+        (2, 3), (3, 2), (2, 3), (5, 5), (7, 8), (8, 9)]
+    edges = spark.createDataFrame(pairs, "follower_id long, user_id long")
+    hops = {(a, b) for a, b in pairs if a != b}
+    expected = {}
+    for a, b in hops:
+        n, back = expected.get(a, (0, 0))
+        expected[a] = (n + 1, back + ((b, a) in hops))
+    got = {r.user_id: (r.following, r.followed_back, r.follow_back_rate)
+           for r in graph.follow_back_rate(edges).collect()}
+    assert got == {u: (n, back, back / n) for u, (n, back) in expected.items()}
