@@ -206,6 +206,23 @@ def genre_counts(genres: DataFrame) -> DataFrame:
     return genres.groupBy("genre").agg(F.count_distinct("movieid").alias("movies"))
 
 
+def genre_share_by_decade(genres: DataFrame) -> DataFrame:
+    """Per (decade, genre): distinct movies of the genre released in the
+    decade and their share of the decade's distinct movies, to follow how
+    the mix of genres changes over time.
+
+    The decade totals hold one row per decade of a four-digit year, at most
+    1,000 rows whatever the catalogue size, so they are broadcast.
+    """
+    decade = (F.floor(F.col("year") / 10) * 10).cast("int")
+    rows = genres.where(F.col("year").isNotNull()).select(decade.alias("decade"), "genre", "movieid")
+    per_genre = rows.distinct().groupBy("decade", "genre").agg(F.count(F.lit(1)).alias("movies"))
+    totals = rows.select("decade", "movieid").distinct().groupBy("decade").agg(
+        F.count(F.lit(1)).alias("_decade_movies"))
+    return (per_genre.join(F.broadcast(totals), "decade")
+            .select("decade", "genre", "movies", (F.col("movies") / F.col("_decade_movies")).alias("share")))
+
+
 def genre_pairs(movies: DataFrame, min_movies: int = 10) -> DataFrame:
     """Pairs ``genre_a < genre_b`` listed together on at least ``min_movies``
     distinct movies (by id) of the catalogue.
@@ -327,6 +344,10 @@ def run_rating_drift_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_drift_by_year(genre_rows(_clean(spark, data_dir)), _ratings(spark, data_dir))
 
 
+def run_genre_share_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    return genre_share_by_decade(genre_rows(_clean(spark, data_dir)))
+
+
 def run_genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return genre_pairs(_clean(spark, data_dir))
 
@@ -410,6 +431,13 @@ SELECT genre, count(*)::BIGINT AS ratings, min(rating) AS min_rating, avg(rating
        max(rating) AS max_rating FROM rated GROUP BY genre
 """
 
+GENRE_SHARE_BY_DECADE_SQL = CLEAN_MOVIES_CTE + """
+, d AS (SELECT DISTINCT (year // 10 * 10)::INTEGER AS decade, genre, movieid FROM genre_rows),
+t AS (SELECT decade, count(DISTINCT movieid) AS n FROM d GROUP BY decade)
+SELECT decade, genre, count(*)::BIGINT AS movies, count(*)::DOUBLE / any_value(t.n) AS share
+FROM d JOIN t USING (decade) GROUP BY decade, genre
+"""
+
 GENRE_PAIRS_SQL = CLEAN_MOVIES_CTE + """
 , listed AS (SELECT DISTINCT movieid, a.g AS genre_a, b.g AS genre_b
              FROM movies, unnest(genres) AS a(g), unnest(genres) AS b(g) WHERE a.g < b.g)
