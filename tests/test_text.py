@@ -41,3 +41,13 @@ def test_stop_words_removed_before_pairing(spark):
     assert [(r.word_a, r.word_b) for r in rows] == [("new", "york")]
     # W = 2 remaining tokens, N = 2 documents, so p_ab = 1/4 and p_a = p_b = 1/2
     assert rows[0].npmi == round(math.log(0.25 / 0.25) / -math.log(0.25), 3)
+
+
+def test_document_frequency_counts_documents_not_lines(spark):
+    # made-up article lines: doc 1 spans two lines, doc 3 has no tokens and
+    # the last line has no tab, so it is not a document
+    docs = _docs(spark, ["1\tRed fox, red fox", "1\tred sky", "2\tBlue sky", "3\t", "no tab red"])
+    got = {r.word: (r.documents, r.occurrences, round(r.idf, 9))
+           for r in T.document_frequency(docs).collect()}
+    assert got == {"red": (1, 3, round(math.log(3), 9)), "fox": (1, 2, round(math.log(3), 9)),
+                   "sky": (2, 2, round(math.log(1.5), 9)), "blue": (1, 1, round(math.log(3), 9))}

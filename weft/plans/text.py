@@ -132,6 +132,24 @@ def collocations(docs: DataFrame, min_count: int = 500, k: int = 39,
     return top_k(scored, [F.col("npmi").desc(), F.col("word_a").asc(), F.col("word_b").asc()], k)
 
 
+def document_frequency(docs: DataFrame) -> DataFrame:
+    """Per token: the number of distinct documents (by ``doc_id``) holding
+    it, its occurrences in all lines and its inverse document frequency
+    ``ln(N / documents)``, N being the number of distinct documents, for
+    weighting terms by how specific they are.
+
+    Occurrences are counted per (token, document) first, so a common token
+    reaches the per-token step as one partial row per task; N is a scalar
+    subquery, computed once, with no cross join.
+    """
+    n_docs = docs.select(F.count_distinct("doc_id")).scalar()
+    per_doc = (docs.select("doc_id", F.explode("tokens").alias("word"))
+               .groupBy("word", "doc_id").agg(F.count(F.lit(1)).alias("n")))
+    per_word = per_doc.groupBy("word").agg(F.count(F.lit(1)).alias("documents"),
+                                           F.sum("n").alias("occurrences"))
+    return per_word.withColumn("idf", F.ln(n_docs.cast("double") / F.col("documents")))
+
+
 def article_token_stats(lines: DataFrame) -> DataFrame:
     """Per doc_id over its distinct lines: lines, characters, tokens and
     distinct tokens. Distinct tokens are counted through a (doc, token)
@@ -171,6 +189,10 @@ def run_collocations_observed_total(spark: SparkSession, data_dir: str) -> DataF
     return collocations(_content_docs(spark, data_dir), pair_total="observed")
 
 
+def run_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return document_frequency(_docs(spark, data_dir))
+
+
 def run_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_counts(_docs(spark, data_dir))
 
@@ -203,6 +225,13 @@ WITH docs AS (
 
 WORD_COUNTS_SQL = DOCS_CTE + "SELECT x AS word, count(*)::BIGINT AS count FROM docs, unnest(t) AS u(x) GROUP BY x"
 
+DOCUMENT_FREQUENCY_SQL = DOCS_CTE + """
+, occ AS (SELECT x AS word, doc_id FROM docs, unnest(t) AS u(x))
+SELECT word, count(DISTINCT doc_id)::BIGINT AS documents, count(*)::BIGINT AS occurrences,
+       ln((SELECT count(DISTINCT doc_id) FROM docs)::DOUBLE / count(DISTINCT doc_id)) AS idf
+FROM occ GROUP BY word
+"""
+
 BIGRAM_COUNTS_SQL = DOCS_CTE + """
 SELECT t[i] AS word_a, t[i + 1] AS word_b, count(*)::BIGINT AS count
 FROM docs, generate_series(1, len(t) - 1) AS g(i) GROUP BY 1, 2
