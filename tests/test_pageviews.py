@@ -178,3 +178,28 @@ def test_late_event_grows_both_sliding_windows(spark, scratch):
     assert grown == {(datetime.datetime.fromtimestamp(t), "ru") for t in (1767260999, 1767261000)}
     assert all(after[k] == 1 for k in grown)
     assert {k: v for k, v in after.items() if k not in grown} == before
+
+
+
+def test_delivery_lag_by_brute_force(spark, sf001):
+    messages = read_message_files(spark, sf001, "page_view_messages.parquet", stream=False)
+    want = {}
+    for r in messages.select("broker_ts", "value").collect():
+        head = r.value.decode().split("\t")[0]
+        try:
+            event = int(float(head))
+        except ValueError:
+            event = None
+        minute = r.broker_ts.replace(second=0, microsecond=0)
+        lag = None if event is None else r.broker_ts.timestamp() - event
+        n, lags = want.get(minute, (0, []))
+        want[minute] = (n + 1, lags + ([lag] if lag is not None else []))
+    got = {r.window_start: r for r in pv.run_delivery_lag_by_minute(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for minute, (n, lags) in want.items():
+        r = got[minute]
+        assert (r.messages, r.timed, r.late_messages) == (n, len(lags), sum(x > 60 for x in lags))
+        if lags:
+            assert abs(r.avg_lag_seconds - sum(lags) / len(lags)) < 1e-6
+            assert abs(r.max_lag_seconds - max(lags)) < 1e-6
+    assert any(r.late_messages for r in got.values())

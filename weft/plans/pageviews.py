@@ -122,6 +122,26 @@ def host_minute_counts(views: DataFrame, size: str = "1 minute") -> DataFrame:
                           "host", "view")
 
 
+def delivery_lag(messages: DataFrame, size: str = "1 minute", late_seconds: int = 60) -> DataFrame:
+    """Per non-overlapping window of broker time: messages, messages with an
+    event time, the mean and largest lag of broker time behind event time in
+    seconds, and messages delivered more than ``late_seconds`` after their
+    event, to watch how far the pipeline runs behind.
+
+    Works on the raw message columns, so undecodable messages still count;
+    one aggregation keyed by window, partial on the map side.
+    """
+    event_ts = epoch_to_timestamp(F.get(F.split(F.col("value").cast("string"), "\t"), 0))
+    lag = (F.unix_micros("broker_ts") - F.unix_micros(event_ts)) / F.lit(1_000_000.0)
+    rows = messages.select("broker_ts", lag.alias("lag"))
+    counted = rows.groupBy(F.window("broker_ts", size).alias("w")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count("lag").alias("timed"),
+        F.avg("lag").alias("avg_lag_seconds"), F.max("lag").alias("max_lag_seconds"),
+        F.count_if(F.col("lag") > late_seconds).alias("late_messages"))
+    return counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                          "messages", "timed", "avg_lag_seconds", "max_lag_seconds", "late_messages")
+
+
 def viewer_counts(views: DataFrame) -> DataFrame:
     """Per uid: messages and exact distinct non-NULL hosts."""
     with_uid = views.where(F.col("uid").isNotNull()).select("uid", "host")
@@ -202,6 +222,12 @@ def run_hourly_zone_share(spark: SparkSession, data_dir: str) -> DataFrame:
                      "zone_share double")
 
 
+def run_delivery_lag_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _complete(spark, delivery_lag(message_stream(spark, data_dir)), "delivery-lag",
+                     "window_start timestamp, window_end timestamp, messages bigint, timed bigint, "
+                     "avg_lag_seconds double, max_lag_seconds double, late_messages bigint")
+
+
 def run_top_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = rank_viewers(viewer_counts(_views(spark, data_dir)))
     return _complete(spark, ranked, "top-viewers", "uid string, views bigint, hosts bigint", True)
