@@ -194,6 +194,27 @@ def requests_by_region(logs: DataFrame, regions: DataFrame) -> DataFrame:
                                         F.count_distinct("ip").alias("ips"))
 
 
+def error_rate_by_region(logs: DataFrame, regions: DataFrame) -> DataFrame:
+    """Per region (NULL region a group): joined rows, server (5xx) and
+    client (4xx) errors and their combined share, to see where failures
+    cluster. An IP listed under several regions counts in each.
+
+    Rows are counted per IP before the join, so a hot IP reaches the join as
+    one row, and the join fans out per-IP totals rather than raw rows.
+    """
+    status = F.col("http_status")
+    per_ip = logs.where(F.col("ip").isNotNull()).groupBy("ip").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(status.between(500, 599)).alias("n5"),
+        F.count_if(status.between(400, 499)).alias("n4"))
+    joined = per_ip.join(regions.select("ip", "region"), "ip")
+    per_region = joined.groupBy("region").agg(
+        F.sum("n").alias("requests"), F.sum("n5").alias("server_errors"),
+        F.sum("n4").alias("client_errors"))
+    rate = (F.col("server_errors") + F.col("client_errors")) / F.col("requests")
+    return per_region.withColumn("error_rate", rate.cast("double"))
+
+
 def visits_by_age_band(logs: DataFrame, users: DataFrame) -> DataFrame:
     """Joined rows and distinct IPs per ten-year age band of the visitor."""
     per_ip = logs.where(F.col("ip").isNotNull()).groupBy("ip").agg(F.count(F.lit(1)).alias("n_logs"))
@@ -438,6 +459,10 @@ def run_load_user_tables(spark: SparkSession, data_dir: str) -> DataFrame:
                                 read_table(spark, data_dir, "ip_regions"))
 
 
+def run_error_rate_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return error_rate_by_region(_logs(spark, data_dir), read_table(spark, data_dir, "ip_regions"))
+
+
 def run_requests_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests_by_region(_logs(spark, data_dir), read_table(spark, data_dir, "ip_regions"))
 
@@ -590,6 +615,14 @@ SELECT r.region, count(*)::BIGINT AS requests, count(DISTINCT l.ip)::BIGINT AS i
 FROM logs l JOIN ip_regions r ON l.ip = r.ip GROUP BY r.region
 """
 
+ERROR_RATE_BY_REGION_SQL = PARSED_LOGS_CTE + """
+SELECT r.region, count(*)::BIGINT AS requests,
+       count(*) FILTER (WHERE l.http_status BETWEEN 500 AND 599)::BIGINT AS server_errors,
+       count(*) FILTER (WHERE l.http_status BETWEEN 400 AND 499)::BIGINT AS client_errors,
+       (count(*) FILTER (WHERE l.http_status BETWEEN 400 AND 599))::DOUBLE / count(*) AS error_rate
+FROM logs l JOIN ip_regions r ON l.ip = r.ip GROUP BY r.region
+"""
+
 STATUS_COUNTS_BY_DAY_SQL = PARSED_LOGS_CTE + """
 SELECT date, http_status, count(*)::BIGINT AS requests FROM logs WHERE date IS NOT NULL
 GROUP BY date, http_status
