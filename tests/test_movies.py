@@ -81,3 +81,17 @@ def test_genre_pairs_count_each_movie_once(spark):
     got = {(r.genre_a, r.genre_b): r.movies for r in M.genre_pairs(M.clean_movies(raw), min_movies=1).collect()}
     assert got == {("Comedy", "Drama"): 2, ("Comedy", "War"): 2, ("Drama", "War"): 1}
     assert M.genre_pairs(M.clean_movies(raw), min_movies=2).count() == 2
+
+
+def test_rating_hour_ignores_session_zone_and_handles_early_times(spark):
+    # made-up rating rows; -1 is 23:59:59 on the last day of 1969 (UTC)
+    raw = spark.createDataFrame([("1", "10", "4.0", "3600"), ("1", "10", "4.0", "3600"),
+                                 ("2", "10", "2.0", "7199"), ("3", "11", "5.0", "-1"),
+                                 ("4", "11", "bad", "-1")], "user_id string, movie_id string, rating string, rated_at string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = sorted(tuple(r) for r in M.rating_by_hour_of_day(raw).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [(1, 2, 3.0, 2), (23, 1, 5.0, 1)]

@@ -275,6 +275,22 @@ def user_activity(raw: DataFrame) -> DataFrame:
         F.min("rated_at").alias("first_rated"), F.max("rated_at").alias("last_rated"))
 
 
+def rating_by_hour_of_day(raw: DataFrame) -> DataFrame:
+    """Per UTC hour of day of the rating time: distinct ratings, their mean
+    score and the distinct users rating in that hour, to see when audiences
+    rate and whether the hour shifts the score.
+
+    The hour comes from integer arithmetic on epoch seconds, so it does not
+    depend on the session time zone, and times before 1970 land in the right
+    hour too.
+    """
+    rows = typed_ratings(raw).distinct()
+    hour = (F.pmod(F.col("rated_at"), F.lit(86400)) / 3600).cast("int")
+    return rows.groupBy(hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("avg_rating"),
+        F.count_distinct("user_id").alias("users"))
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 
@@ -360,6 +376,10 @@ def run_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_histogram(read_table(spark, data_dir, "movie_ratings", spread=True))
 
 
+def run_rating_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rating_by_hour_of_day(read_table(spark, data_dir, "movie_ratings", spread=True))
+
+
 def run_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_activity(read_table(spark, data_dir, "movie_ratings", spread=True))
 
@@ -458,6 +478,12 @@ SELECT TRY_CAST(rating AS DOUBLE) AS rating, count(*)::BIGINT AS ratings FROM mo
 WHERE TRY_CAST(rating AS DOUBLE) IS NOT NULL GROUP BY 1
 """
 
+RATING_BY_HOUR_OF_DAY_SQL = CLEAN_MOVIES_CTE + """
+SELECT ((((rated_at % 86400) + 86400) % 86400) // 3600)::INTEGER AS hour, count(*)::BIGINT AS ratings,
+       avg(rating) AS avg_rating, count(DISTINCT user_id)::BIGINT AS users
+FROM valid GROUP BY 1
+"""
+
 USER_ACTIVITY_SQL = CLEAN_MOVIES_CTE + """
 SELECT user_id, count(*)::BIGINT AS ratings, count(DISTINCT movie_id)::BIGINT AS movies,
        min(rated_at) AS first_rated, max(rated_at) AS last_rated FROM valid GROUP BY user_id
