@@ -37,6 +37,20 @@ def cars_by_brand_and_drive(cars: DataFrame) -> DataFrame:
     return flat.groupBy("brand", "wheel_drive").agg(F.count(F.lit(1)).alias("cars"))
 
 
+def owner_fleet(cars: DataFrame) -> DataFrame:
+    """Per owner (first and last name, NULLs as their own groups): cars and
+    distinct non-NULL brands and models, to find owners of several cars.
+
+    Only the four leaves read are taken from the nested columns, so the scan
+    reads just those fields; distinct counts are planned as partial
+    aggregations, so an owner of very many cars is never gathered whole.
+    """
+    flat = select_paths(cars, ["owner.first_name", "owner.last_name", "car.brand", "car.model"])
+    return flat.groupBy("first_name", "last_name").agg(
+        F.count(F.lit(1)).alias("cars"), F.count_distinct("brand").alias("brands"),
+        F.count_distinct("model").alias("models"))
+
+
 def run_update_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_nested(read_table(spark, data_dir, "car_records"), default_updates())
 
@@ -49,6 +63,10 @@ def run_cars_by_brand_and_drive(spark: SparkSession, data_dir: str) -> DataFrame
     return cars_by_brand_and_drive(read_table(spark, data_dir, "car_records"))
 
 
+def run_owner_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
+    return owner_fleet(read_table(spark, data_dir, "car_records"))
+
+
 # ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 FLATTEN_CAR_FIELDS_SQL = """
@@ -62,6 +80,12 @@ SELECT car.brand AS brand, car.transmission.wheel_drive AS wheel_drive, count(*)
 FROM car_records GROUP BY 1, 2
 """
 
+OWNER_FLEET_SQL = """
+SELECT owner.first_name AS first_name, owner.last_name AS last_name, count(*)::BIGINT AS cars,
+       count(DISTINCT car.brand)::BIGINT AS brands, count(DISTINCT car.model)::BIGINT AS models
+FROM car_records GROUP BY 1, 2
+"""
+
 UPDATED_CARS_SQL = """
 SELECT car_id,
        struct_pack(brand := 'varsko', model := car.model,
