@@ -302,6 +302,24 @@ def hourly_request_profile(parsed: DataFrame) -> DataFrame:
     return with_share(per_hour, "requests", total, "total")
 
 
+def peak_ip_request_rates(parsed: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` client IPs with the most requests in any one minute (as
+    written in the time), with their total requests and active minutes, to
+    spot crawlers and floods. Ties go to the smaller IP.
+
+    Requests are counted per (IP, minute) first, combining on the map side,
+    so a flooding IP reaches the per-IP step as one row per minute; the final
+    ranking keeps k rows per task.
+    """
+    timed = parsed.where(F.col("ip").isNotNull() & is_digits("raw_date", 14)).select(
+        "ip", F.substring("raw_date", 1, 12).alias("minute"))
+    per_minute = timed.groupBy("ip", "minute").agg(F.count(F.lit(1)).alias("n"))
+    per_ip = per_minute.groupBy("ip").agg(
+        F.max("n").alias("peak_per_minute"), F.sum("n").alias("requests"),
+        F.count(F.lit(1)).alias("active_minutes"))
+    return top_k(per_ip, [F.col("peak_per_minute").desc(), F.col("ip").asc()], k)
+
+
 def unique_ips_per_day(logs: DataFrame) -> DataFrame:
     """Rows and exact distinct IPs per day."""
     return logs.where(F.col("date").isNotNull()).groupBy("date").agg(
@@ -513,6 +531,10 @@ def run_top_user_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_user_agents(_logs(spark, data_dir))
 
 
+def run_peak_ip_request_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return peak_ip_request_rates(_parsed(spark, data_dir))
+
+
 def run_hourly_request_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_request_profile(_parsed(spark, data_dir))
 
@@ -668,6 +690,15 @@ SELECT user_agent, count(*)::BIGINT AS requests,
 FROM named GROUP BY user_agent ORDER BY requests DESC, user_agent LIMIT 10
 """
 
+PEAK_IP_REQUEST_RATES_SQL = PARSED_LOGS_CTE + """
+, per_minute AS (
+    SELECT ip, substr(raw_date, 1, 12) AS minute, count(*) AS n FROM parsed
+    WHERE ip IS NOT NULL AND regexp_full_match(raw_date, '[0-9]{14}') GROUP BY 1, 2
+)
+SELECT ip, max(n)::BIGINT AS peak_per_minute, sum(n)::BIGINT AS requests, count(*)::BIGINT AS active_minutes
+FROM per_minute GROUP BY ip ORDER BY peak_per_minute DESC, ip LIMIT 20
+"""
+
 HOURLY_REQUEST_PROFILE_SQL = PARSED_LOGS_CTE + """
 , timed AS (SELECT CAST(substr(raw_date, 9, 2) AS INTEGER) AS hour FROM parsed
             WHERE regexp_full_match(raw_date, '[0-9]{14}'))
