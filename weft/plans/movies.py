@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weft.functions.scalar import as_set, clean_title, ordered_pairs, split_list, title_year
-from weft.operators.relational import top_k, upsert_by_key
+from weft.operators.relational import top_k, top_k_per_group, upsert_by_key
 from weft.session import run_dir
 from weft.sinks.tables import write_clustered
 from weft.sources.files import read_table
@@ -275,6 +275,21 @@ def user_activity(raw: DataFrame) -> DataFrame:
         F.min("rated_at").alias("first_rated"), F.max("rated_at").alias("last_rated"))
 
 
+def user_top_genre(genres: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Each user's most rated genre (ties to the smaller genre name): its
+    distinct ratings and the user's mean score in it, a simple taste profile.
+
+    Ratings are counted per (user, genre) first, partially on the map side;
+    the top-1 window then lets Spark keep one row per user in each task
+    before the rows of a user meet.
+    """
+    table = ratings_table(genres, ratings)
+    per_genre = table.groupBy("userid", "genre").agg(
+        F.count(F.lit(1)).alias("ratings"), F.avg(F.col("rating").cast("double")).alias("avg_rating"))
+    best = top_k_per_group(per_genre, ["userid"], [F.col("ratings").desc(), F.col("genre").asc()], 1)
+    return best.select("userid", "genre", "ratings", "avg_rating")
+
+
 def rating_by_hour_of_day(raw: DataFrame) -> DataFrame:
     """Per UTC hour of day of the rating time: distinct ratings, their mean
     score and the distinct users rating in that hour, to see when audiences
@@ -376,6 +391,10 @@ def run_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_histogram(read_table(spark, data_dir, "movie_ratings", spread=True))
 
 
+def run_user_top_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    return user_top_genre(genre_rows(_clean(spark, data_dir)), _ratings(spark, data_dir))
+
+
 def run_rating_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_by_hour_of_day(read_table(spark, data_dir, "movie_ratings", spread=True))
 
@@ -478,6 +497,13 @@ SELECT TRY_CAST(rating AS DOUBLE) AS rating, count(*)::BIGINT AS ratings FROM mo
 WHERE TRY_CAST(rating AS DOUBLE) IS NOT NULL GROUP BY 1
 """
 
+USER_TOP_GENRE_SQL = CLEAN_MOVIES_CTE + """
+, per_genre AS (SELECT userid, genre, count(*) AS ratings, avg(rating::DOUBLE) AS avg_rating
+                FROM rated GROUP BY userid, genre)
+, ranked AS (SELECT *, row_number() OVER (PARTITION BY userid ORDER BY ratings DESC, genre) AS r FROM per_genre)
+SELECT userid, genre, ratings::BIGINT AS ratings, avg_rating FROM ranked WHERE r = 1
+"""
+
 RATING_BY_HOUR_OF_DAY_SQL = CLEAN_MOVIES_CTE + """
 SELECT ((((rated_at % 86400) + 86400) % 86400) // 3600)::INTEGER AS hour, count(*)::BIGINT AS ratings,
        avg(rating) AS avg_rating, count(DISTINCT user_id)::BIGINT AS users
