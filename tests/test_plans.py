@@ -15,7 +15,11 @@ BATCH_JOBS = [weblogs.run_busiest_days, weblogs.run_visits_by_browser_and_sex, w
               weblogs.run_top_user_agents, weblogs.run_requests_by_region, tags.run_tag_counts_by_year,
               tags.run_tag_pairs, text.run_collocations, text.run_article_token_stats, graph.run_follower_degrees,
               graph.run_mutual_followers, cars.run_update_nested, movies.run_top_rated_movies,
-              movies.run_latest_rating_per_user_movie, movies.run_genre_rating_summary]
+              movies.run_latest_rating_per_user_movie, movies.run_genre_rating_summary,
+              weblogs.run_error_pages_by_day, weblogs.run_new_and_returning_ips_per_day,
+              weblogs.run_error_rate_by_region, weblogs.run_peak_ip_request_rates, tags.run_tag_answer_stats,
+              text.run_document_frequency, graph.run_follow_back_rate, movies.run_genre_pairs,
+              movies.run_user_top_genre, cars.run_owner_fleet]
 
 
 def plan_text(df) -> str:
@@ -73,3 +77,16 @@ def test_shuffled_join_option(spark, sf001):
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
     same = weblogs.visits_by_browser_and_sex(logs, users).collect()
     assert weblogs.visits_by_browser_and_sex(logs, users, shuffled=True).collect() == same
+
+
+def test_new_rankings_limit_before_the_shuffle(spark, sf001):
+    for df in (weblogs.run_error_pages_by_day(spark, sf001), movies.run_user_top_genre(spark, sf001)):
+        plan = plan_text(df)
+        assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert "TakeOrderedAndProject" in plan_text(weblogs.run_peak_ip_request_rates(spark, sf001))
+
+
+def test_owner_fleet_reads_only_its_nested_fields(spark, sf001):
+    plan = plan_text(cars.run_owner_fleet(spark, sf001))
+    read = plan[plan.index("ReadSchema"):].splitlines()[0]
+    assert "brand" in read and "first_name" in read and "transmission" not in read
