@@ -31,15 +31,15 @@ def powers(base: np.uint64, count: int) -> np.ndarray:
 
 
 class Spans:
-    """Hashes of any stretches of a byte string, after one pass over it."""
+    """Hashes of any stretches of a series of 64-bit codes, after one pass."""
 
-    def __init__(self, data: np.ndarray, codes: np.ndarray = BYTE_CODES):
-        self.sums = np.zeros(len(data) + 1, _U)
-        np.cumsum(codes[data] * powers(_STEP, len(data)), dtype=_U, out=self.sums[1:])
+    def __init__(self, codes: np.ndarray):
+        self.sums = np.zeros(len(codes) + 1, _U)
+        np.cumsum(codes * powers(_STEP, len(codes)), dtype=_U, out=self.sums[1:])
+        self.back = powers(_STEP_INVERSE, len(self.sums))
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        back = powers(_STEP_INVERSE, len(self.sums))
-        return mix((self.sums[ends] - self.sums[starts]) * back[starts])
+        return mix((self.sums[ends] - self.sums[starts]) * self.back[starts])
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -52,22 +52,24 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[ends[0]:ends[-1]], ends - ends[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts in a row, A-Z read as a-z, and the ends
-    of the texts among them. Words lie between spaces and the controls 9 to 13."""
-    data, ends = text_bytes(texts)
+def word_spans(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of the texts in ``data`` start and end. Words lie
+    between spaces, the controls 9 to 13 and the ends of texts."""
     inside = ~_IS_SPACE[data]
-    first = inside.copy()
+    first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
-    begins = ends[:-1][ends[:-1] < len(data)]
-    first[begins] = inside[begins]
-    last = inside.copy()
     last[:-1] &= ~inside[1:]
-    stops = ends[1:][ends[1:] > 0] - 1
-    last[stops] = inside[stops]
-    starts = np.flatnonzero(first)
-    return (Spans(data, LOWER_CODES).hashes(starts, np.flatnonzero(last) + 1),
-            np.searchsorted(starts, ends))
+    begins, stops = ends[:-1][ends[:-1] < len(data)], ends[1:][ends[1:] > 0] - 1
+    first[begins], last[stops] = inside[begins], inside[stops]
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in a row, A-Z read as a-z, and the ends
+    of the texts among them."""
+    data, ends = text_bytes(texts)
+    starts, stops = word_spans(data, ends)
+    return Spans(LOWER_CODES[data]).hashes(starts, stops), np.searchsorted(starts, ends)
 
 
 def run_hashes(items: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -5,10 +5,11 @@ hashes. Inverted lists over the kept hashes say which documents overlap, the
 sketch of two documents' union estimates their similarity, and the full
 shingle sets of the pairs that remain decide.
 
-Work stays in proportion to the input however large a group is. Documents
-with equal sets are one entry. Every entry of a list is first compared with the
-list's smallest document only, which joins most of a large group; after that,
-only entries that are still in different groups are compared with each other.
+Documents with equal sets are one entry. The entries of a list are first
+compared with a few of its members only, which joins most of a large group.
+After that, only entries still in different groups are compared with each
+other. Short lists give their pairs as rows; a long list is compared inside
+the join, which returns links alone.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weft.llm.hashing import shingle_sets
@@ -31,10 +32,14 @@ SKETCH = 64
 #: an estimate passes from this many hashes in common among the SKETCH smallest
 #: of the union; a pair of similarity 0.75 has fewer once in 10^8 cases
 LEAST_COMMON = 26
-#: (set size from which it holds, neighbouring kept hashes that make one list
-#: key). Longer runs keep chance overlaps out of the lists; with k hashes of a
-#: pair of similarity 0.75, all runs of 3 differ with a chance of 0.75^k
-RUNS = ((0, 1), (40, 2), (SKETCH, 3))
+#: sets of this size or more are listed under each run of three neighbouring
+#: kept hashes, which keeps chance overlaps out; with k kept hashes, a pair of
+#: similarity 0.75 has no run in common with a chance of about 0.75^k
+LEAST_FOR_RUNS = 49
+#: orders in which lists choose the member that the others are compared with
+CENTRE_ORDERS = 8
+#: lists with more members are compared inside the join
+LONG_LIST = 32
 
 
 def _sketcher(size: int):
@@ -66,27 +71,33 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
                                     pa.array(np.concatenate([*arrays, np.empty(0, np.int64)])))
 
 
-def _list_keys() -> Column:
-    """A key for every run of neighbouring kept hashes. A document also uses
-    the run length of documents a quarter smaller, so that both sides of a
-    similar pair share one."""
-    def run_length(n: Column) -> Column:
-        out = F.lit(RUNS[0][1])
-        for least, length in RUNS[1:]:
-            out = F.when(n >= least, length).otherwise(out)
-        return out
+def _listed(entries: DataFrame, percent: int) -> DataFrame:
+    """``(key, single, doc_id, n_shingles)``: the lists each entry is on.
 
-    def keys(length: Column) -> Column:
-        def key(k: Column) -> Column:
-            return F.xxhash64(F.get("sketch", k),
-                              F.when(length > 1, F.get("sketch", k + 1)),
-                              F.when(length > 2, F.get("sketch", k + 2)))
-        last = F.size("sketch") - length
-        return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), key)
-                      ).otherwise(F.array().cast("array<long>"))
-
-    own, smaller = run_length(F.col("n_shingles")), run_length(F.floor(F.col("n_shingles") * 0.75))
-    return F.when(own == smaller, keys(own)).otherwise(F.concat(keys(own), keys(smaller)))
+    Sets of up to ``SKETCH`` hashes that may have a partner below
+    ``LEAST_FOR_RUNS`` are listed under single hashes.
+    """
+    runs = (entries.where(F.col("n_shingles") >= LEAST_FOR_RUNS)
+            .select(F.explode(F.transform(
+                F.sequence(F.lit(0), F.size("sketch") - 3),
+                lambda k: F.xxhash64(F.get("sketch", k), F.get("sketch", k + 1), F.get("sketch", k + 2))
+            )).alias("key"), F.lit(False).alias("single"), "doc_id", "n_shingles"))
+    singles = (entries.where(F.col("n_shingles") * percent < LEAST_FOR_RUNS * 100)
+               .select(F.explode("sketch").alias("key"), F.lit(True).alias("single"),
+                       "doc_id", "n_shingles"))
+    return runs.unionByName(singles)
+
+
+def _rarest_singles(members: DataFrame, percent: int) -> DataFrame:
+    """Keep an entry only on its shortest single-hash lists: two sets that
+    share ``percent`` of their hashes share one of the first n - needed + 1 of
+    either, in any common order. Hashes on no other entry come first."""
+    of_entry = Window.partitionBy("doc_id", "single")
+    needed = F.ceil(F.col("n_shingles") * percent / 100)
+    return (members.withColumn("_shared", F.count("*").over(of_entry))
+            .withColumn("_rank", F.row_number().over(of_entry.orderBy("members", "key")))
+            .where(~F.col("single") | (F.col("_rank") <= F.col("_shared") - needed + 1))
+            .drop("_shared", "_rank"))
 
 
 def _similar_size(a: str, b: str, percent: int) -> Column:
@@ -100,15 +111,16 @@ def _common_estimate(a: str, b: str) -> Column:
     return F.size(F.array_intersect(union, F.array_intersect(a, b)))
 
 
+def _similar_sets(a: str, b: str, percent: int) -> Column:
+    common = F.size(F.array_intersect(a, b))
+    return common * (100 + percent) >= percent * (F.size(a) + F.size(b))
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(src, dst)`` whose full shingle sets are similar enough."""
     a = sets.select(F.col("doc_id").alias("src"), F.col("shingles").alias("_a"))
     b = sets.select(F.col("doc_id").alias("dst"), F.col("shingles").alias("_b"))
-    common = F.size(F.array_intersect("_a", "_b"))
-    return (pairs.join(a, "src").join(b, "dst")
-            .select("src", "dst", common.alias("_common"), (F.size("_a") + F.size("_b")).alias("_both"))
-            .where(100 * F.col("_common") >= percent * (F.col("_both") - F.col("_common")))
-            .select("src", "dst"))
+    return pairs.join(a, "src").join(b, "dst").where(_similar_sets("_a", "_b", percent)).select("src", "dst")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
@@ -141,14 +153,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     copies = linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     entries = linkable.join(copies, ["digest", "doc_id"], "left_semi").dropDuplicates(["doc_id", "digest"])
 
-    keyed = entries.select("doc_id", "n_shingles", F.explode(_list_keys()).alias("key"))
-    heads = (keyed.groupBy("key").agg(F.min(F.struct("doc_id", "n_shingles")).alias("head"),
-                                      F.max("doc_id").alias("last"))
-             .where(F.col("head.doc_id") < F.col("last")).drop("last"))
-    members = stored(keyed.join(heads, "key"), "members")
-    first = (members.where((F.col("doc_id") != F.col("head.doc_id"))
-                           & _similar_size("n_shingles", "head.n_shingles", percent))
-             .select(F.col("head.doc_id").alias("src"), F.col("doc_id").alias("dst")).distinct())
+    keyed = _listed(entries, percent)
+    order = F.xxhash64(F.pmod("key", F.lit(CENTRE_ORDERS)), "doc_id")
+    heads = (keyed.groupBy("key", "single")
+             .agg(F.count("*").alias("members"), F.min(F.struct(order, "doc_id", "n_shingles")).alias("centre"))
+             .where("members > 1"))
+    members = stored(_rarest_singles(keyed.join(heads, ["key", "single"]), percent), "members")
+    first = (members.where((F.col("doc_id") != F.col("centre.doc_id"))
+                           & _similar_size("n_shingles", "centre.n_shingles", percent))
+             .select(F.least("centre.doc_id", "doc_id").alias("src"),
+                     F.greatest("centre.doc_id", "doc_id").alias("dst")).distinct())
     kept = entries.select("doc_id", "sketch")
 
     def promising(pairs: DataFrame) -> DataFrame:
@@ -158,27 +172,39 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         return (pairs.join(a, "src").join(b, "dst")
                 .where(_common_estimate("_a", "_b") >= enough).select("src", "dst"))
 
+    def shingles_of(wanted: DataFrame) -> DataFrame:
+        return docs.join(wanted.distinct(), "doc_id").mapInArrow(
+            _set_writer(shingle_words), "doc_id long, shingles array<long>")
+
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         pairs = stored(promising(pairs), f"{name}-pairs")
-        wanted = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
-        sets = docs.join(wanted, "doc_id").mapInArrow(
-            _set_writer(shingle_words), "doc_id long, shingles array<long>")
+        sets = shingles_of(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")))
         return stored(_links(pairs, sets, percent), f"{name}-links")
 
     links = confirmed(first, "first")
-    groups = stored(weak_components(links).withColumnRenamed("vertex", "doc_id"), "groups")
-    placed = members.select("key", "doc_id", "n_shingles").join(groups, "doc_id", "left").withColumn(
+    groups = weak_components(links).withColumnRenamed("vertex", "doc_id")
+    placed = members.drop("centre", "members").join(groups, "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
-    split = (placed.groupBy("key").agg(F.min("component").alias("_a"), F.max("component").alias("_b"))
-             .where("_a < _b").select("key"))
-    placed = placed.join(split, "key")
-    a = placed.select("key", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "n_shingles", "component")))
-    b = placed.select("key", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n_shingles", "component")))
-    across = (a.join(b, "key").where((F.col("component_a") < F.col("component_b"))
-                                     & _similar_size("n_shingles_a", "n_shingles_b", percent))
-              .select(F.col("doc_id_a").alias("src"), F.col("doc_id_b").alias("dst")).distinct())
-    tested = first.unionByName(first.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    rest = confirmed(across.join(tested, ["src", "dst"], "left_anti"), "rest")
+    split = (placed.groupBy("key", "single")
+             .agg(F.min("component").alias("_a"), F.max("component").alias("_b"), F.count("*").alias("members"))
+             .where("_a < _b").drop("_a", "_b"))
+    placed = stored(placed.join(split, ["key", "single"]), "placed")
+
+    def across(rows: DataFrame, *more: str) -> DataFrame:
+        """Both sides of every list, where groups differ and sizes are near."""
+        a, b = (rows.select("key", "single", *(F.col(c).alias(f"{c}_{side}")
+                                               for c in ("doc_id", "n_shingles", "component", *more)))
+                for side in "ab")
+        fits = (F.col("component_a") < F.col("component_b")) & _similar_size("n_shingles_a", "n_shingles_b", percent)
+        if more:
+            fits &= _similar_sets("shingles_a", "shingles_b", percent)
+        return (a.join(b, ["key", "single"]).where(fits)
+                .select(F.col("doc_id_a").alias("src"), F.col("doc_id_b").alias("dst")))
+
+    short = confirmed(across(placed.where(F.col("members") <= LONG_LIST)).distinct(), "short")
+    crowded = placed.where(F.col("members") > LONG_LIST)
+    crowded = crowded.join(shingles_of(crowded.select("doc_id")), "doc_id")
+    rest = short.unionByName(across(crowded, "shingles"))
 
     same_text = linkable.join(copies.withColumnRenamed("doc_id", "src"), "digest").select(
         "src", F.col("doc_id").alias("dst"))
