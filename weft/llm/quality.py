@@ -114,7 +114,10 @@ def keep_clean_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, with only their clean lines as ``text`` and
     ``n_chars`` to match, in the columns of ``docs``. Other columns stay."""
     whole = F.struct(*[F.col(c) for c in docs.columns]).alias("doc_id")
-    judged = assess_documents(docs.select(whole, "text")).where("kept")
+    # a filter on the task number is not pushed below the counts, where Spark would
+    # write out every step of the verdict again for each use of it
+    judged = (assess_documents(docs.select(whole, "text")).withColumn("_task", F.spark_partition_id())
+              .where(F.col("kept") & (F.col("_task") >= 0)))
     changed = {"text": F.col("clean_text"), "n_chars": F.char_length("clean_text").cast("long")}
     return judged.select(*[changed.get(c, F.col("doc_id")[c]).alias(c) for c in docs.columns])
 
