@@ -51,3 +51,10 @@ def test_document_frequency_counts_documents_not_lines(spark):
            for r in T.document_frequency(docs).collect()}
     assert got == {"red": (1, 3, round(math.log(3), 9)), "fox": (1, 2, round(math.log(3), 9)),
                    "sky": (2, 2, round(math.log(1.5), 9)), "blue": (1, 1, round(math.log(3), 9))}
+
+
+def test_stop_list_of_any_length(spark):
+    docs = T.documents(spark.createDataFrame([("1\tthe cat saw the dog",), ("2\tcat the",), ("3\tdog",)], "line string"))
+    stops = spark.range(150_000).selectExpr("concat('w', id) AS word").union(spark.sql("SELECT 'the'"))
+    kept = T.without_stop_words(docs, stops)
+    assert {r.doc_id: r.tokens for r in kept.collect()} == {"1": ["cat", "saw", "dog"], "2": ["cat"], "3": ["dog"]}

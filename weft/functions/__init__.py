@@ -9,12 +9,10 @@ from weft.functions.scalar import (
     date_prefix,
     epoch_to_timestamp,
     is_digits,
-    lenient_int,
-    lenient_long,
-    lenient_number,
     npmi,
     ordered_pairs,
     pair_label,
+    plain_number,
     split_list,
     strip_all,
     tag_list,
@@ -26,7 +24,7 @@ from weft.functions.scalar import (
 
 __all__ = [
     "WORD_PATTERN", "adjacent_pairs", "as_set", "clean_title", "date_prefix",
-    "epoch_to_timestamp", "is_digits", "lenient_int", "lenient_long",
-    "lenient_number", "npmi", "ordered_pairs", "pair_label", "split_list", "strip_all",
+    "epoch_to_timestamp", "is_digits",
+    "npmi", "ordered_pairs", "pair_label", "plain_number", "split_list", "strip_all",
     "tag_list", "title_year", "tokenize", "url_host", "zone_of",
 ]

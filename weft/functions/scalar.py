@@ -16,6 +16,9 @@ WORD_PATTERN = r"[\p{L}\p{N}_]+"
 # Whitespace trimmed around raw text lines: space, tab, CR, LF, FF, VT.
 _WHITESPACE = " \t\r\n\f\u000b"
 
+#: the first and last second of the years 1 to 9999, counted from 1970
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -27,19 +30,14 @@ def strip_all(text: Column | str) -> Column:
     return F.btrim(_col(text), F.lit(_WHITESPACE))
 
 
-def lenient_int(text: Column | str) -> Column:
-    """Text to int, NULL when empty, malformed or out of range."""
-    return _col(text).try_cast("int")
-
-
-def lenient_long(text: Column | str) -> Column:
-    """Text to bigint, NULL when empty, malformed or out of range."""
-    return _col(text).try_cast("bigint")
-
-
-def lenient_number(text: Column | str) -> Column:
-    """Text to double, NULL when it is not a number."""
-    return _col(text).try_cast("double")
+def plain_number(text: Column | str, kind: str = "double") -> Column:
+    """A number written in digits, with an optional sign, fraction and exponent,
+    as ``kind``; NULL for anything else, such as ``NaN``, ``Infinity`` or ``4d``,
+    and for a number too large for ``kind``."""
+    c = _col(text).cast("string")
+    value = c.try_cast(kind)
+    written = c.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
+    return F.when(written & (F.abs(value) < float("inf")), value)
 
 
 def is_digits(text: Column | str, n: int) -> Column:
@@ -58,10 +56,11 @@ def epoch_to_timestamp(text: Column | str) -> Column:
     """Epoch seconds written as text to a timestamp, dropping any fraction.
 
     The text goes through a decimal so that ``1522588856.7`` parses; anything
-    that is not a number gives NULL.
+    that is not a number gives NULL, as does a time outside the years 1 to 9999,
+    such as one in nanoseconds.
     """
-    seconds = _col(text).try_cast("decimal(38,6)").cast("bigint")
-    return F.timestamp_seconds(seconds)
+    seconds = _col(text).try_cast("decimal(38,6)").try_cast("bigint")
+    return F.timestamp_seconds(F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds))
 
 
 def url_host(url: Column | str) -> Column:

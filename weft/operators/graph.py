@@ -164,7 +164,7 @@ def _is_star_forest(oriented: DataFrame) -> bool:
     return per_vertex.where((F.col("_leaf") > 1) | ((F.col("_leaf") == 1) & (F.col("_centre") == 1))).isEmpty()
 
 
-def weak_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def weak_components(edges: DataFrame) -> DataFrame:
     """Component of every vertex of an undirected view of ``(src, dst)``:
     the smallest vertex id connected to it.
 
@@ -183,7 +183,7 @@ def weak_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     oriented = (ends.where(F.col("src") != F.col("dst"))
                 .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
                 .distinct())
-    for _ in range(max_rounds):
+    while True:
         oriented = _checkpoint(_small_star(_large_star(oriented)))
         if _is_star_forest(oriented):
             vertices = ends.select(F.col("src").alias("vertex")).unionByName(
@@ -191,4 +191,3 @@ def weak_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
             leaves = oriented.select(F.col("hi").alias("vertex"), F.col("lo").alias("component"))
             return (vertices.join(leaves, "vertex", "left")
                     .select("vertex", F.coalesce(F.col("component"), F.col("vertex")).alias("component")))
-    raise SearchDepthExceeded(f"components not settled after {max_rounds} rounds")

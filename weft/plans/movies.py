@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weft.functions.scalar import as_set, clean_title, ordered_pairs, split_list, title_year
+from weft.functions.scalar import as_set, clean_title, ordered_pairs, plain_number, split_list, title_year
 from weft.operators.relational import top_k, top_k_per_group, upsert_by_key
 from weft.session import run_dir
 from weft.sinks.tables import write_clustered
@@ -69,7 +69,7 @@ def parse_ratings(raw: DataFrame) -> DataFrame:
     typed = raw.select(
         F.col("user_id").try_cast("int").alias("userid"),
         F.col("movie_id").try_cast("int").alias("movieid"),
-        F.col("rating").try_cast("float").alias("rating"),
+        plain_number("rating", "float").alias("rating"),
         F.col("rated_at").cast("string").alias("timestamp"))
     valid = (F.col("userid").isNotNull() & F.col("movieid").isNotNull() & F.col("rating").isNotNull()
              & F.col("timestamp").isNotNull())
@@ -79,7 +79,7 @@ def parse_ratings(raw: DataFrame) -> DataFrame:
 def bad_ratings(raw: DataFrame) -> DataFrame:
     """Raw rating rows, as read, whose key values do not parse."""
     valid = (F.col("user_id").try_cast("int").isNotNull() & F.col("movie_id").try_cast("int").isNotNull()
-             & F.col("rating").try_cast("float").isNotNull() & F.col("rated_at").isNotNull())
+             & plain_number("rating", "float").isNotNull() & F.col("rated_at").isNotNull())
     return raw.where(~valid)
 
 
@@ -98,7 +98,7 @@ def typed_ratings(raw: DataFrame) -> DataFrame:
     typed = raw.select(
         F.col("user_id").try_cast("bigint").alias("user_id"),
         F.col("movie_id").try_cast("bigint").alias("movie_id"),
-        F.col("rating").try_cast("double").alias("rating"),
+        plain_number("rating", "double").alias("rating"),
         F.col("rated_at").try_cast("bigint").alias("rated_at"))
     return typed.dropna(subset=["user_id", "movie_id", "rating", "rated_at"])
 
@@ -262,7 +262,7 @@ def latest_rating_per_user_movie(raw: DataFrame) -> DataFrame:
 
 def rating_histogram(raw: DataFrame) -> DataFrame:
     """Rows per numeric score; every valid row counts."""
-    score = F.col("rating").try_cast("double")
+    score = plain_number("rating", "double")
     return (raw.select(score.alias("rating")).where(F.col("rating").isNotNull())
             .groupBy("rating").agg(F.count(F.lit(1)).alias("ratings")))
 

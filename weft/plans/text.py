@@ -9,7 +9,7 @@ being the tokens left after stop-word removal and N the number of documents;
 
 Unigram counts, pair counts and the corpus totals come out of one
 aggregation: each document emits its tokens, its pairs and one marker row,
-keyed ``(a, b)`` with NULLs where a part is absent. One shuffle then serves
+keyed ``(a, b)`` with '' where a part is absent. One shuffle then serves
 every statistic, and Spark reuses that shuffle for each use of it.
 """
 
@@ -22,10 +22,6 @@ from weft.functions.scalar import adjacent_pairs, npmi, pair_label, tokenize
 from weft.operators.relational import remove_listed, top_k, with_share
 from weft.sources.files import read_table, split_articles
 
-# A stop list is broadcast to every task as one array; a list longer than
-# this is refused rather than silently slowing every token test.
-MAX_STOP_WORDS = 100_000
-
 
 def documents(lines: DataFrame) -> DataFrame:
     """``(doc_id, text, tokens)`` for every line with a tab."""
@@ -35,25 +31,38 @@ def documents(lines: DataFrame) -> DataFrame:
 
 def without_stop_words(docs: DataFrame, stop_words: DataFrame, word_col: str = "word") -> DataFrame:
     """Replace ``tokens`` by the tokens not in the stop list, order and
-    repeats kept. The list is gathered once, as one array value for every
-    task, and refused past ``MAX_STOP_WORDS`` entries."""
-    stops = stop_words.agg(F.collect_set(word_col).alias("_stops"))
-    guarded = F.when(F.size("_stops") > MAX_STOP_WORDS,
-                     F.raise_error(F.lit("stop list too long to broadcast"))).otherwise(F.col("_stops"))
-    # the list is a scalar subquery, computed once; it is placed in a column
-    # first because a subquery may not sit inside the filter's lambda
-    listed = docs.withColumn("_stops", stops.select(guarded).scalar())
-    return listed.withColumn("tokens", remove_listed(F.col("tokens"), F.col("_stops"))).drop("_stops")
+    repeats kept.
+
+    The list may have any length: it is joined to the distinct tokens of each
+    text, and a text then drops the few listed words that it holds itself.
+    """
+    listed = stop_words.select(F.col(word_col).alias("_word")).distinct()
+    held = (docs.select(F.sha2("text", 256).alias("_digest"), F.explode(F.array_distinct("tokens")).alias("_word"))
+            .join(listed, "_word", "left_semi").groupBy("_digest").agg(F.collect_set("_word").alias("_stops")))
+    kept = F.when(F.col("_stops").isNull(), F.col("tokens")).otherwise(remove_listed(F.col("tokens"), F.col("_stops")))
+    return (docs.withColumn("_digest", F.sha2("text", 256)).join(held, "_digest", "left")
+            .withColumn("tokens", kept).select(*docs.columns))
+
+
+MARKER, WORD, PAIR = 0, 1, 2
 
 
 def _grams(docs: DataFrame) -> DataFrame:
-    """Unigram, pair and per-document marker counts in one aggregation:
-    ``(a, b, n)`` with ``b`` NULL for a unigram and both NULL for the marker."""
-    unigram = F.transform("tokens", lambda t: F.struct(t.alias("a"), F.lit(None).cast("string").alias("b")))
-    marker = F.array(F.struct(F.lit(None).cast("string").alias("a"), F.lit(None).cast("string").alias("b")))
-    items = F.concat(marker, unigram, adjacent_pairs("tokens"))
+    """Word, pair and per-document marker counts in one aggregation: ``(a, b,
+    n, kind)``, an absent part being ''.
+
+    ``kind`` is aggregated, not grouped, so that filters on it stay above the
+    shuffle and every use of the counts reads the same one.
+    """
+    def item(a: Column, b: Column, kind: int) -> Column:
+        return F.struct(a.alias("a"), b.alias("b"), F.lit(kind).alias("kind"))
+
+    none = F.lit("")
+    items = F.concat(F.array(item(none, none, MARKER)), F.transform("tokens", lambda t: item(t, none, WORD)),
+                     F.transform(adjacent_pairs("tokens"), lambda p: item(p["a"], p["b"], PAIR)))
     exploded = docs.select(F.explode(items).alias("g"))
-    return exploded.groupBy(F.col("g.a").alias("a"), F.col("g.b").alias("b")).agg(F.count(F.lit(1)).alias("n"))
+    return exploded.groupBy(F.col("g.a").alias("a"), F.col("g.b").alias("b")).agg(
+        F.count(F.lit(1)).alias("n"), F.max("g.kind").alias("kind"))
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -110,17 +119,17 @@ def collocations(docs: DataFrame, min_count: int = 500, k: int = 39,
     """
     grams = _grams(docs)
     totals = grams.agg(
-        F.sum(F.when(F.col("a").isNotNull() & F.col("b").isNull(), F.col("n"))).alias("words"),
-        F.sum(F.when(F.col("a").isNull(), F.col("n"))).alias("docs"),
-        F.sum(F.when(F.col("b").isNotNull(), F.col("n"))).alias("pairs"))
+        F.sum(F.when(F.col("kind") == WORD, F.col("n"))).alias("words"),
+        F.sum(F.when(F.col("kind") == MARKER, F.col("n"))).alias("docs"),
+        F.sum(F.when(F.col("kind") == PAIR, F.col("n"))).alias("pairs"))
     if pair_total == "observed":
         denominator: Column = F.col("pairs")
     elif pair_total == "words_plus_docs":
         denominator = F.col("words") + F.col("docs")
     else:
         raise ValueError("pair_total is 'words_plus_docs' or 'observed'")
-    unigrams = grams.where(F.col("a").isNotNull() & F.col("b").isNull()).select("a", "n")
-    frequent = grams.where(F.col("b").isNotNull() & (F.col("n") >= min_count)).select(
+    unigrams = grams.where(F.col("kind") == WORD).select("a", "n")
+    frequent = grams.where((F.col("kind") == PAIR) & (F.col("n") >= min_count)).select(
         F.col("a").alias("word_a"), F.col("b").alias("word_b"), F.col("n").alias("n_ab"))
     scored = (frequent
               .join(unigrams.select(F.col("a").alias("word_a"), F.col("n").alias("n_a")), "word_a")

@@ -565,7 +565,9 @@ def run_quarantine_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = line_problem(parse_log_lines(_lines(spark, data_dir), keep_line=True))
     quarantine = run_dir(spark, "logs-quarantine")
     checked.where(F.col("reason").isNotNull()).select("line", "reason").write.mode("overwrite").parquet(quarantine)
-    store_logs(checked.where(F.col("reason").isNull()), run_dir(spark, "logs"))
+    good = run_dir(spark, "logs")
+    store_logs(checked.where(F.col("reason").isNull()), good)
+    register_table(spark, "logs", good, LOG_SCHEMA, partition_by=["date"])
     return spark.read.schema("line string, reason string").parquet(quarantine)
 
 

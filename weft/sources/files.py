@@ -118,6 +118,17 @@ def read_regex(lines: DataFrame, pattern: str, columns: list[tuple[str, str]],
     return staged.select(*out)
 
 
+#: the start tag of a row; a quoted value may hold any character
+ROW_TAG = r"""^<row[^<>"']*+(?:(?:"[^"]*+"|'[^']*+')[^<>"']*+)*+"""
+
+
+def _is_one_row(text: Column) -> Column:
+    """True when nothing follows the first ``<row>`` element, which the XML parser
+    itself does not check."""
+    closed = text.rlike(rf"{ROW_TAG}(?<!/)>") & text.rlike(r"</row\s*>$") & (F.size(F.split(text, "</row", 3)) == 2)
+    return text.rlike(rf"{ROW_TAG}(?<=/)>$") | closed
+
+
 def read_xml_rows(lines: DataFrame, attributes: list[str], line_col: str = "line",
                   keep_line: bool = False) -> DataFrame:
     """Decode ``<row .../>`` lines of an XML dump into attribute columns.
@@ -136,7 +147,7 @@ def read_xml_rows(lines: DataFrame, attributes: list[str], line_col: str = "line
     # the parse sits in a Generate step so that filters on its fields are
     # applied after it, not pushed below it as a second parse
     rows = rows.select(F.col(line_col), F.col("_text"), F.explode(F.array(parsed)).alias("_x"))
-    well_formed = F.col("_x._corrupt_record").isNull() & F.col("_text").endswith(">")
+    well_formed = F.col("_x._corrupt_record").isNull() & _is_one_row(F.col("_text"))
     out = [F.col(line_col)] if keep_line else []
     out.append(well_formed.alias("well_formed"))
     out += [F.when(well_formed, F.col(f"_x._{a}")).alias(a) for a in attributes]
