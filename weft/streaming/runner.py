@@ -59,9 +59,9 @@ def start_append(rows: DataFrame, out_path: str, checkpoint: str, once: bool = T
 
 def start_console(result: DataFrame, mode: str = "complete", once: bool = False,
                   processing_time: str | None = None) -> StreamingQuery:
-    """Print every batch untruncated, for interactive use."""
+    """Print every row of every batch untruncated, for interactive use."""
     writer = (result.writeStream.outputMode(mode).format("console")
-              .option("truncate", False).option("numRows", 1000))
+              .option("truncate", False).option("numRows", 2 ** 31 - 1))
     return with_trigger(writer, once, processing_time).start()
 
 
