@@ -8,16 +8,16 @@ counts guard against texts that are too short or repeat themselves.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: white space between words: the space and the control characters 9 to 13
-SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
-SENTENCE_MARKS = ".!?…。！？"
-CLOSERS = "\"'”’»)]"
-BOILERPLATE = ("(?i)cookie|javascript|privacy policy|terms of (use|service)|all rights reserved|"
-               "click here|sign in|log in|subscribe|share (on|this)|read more|lorem ipsum")
+#: a sentence mark at the end of a line, closing quotes and brackets aside
+SENTENCE_END = r"""[.!?…。！？]["'”’»)\]\x20\x09-\x0D]*\z"""
+BOILERPLATE = (r"(?i)\b(?:cookie|javascript|privacy policy|terms of (use|service)|all rights reserved|"
+               "click here|sign in|log in|subscribe|share (on|this)|read more|lorem ipsum)")
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
@@ -27,7 +27,8 @@ MOST_LOST_PERCENT = 50
 
 def count_of(text: Column, characters: str) -> Column:
     """How many of ``characters`` a text holds."""
-    return F.char_length(text) - F.char_length(F.translate(text, characters, ""))
+    rest = reduce(lambda left, c: F.replace(left, F.lit(c), F.lit("")), characters, text)
+    return F.char_length(text) - F.char_length(rest)
 
 
 def word_count(text: Column) -> Column:
@@ -35,19 +36,27 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def line_is_clean(line: Column) -> Column:
-    """True for a line that passes every rule; lines without a word pass."""
-    words = F.size(F.split(F.trim(line), r"[\x20\x09-\x0D]+"))
-    length = F.char_length(F.translate(line, SPACES, ""))
-    end = F.right(F.rtrim(F.translate(line, CLOSERS, "")), F.lit(1))
-    punctuated = F.contains(F.lit(SENTENCE_MARKS), end) & (end != "")
-    capitals = F.char_length(F.regexp_replace(line, r"\P{Lu}+", ""))
+def word_characters(text: Column) -> Column:
+    """Characters that are not white space."""
+    return F.char_length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", ""))
+
+
+def clean_lines(lines: Column) -> Column:
+    """The lines of an array that pass every rule; lines without a word pass."""
+    # each measure is taken once, however many rules use it
+    measured = F.transform(lines, lambda x: F.struct(
+        x.alias("line"), word_count(x).alias("words"), word_characters(x).alias("length")))
+    return F.filter(measured, _is_clean)["line"]
+
+
+def _is_clean(measured: Column) -> Column:
+    line, words, length = (measured[c] for c in ("line", "words", "length"))
     return (length == 0) | (
-        (punctuated | (words >= 8))
+        ((words >= 8) | line.rlike(SENTENCE_END))
         & (count_of(line, "|»•›") * 8 <= words)
         & (count_of(line, SYMBOLS) * 3 <= words)
-        & (capitals * 2 <= length)
-        & ~(line.rlike(BOILERPLATE) & (words < 25)))
+        & (F.char_length(F.regexp_replace(line, r"\P{Lu}+", "")) * 2 <= length)
+        & ~((words < 25) & line.rlike(BOILERPLATE)))
 
 
 def _with_repeats(df: DataFrame) -> DataFrame:
@@ -95,17 +104,17 @@ def assess_documents(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFra
     df = docs.select("doc_id", text.alias("_text")).select(
         "doc_id", "_text", F.split("_text", "\n").alias("_lines"),
         F.filter(F.split("_text", r"[\x20\x09-\x0D]+"), lambda w: w != "").alias("_words"))
-    with_word = F.filter("_lines", lambda x: F.translate(x, SPACES, "") != "")
-    df = df.withColumns({"_full": with_word, "_passed": F.filter("_lines", line_is_clean)})
+    with_word = F.filter("_lines", lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+    df = df.withColumns({"_full": with_word, "_passed": clean_lines(F.col("_lines"))})
     df = _with_repeats(df).select(
         "doc_id", F.size("_words").cast("long").alias("n_words"),
-        F.char_length(F.translate("_text", SPACES, "")).cast("long").alias("word_chars"),
+        word_characters(F.col("_text")).cast("long").alias("word_chars"),
         count_of(F.col("_text"), SYMBOLS).cast("long").alias("n_symbols"),
         (F.size("_full") - F.size(F.array_distinct("_full"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words", F.array_join("_passed", "\n").alias("clean_text"))
     base_failed = ((F.col("n_words") < least_words)
                    | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
-    left = F.char_length(F.translate("clean_text", SPACES, ""))
+    left = word_characters(F.col("clean_text"))
     enough = 100 * (F.col("word_chars") - left) <= MOST_LOST_PERCENT * F.col("word_chars")
     return df.withColumns({"base_failed": base_failed, "kept": ~base_failed & enough})
 
