@@ -2,14 +2,17 @@
 
 Two words are alike when they share subsequences of three characters, gaps
 allowed (Lodhi et al., 2002), so an insult with other endings, with characters
-put in or left out still resembles itself. A word is described by its kernel
-with a few landmark words (the Nystroem method), a sentence by the largest
-values of its words. A linear support vector machine then separates sentences,
+put in or left out still resembles itself. Words are compared by their letters,
+as signs and digits between or in place of letters are the usual disguise. A
+word is described by its kernel with a few landmark words (the Nystroem method),
+a sentence by the largest values of its words. A linear support vector machine then separates sentences,
 and the most toxic sentence of a document gives its score.
 """
 
 from __future__ import annotations
 
+import heapq
+import random
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -35,10 +38,16 @@ TOXIC_SCORE = 0.7
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-#: kernel values below this count as none, which leaves few words to look at
-LEAST_KERNEL = 0.4
-#: words whose kernel values a worker remembers
-KNOWN_WORDS = 400_000
+#: words compared with the landmarks at a time, and rows of kernel values that
+#: are looked at together, which bound the memory
+WORDS_AT_ONCE = 400_000
+ROWS_AT_ONCE = 20_000
+
+
+def _letters(words: pa.Array) -> pa.Array:
+    """The letters of each word, or the whole word if it has too few."""
+    letters = pc.replace_substring_regex(words, r"[^\pL\pM]+", "")
+    return pc.if_else(pc.greater_equal(pc.binary_length(letters), 3), letters, words)
 
 
 def _subsequences(data: np.ndarray, starts: np.ndarray, stops: np.ndarray):
@@ -66,7 +75,7 @@ class StringKernelModel:
     shift: float = 0.0
 
     def __post_init__(self):
-        data, ends = text_bytes(pa.array(self.landmarks, pa.string()))
+        data, ends = text_bytes(_letters(pa.array(self.landmarks, pa.string())))
         codes, owners, weights = [], [], []
         for word, code, weight in _subsequences(data, ends[:-1], ends[1:]):
             codes.append(code), owners.append(word), weights.append(np.full(len(code), weight))
@@ -79,90 +88,109 @@ class StringKernelModel:
         size, axes = np.linalg.eigh(kernel + 1e-3 * np.eye(len(kernel)))
         self.whiten = (axes / np.sqrt(size)) @ axes.T
         self.lookup = None
-        self._forget()
 
     def __getstate__(self):
-        self._forget()
         return self.__dict__ | {"lookup": None}
 
-    def _forget(self) -> None:
-        self.words: dict[str, int] = {}
-        self.near = np.zeros((1, len(self.landmarks)))
-
-    def _word_kernels(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    def _word_kernels(self, words: pa.Array) -> np.ndarray:
+        """A row of kernel values with the landmarks for every word."""
         if self.lookup is None:
             self.lookup = np.zeros(1 << 24, np.int16)
             self.lookup[self.known] = np.arange(1, len(self.known) + 1)
-        out = np.zeros((len(starts), len(self.landmarks)), np.float32)
-        norm = np.zeros(len(starts))
-        for word, code, weight in _subsequences(data, starts, stops):
-            norm += np.bincount(word, minlength=len(starts)) * weight ** 2
-            row = self.lookup[code]
-            hit = np.flatnonzero(row)
-            if len(hit):  # words are in order, so the hits of a word are neighbours
-                first = np.flatnonzero(np.diff(word[hit], prepend=-1))
-                out[word[hit[first]]] += weight * np.add.reduceat(self.values[row[hit]], first)
-        out /= np.sqrt(np.maximum(norm, 1e-9))[:, None].astype(np.float32)
-        return np.where(out < LEAST_KERNEL, 0, out)
-
-    def _near_rows(self, words: list[str]) -> np.ndarray:
-        """For each word its row in ``self.near``, or 0 if no landmark is near."""
-        if len(self.words) > KNOWN_WORDS:
-            self._forget()
-        new = [w for w in words if w not in self.words]
-        for k in range(0, len(new), 20_000):
-            part = new[k:k + 20_000]
-            data, ends = text_bytes(pa.array(part, pa.string()))
-            kernels = self._word_kernels(data, ends[:-1], ends[1:])
-            some = kernels.any(axis=1)
-            rows = np.where(some, len(self.near) - 1 + np.cumsum(some), 0)
-            self.near = np.vstack([self.near, kernels[some]])
-            self.words.update(zip(part, rows.tolist()))
-        return np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+        out = np.zeros((len(words), len(self.landmarks)), np.float32)
+        for k in range(0, len(words), ROWS_AT_ONCE):
+            part = out[k:k + ROWS_AT_ONCE]
+            data, ends = text_bytes(_letters(words.slice(k, ROWS_AT_ONCE)))
+            norm = np.zeros(len(part))
+            for word, code, weight in _subsequences(data, ends[:-1], ends[1:]):
+                norm += np.bincount(word, minlength=len(part)) * weight ** 2
+                row = self.lookup[code]
+                hit = np.flatnonzero(row)
+                if len(hit):  # words are in order, so the hits of a word are neighbours
+                    first = np.flatnonzero(np.diff(word[hit], prepend=-1))
+                    part[word[hit[first]]] += np.float32(weight) * np.add.reduceat(self.values[row[hit]], first)
+            part /= np.sqrt(np.maximum(norm, 1e-9))[:, None].astype(np.float32)
+            np.minimum(part, 1, out=part)  # repeated subsequences count more than once
+        return out
 
     def sentences(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A row of whitened kernel values for every sentence with a word near a
-        landmark, and the number of the text that it is in."""
+        """A row for every sentence, the squares of its words' largest kernel
+        values, and the number of the text that it is in."""
         split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-        ends = split.offsets.to_numpy() - split.offsets[0].as_py()
-        coded = split.flatten().dictionary_encode()
-        words, place = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        closes = np.fromiter((w[-1:] in (".", "!", "?") for w in words), bool, len(words))[place]
-        row = self._near_rows(words)[place]
-        at = np.flatnonzero(row)
-        if not len(at):
-            return np.zeros((0, len(self.landmarks))), np.zeros(0, np.int64)
-        doc = np.searchsorted(ends, at, "right") - 1
-        sentence = (np.cumsum(closes) - closes)[at]
-        first = np.flatnonzero((np.diff(sentence, prepend=-1) != 0) | (np.diff(doc, prepend=-1) != 0))
+        words, sizes = split.flatten(), pc.list_value_length(split).to_numpy()
+        doc = np.repeat(np.arange(len(texts)), sizes)
+        closes = pc.match_substring_regex(words, r"[.!?]$").to_numpy(zero_copy_only=False)
+        opens = np.diff(doc, prepend=-1) != 0
+        opens[1:] |= closes[:-1]
+        sentence = np.cumsum(opens) - 1
+        most = np.zeros((int(opens.sum()), len(self.landmarks)), np.float32)
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            coded = words.slice(start, WORDS_AT_ONCE).dictionary_encode()
+            near, place = self._word_kernels(coded.dictionary), coded.indices.to_numpy()
+            for k in range(0, len(place), ROWS_AT_ONCE):
+                inside = sentence[start + k:start + min(k + ROWS_AT_ONCE, len(place))]
+                first = np.flatnonzero(np.diff(inside, prepend=-1))
+                part = np.maximum.reduceat(near[place[k:k + ROWS_AT_ONCE]], first)
+                most[inside[first]] = np.maximum(most[inside[first]], part)
         # squared, so that one near match outweighs many faint ones
-        most = np.maximum.reduceat(self.near[row[at]], first) ** 2
-        return most @ self.whiten, doc[first]
+        return most ** 2, doc[opens]
 
     def margins(self, texts: pa.Array) -> np.ndarray:
         """The largest distance from the plane among each text's sentences."""
         rows, doc = self.sentences(texts)
-        out = np.full(len(texts), self.bias)
-        np.maximum.at(out, doc, rows @ self.plane + self.bias)
-        return out
+        out = np.full(len(texts), -np.inf)
+        np.maximum.at(out, doc, rows @ (self.whiten @ self.plane) + self.bias)
+        return np.where(np.isinf(out), self.bias, out)  # a text without words
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(texts) + self.shift, -30, 30)))
 
 
+def _bare(word: str) -> str:
+    return word.lower().strip(".,!?;:\"'()*#$%&|")
+
+
 def choose_landmarks(texts: list[str], toxic: np.ndarray, count: int = LANDMARKS) -> list[str]:
-    """The words that most set toxic texts apart."""
+    """The words that most set toxic texts apart, by the log-likelihood ratio of
+    being in them. Words that chance alone would set apart as much are only taken
+    if there are no others, as they tell nothing about other texts."""
     seen = [Counter(), Counter()]
-    for text, label in zip(texts, toxic):
-        seen[int(label)].update({w.strip(".,!?;:\"'()*#$%&|") for w in text.lower().split()})
-    clean, bad = max(1, int((~toxic).sum())), max(1, int(toxic.sum()))
+    for label in (True, False):  # of clean texts, only words of toxic ones count
+        for k in np.flatnonzero(toxic == label):
+            words = {_bare(w) for w in texts[k].split()}
+            seen[int(label)].update(words if label else words & seen[1].keys())
+    share = max(1, int(toxic.sum())) / max(1, len(texts))
 
     def evidence(word: str) -> float:
-        a, b = (seen[1][word] + 0.3) / bad, (seen[0][word] + 0.3) / clean
-        return np.sqrt(seen[1][word]) * np.log(a / b)
+        bad, clean = seen[1][word], seen[0][word]
+        part = bad / (bad + clean)
+        if part <= share:
+            return 0.0
+        return 2 * (bad * np.log(part / share) + (clean and clean * np.log((1 - part) / (1 - share))))
+
+    found = [w for w in seen[1] if len(w.encode()) >= 3]
+    words = heapq.nsmallest(count, found, key=lambda w: (-evidence(w), w))
+    chance = 2 * np.log(max(1, len(found)))
+    return [w for w in words if evidence(w) > chance] or words
+
 
-    words = [w for w in seen[1] if len(w.encode()) >= 3]
-    return sorted(words, key=lambda w: (-evidence(w), w))[:count]
+def disguise(word: str, pick: random.Random) -> str:
+    """The word with a letter put in, left out, replaced by a sign or swapped
+    with the next."""
+    k = pick.randrange(1, max(2, len(word) - 1))
+    return pick.choice([word[:k] + pick.choice("aeinorst") + word[k:], word[:k] + word[k + 1:],
+                        word[:k] + "*" + word[k + 1:], word[:k] + word[k + 1:k + 2] + word[k] + word[k + 2:]])
+
+
+def _disguised(texts: list[str], toxic: np.ndarray, landmarks: list[str]) -> tuple[list[str], np.ndarray]:
+    """Copies of the texts that have landmarks, with these disguised."""
+    pick, known, copies, labels = random.Random(0), set(landmarks), [], []
+    for text, label in zip(texts, toxic):
+        words = text.split()
+        if not known.isdisjoint(map(_bare, words)):
+            copies.append(" ".join(disguise(w, pick) if _bare(w) in known else w for w in words))
+            labels.append(label)
+    return copies, np.array(labels, bool)
 
 
 def _separate(rows: np.ndarray, toxic: np.ndarray, regular: float) -> np.ndarray:
@@ -184,19 +212,33 @@ def _separate(rows: np.ndarray, toxic: np.ndarray, regular: float) -> np.ndarray
 
 def fit_model(texts: list[str], toxic: np.ndarray, rounds: int = 4, regular: float = 1e-4) -> StringKernelModel:
     """Fit on labelled texts. A toxic text may have clean sentences too, so each
-    round trains on the sentence that the last one found most toxic."""
+    round trains on the sentence that the last one found most toxic. Copies with
+    disguised words teach how much likeness is left to a disguised insult."""
     model = StringKernelModel(choose_landmarks(texts, toxic) or ["none"])
-    rows, doc = model.sentences(pa.array(texts, pa.string()))
-    best = (rows @ np.linalg.inv(model.whiten)).max(1) if len(rows) else np.zeros(0)
+    copies, labels = _disguised(texts, toxic, model.landmarks)
+    texts, toxic = texts + copies, np.concatenate([toxic, labels])
+    parts, docs, first = [], [], 0
+    for part in text_slices(pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"]), "text", 2 << 20):
+        rows, doc = model.sentences(part.column("text"))
+        parts.append(rows.astype(np.float16)), docs.append(doc + first)  # all sentences are kept, so in few bytes
+        first += len(part)
+    doc = np.concatenate(docs)
+    starts = np.cumsum([0] + [len(part) for part in parts])
+    best = np.concatenate([part.max(1) for part in parts])
+    bare = np.setdiff1d(np.arange(len(texts)), doc)  # no words
     for _ in range(rounds):
         order = np.lexsort([-best, doc])
         witness = order[np.flatnonzero(np.diff(doc[order], prepend=-1))]
-        bare = np.setdiff1d(np.arange(len(texts)), doc)  # no word near a landmark
-        plane = _separate(np.vstack([rows[witness], np.zeros((len(bare), rows.shape[1]))]),
+        rows = np.vstack([part[witness[(witness >= k) & (witness < k + len(part))] - k]
+                          for k, part in zip(starts, parts)]).astype(float) @ model.whiten
+        plane = _separate(np.vstack([rows, np.zeros((len(bare), rows.shape[1]))]),
                           np.concatenate([toxic[doc[witness]], toxic[bare]]), regular)
         model.plane, model.bias = plane[:-1], float(plane[-1])
-        best = rows @ model.plane + model.bias
-    margins = model.margins(pa.array(texts, pa.string()))
+        across = (model.whiten @ model.plane).astype(np.float32)
+        best = np.concatenate([part.astype(np.float32) @ across for part in parts]) + model.bias
+    margins = np.full(len(texts), model.bias)
+    margins[doc[np.flatnonzero(np.diff(doc, prepend=-1))]] = -np.inf
+    np.maximum.at(margins, doc, best)
     fit = np.zeros(2)
     inputs = np.stack([margins, np.ones(len(margins))], 1)
     for _ in range(50):  # logistic regression of the label on the margin
