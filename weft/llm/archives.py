@@ -3,7 +3,7 @@
 Every record is a gzip member of its own, so it can be read alone. The index
 holds one line per capture, sorted by the URL with its host reversed, which puts
 the pages of a site together. Lines are packed into compressed blocks, and a
-sparse directory keeps only the first key of each block. A lookup searches the
+sparse directory keeps only the first capture of each block. A lookup searches the
 directory, reads one block, searches that, and reads the bytes of the record.
 """
 
@@ -34,7 +34,9 @@ BLOCK_LINES = 3000
 READ_BYTES = 8 << 20
 
 CAPTURES = "key string, page_id long, file string, offset long, length long"
-DIRECTORY = "first_key string, file string, offset long, length long"
+DIRECTORY = "first_key string, first_page_id long, file string, offset long, length long"
+#: a key to look for and a block that may hold it
+WANTED = "key string, file string, offset long, length long"
 
 
 def url_key(url: str | None) -> str:
@@ -116,7 +118,8 @@ def _block_writer(folder: str):
             nonlocal offset, lines
             block = zlib.compress("\n".join(json.dumps(x) for x in lines).encode())
             out.write(block)
-            directory.append({"first_key": lines[0][0], "file": name, "offset": offset, "length": len(block)})
+            directory.append({"first_key": lines[0][0], "first_page_id": lines[0][1], "file": name,
+                              "offset": offset, "length": len(block)})
             offset, lines = offset + len(block), []
 
         for batch in batches:
@@ -165,6 +168,19 @@ def _read_block(files: FileSystem, path: str, entry: dict) -> list[list]:
         return [json.loads(x) for x in zlib.decompress(block.read(entry["length"])).decode().split("\n")]
 
 
+def _lines_of(lines: list[list], key: str) -> list[list]:
+    """The lines of a block that have the key."""
+    first = bisect.bisect_left(lines, key, key=lambda x: x[0])
+    return lines[first:bisect.bisect_right(lines, key, first, key=lambda x: x[0])]
+
+
+def _place(entry: dict) -> tuple:
+    """Sorts blocks as the captures are sorted, NULL ids first, so that a key
+    may go on over any number of files."""
+    number = entry["first_page_id"]
+    return entry["first_key"], number is not None, number or 0, entry["file"], entry["offset"]
+
+
 class CaptureIndex:
     """Lookups in the archives under ``folder``. Only the sparse directory is
     held in memory: one entry for each ``BLOCK_LINES`` captures."""
@@ -172,33 +188,57 @@ class CaptureIndex:
     def __init__(self, folder: str):
         self.files, self.path = FileSystem.from_uri(folder)
         table = ds.dataset(f"{self.path}/directory", filesystem=self.files, format="parquet").to_table()
-        self.directory = sorted(table.to_pylist(), key=lambda x: (x["first_key"], x["file"], x["offset"]))
+        self.directory = sorted(table.to_pylist(), key=_place)
         self.first_keys = [x["first_key"] for x in self.directory]
 
-    def find(self, url: str) -> list[tuple[dict[str, str], dict[str, str], bytes]]:
+    def blocks(self, key: str) -> list[dict]:
+        """The blocks that may hold captures of a key."""
+        first = max(bisect.bisect_left(self.first_keys, key) - 1, 0)
+        return self.directory[first:bisect.bisect_right(self.first_keys, key)]
+
+    def find(self, url: str | None) -> list[tuple[dict[str, str], dict[str, str], bytes]]:
         """All records of a URL."""
         key, found = url_key(url), []
-        first = max(bisect.bisect_left(self.first_keys, key) - 1, 0)
-        for entry in self.directory[first:bisect.bisect_right(self.first_keys, key)]:
-            lines = _read_block(self.files, self.path, entry)
-            for k in range(bisect.bisect_left(lines, key, key=lambda x: x[0]), len(lines)):
-                if lines[k][0] != key:
-                    break
-                _, _, name, offset, length = lines[k]
+        for entry in self.blocks(key):
+            for _, _, name, offset, length in _lines_of(_read_block(self.files, self.path, entry), key):
                 with self.files.open_input_file(f"{self.path}/archives/{name}") as archive:
                     archive.seek(offset)
                     found.append(parse_record(archive.read(length)))
         return found
 
 
+def _key_maker(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array(map(url_key, batch.column(0).to_pylist()), pa.string())], ["key"])
+
+
+def _block_finder(folder: str):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = None
+        for batch in batches:
+            index = index or CaptureIndex(folder)
+            for start in range(0, batch.num_rows, BLOCK_LINES):
+                yield pa.RecordBatch.from_pylist(
+                    [{"key": key, "file": x["file"], "offset": x["offset"], "length": x["length"]}
+                     for key in batch.column(0).slice(start, BLOCK_LINES).to_pylist() for x in index.blocks(key)],
+                    _arrow(WANTED))
+    return find
+
+
 def _block_reader(folder: str):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = FileSystem.from_uri(folder)
-        schema = _arrow(CAPTURES)
+        names, at, lines = _arrow(CAPTURES).names, None, []
         for batch in batches:
-            for entry in batch.to_pylist():
-                lines = _read_block(files, path, entry)
-                yield pa.RecordBatch.from_pylist([dict(zip(schema.names, x)) for x in lines], schema)
+            captures = []
+            for row in batch.to_pylist():
+                if at != (row["file"], row["offset"]):  # rows of a block are neighbours
+                    at, lines = (row["file"], row["offset"]), _read_block(files, path, row)
+                captures += [dict(zip(names, x)) for x in _lines_of(lines, row["key"])]
+                if len(captures) >= BLOCK_LINES:
+                    yield pa.RecordBatch.from_pylist(captures, _arrow(CAPTURES))
+                    captures = []
+            yield pa.RecordBatch.from_pylist(captures, _arrow(CAPTURES))
     return read
 
 
@@ -239,18 +279,25 @@ def _record_reader(folder: str):
     return read
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """A row for every record under ``folder``, found through the index:
+def find_records(urls: DataFrame, folder: str) -> DataFrame:
+    """A row for every record under ``folder`` of the URLs in ``urls`` (``url``):
     ``page_id``, the size and SHA-256 of its whole payload, ``record_type``
-    (response or revisit) and, for a revisit, the page that holds the payload."""
-    directory = spark.read.schema(DIRECTORY).parquet(f"{folder}/directory")
-    captures = directory.mapInArrow(_block_reader(folder), CAPTURES)
+    (response or revisit) and, for a revisit, the page that holds the payload.
+
+    Each URL is searched in the directory, and only blocks that may hold it are
+    read, once each. Repeated URLs count once; a NULL finds the pages without a
+    URL; a URL without captures gives no rows."""
+    keys = urls.select("url").distinct().mapInArrow(_key_maker, "key string").distinct()
+    captures = (keys.mapInArrow(_block_finder(folder), WANTED)
+                .repartition("file", "offset").sortWithinPartitions("file", "offset", "key")
+                .mapInArrow(_block_reader(folder), CAPTURES))
     return (captures.select("file", "offset", "length").repartition("file").sortWithinPartitions("file", "offset")
             .mapInArrow(_record_reader(folder), RECORDS))
 
 
 def run_page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Archive all pages, then read every record back."""
+    """Archive all pages, then find every record by its URL."""
     folder = run_dir(spark, "archives")
-    write_archives(spark.read.parquet(f"{sf_dir}/pages.parquet"), folder)
-    return read_archives(spark, folder)
+    pages = spark.read.parquet(f"{sf_dir}/pages.parquet")
+    write_archives(pages, folder)
+    return find_records(pages, folder)
