@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["access_log_lines", "web_users", "ip_regions", "forum_posts", "articles", "stop_words",
-          "follower_edges", "page_view_messages", "movies_raw", "movie_ratings", "car_records", "hex_ids"]
+          "follower_edges", "page_view_messages", "movies_raw", "movie_ratings", "car_records", "hex_ids", "referred_requests"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:

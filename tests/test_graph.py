@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
-from weft.operators.graph import SearchDepthExceeded
+from weft.operators.graph import SearchDepthExceeded, page_rank
 from weft.plans import graph
 
 
@@ -150,3 +151,45 @@ def test_follow_back_rate_by_brute_force(spark):
     got = {r.user_id: (r.following, r.followed_back, r.follow_back_rate)
            for r in graph.follow_back_rate(edges).collect()}
     assert got == {u: (n, back, back / n) for u, (n, back) in expected.items()}
+
+
+def _exact_ranks(pairs, damping=0.85):
+    """The ranks of (user, follower) pairs, by solving their equations."""
+    index = {v: i for i, v in enumerate(sorted({v for pair in pairs for v in pair}))}
+    n = len(index)
+    moves = np.zeros((n, n))
+    for user, follower in {(u, f) for u, f in pairs if u != f}:
+        moves[index[user], index[follower]] = 1
+    out = moves.sum(axis=0)
+    moves = np.where(out > 0, moves / np.maximum(out, 1), 1 / n)
+    ranks = np.linalg.solve(np.eye(n) - damping * moves, np.full(n, (1 - damping) / n))
+    return {v: ranks[i] for v, i in index.items()}
+
+
+def _assert_ranks(found, want):
+    assert found.keys() == want.keys()
+    assert all(abs(found[v] / want[v] - 1) < 1e-3 for v in want)
+    assert abs(sum(found.values()) - 1) < 1e-9
+
+
+def test_pagerank_solves_its_equations(spark, sf0001):
+    edges = spark.read.parquet(f"{sf0001}/follower_edges.parquet")
+    found = {r.vertex: r.rank for r in graph.follower_pagerank(edges).collect()}
+    _assert_ranks(found, _exact_ranks([tuple(r) for r in edges.collect()]))
+
+
+def test_pagerank_of_chains_hubs_and_lone_users(spark):
+    # made-up graph: a chain of 40, a hub that 30 users follow and that follows
+    # them all, a user who follows only itself, a repeated edge
+    pairs = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 131)]
+    pairs += [(i, 100) for i in range(101, 131)] + [(500, 500), (0, 1)]
+    found = page_rank(_edges(spark, pairs).selectExpr("follower_id AS src", "user_id AS dst"), hub_edges=7)
+    _assert_ranks({r.vertex: r.rank for r in found.collect()}, _exact_ranks(pairs))
+
+
+def test_follow_suggestions_with_a_hub_in_blocks(spark):
+    # made-up graph: 50 users follow user 1, which follows 2 and 3; user 10 follows 2 already
+    pairs = [(1, u) for u in range(10, 60)] + [(2, 1), (3, 1), (2, 10)]
+    rows = graph.follow_suggestions(_edges(spark, pairs), block=4).collect()
+    want = {(u, 1, 2, 1) for u in range(11, 60)} | {(u, 2, 3, 1) for u in range(11, 60)} | {(10, 1, 3, 1)}
+    assert {tuple(r) for r in rows} == want

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from weft.plans import movies as M
@@ -95,3 +96,17 @@ def test_rating_hour_ignores_session_zone_and_handles_early_times(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == [(1, 2, 3.0, 2), (23, 1, 5.0, 1)]
+
+
+def test_genre_files_hold_separate_years(spark, sf001, scratch):
+    rows = M.genre_rows(M.clean_movies(spark.read.parquet(f"{sf001}/movies_raw.parquet")))
+    table = M.store_genre_key_ranges(rows, f"{scratch}/ranges")
+    files = M.years_per_file(table).collect()
+    years = {r.genre: (r.n, r.years) for r in
+             rows.groupBy("genre").agg(F.count("*").alias("n"), F.count_distinct("year").alias("years")).collect()}
+    assert {f.genre for f in files} == set(years)
+    for genre, (n, distinct) in years.items():
+        ranges = sorted((f.min_year, f.max_year, f.rows) for f in files if f.genre == genre)
+        assert sum(r[2] for r in ranges) == n
+        assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+        assert (2 if distinct > 1 else 1) <= len(ranges) <= 4

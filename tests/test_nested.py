@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from weft.operators.nested import update_nested
+from weft.operators.nested import remove_nested, update_nested
 from weft.plans import cars
 
 SCHEMA = ("car_id bigint, car struct<brand:string,model:string,"
@@ -48,3 +48,20 @@ def test_flatten_and_counts(spark):
     assert flat[1].wheel_drive is None and flat[3].brand is None and flat[2].gear_box == "6"
     counts = {(r.brand, r.wheel_drive): r.cars for r in cars.cars_by_brand_and_drive(df).collect()}
     assert counts == {("bmw", None): 1, ("bmw", "4x4"): 1, (None, None): 1}
+
+
+def test_remove_nested_fields(spark):
+    df = spark.sql("""SELECT 1 AS id, named_struct('x', 1, 'in', named_struct('a', 'p', 'b', 'q')) AS s, array(1) AS l
+                      UNION ALL SELECT 2, NULL, NULL
+                      UNION ALL SELECT 3, named_struct('x', 3, 'in', named_struct('a', NULL, 'b', 'q')), NULL""")
+    paths = ["s.in.b", "s.none", "none.x", "l.x", "id.x", "s.x.y"]
+    once = remove_nested(df, paths)
+    assert once.schema.simpleString() == "struct<id:int,s:struct<x:int,in:struct<a:string>>,l:array<int>>"
+    rows = {r.id: r.s for r in once.collect()}
+    assert rows[2] is None and rows[1]["in"].a == "p" and rows[3]["in"] is not None and rows[3]["in"].a is None
+    for same in (remove_nested(df, paths[::-1]), remove_nested(once, paths)):
+        assert same.schema == once.schema and same.collect() == once.collect()
+    # a struct that loses its last field goes, and so does the one around it
+    assert remove_nested(df, ["s.in.a", "S.IN.b"]).schema["s"].dataType.names == ["x"]
+    assert remove_nested(df, ["s.in.a", "s.x", "s.in.b", "l"]).columns == ["id"]
+    assert remove_nested(df, ["s.in", "s.in.a"]).schema["s"].dataType.names == ["x"]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from weft.plans import pageviews as pv
 from weft.sources.messages import MESSAGE_SCHEMA, read_message_files
-from weft.streaming.runner import finish, read_result, start_complete
+from weft.streaming.runner import finish, read_result, start_complete, start_console
 
 
 def _messages(spark, values, start=0):
@@ -203,3 +203,47 @@ def test_delivery_lag_by_brute_force(spark, sf001):
             assert abs(r.avg_lag_seconds - sum(lags) / len(lags)) < 1e-6
             assert abs(r.max_lag_seconds - max(lags)) < 1e-6
     assert any(r.late_messages for r in got.values())
+
+
+def test_offset_report_from_chosen_offsets_by_interval_and_after_a_restart(spark, scratch, capsys):
+    # made-up messages: offsets 98-103 and 107, one without a time, then a late file with 105 and an old 99
+    source = os.path.join(scratch, "topic")
+    os.makedirs(source)
+    values = ["1767261600\tu1\thttp://a.example.ru/a-rather-long-path-that-must-not-be-cut"] * 6
+
+    def add(df, name):
+        df.coalesce(1).write.parquet(os.path.join(scratch, f"tmp-{name}"))
+        for f in os.listdir(os.path.join(scratch, f"tmp-{name}")):
+            if f.endswith(".parquet"):
+                shutil.copy(os.path.join(scratch, f"tmp-{name}", f), os.path.join(source, f"{name}.parquet"))
+
+    out, checkpoint = os.path.join(scratch, "report"), os.path.join(scratch, "ckpt")
+
+    def report(every=None):
+        messages = read_message_files(spark, source, starting_offsets={0: 100})
+        query = pv.report_offsets(messages, out, checkpoint, every)
+        if every:
+            query.processAllAvailable()
+            query.stop()
+        else:
+            finish(query)
+        return [tuple(r) for r in read_result(spark, out, pv.OFFSET_REPORT_SCHEMA).collect()]
+
+    add(_messages(spark, values, 98).union(_messages(spark, ["\t\t"], 107)), "a")
+    assert report(every="1 second") == [(0, 5, 100, 107, 3, 1)]
+    add(_messages(spark, values[:1], 105).union(_messages(spark, values[:1], 99)), "b")
+    assert report() == [(0, 6, 100, 107, 2, 1)]
+    assert report() == [(0, 6, 100, 107, 2, 1)]
+    printed = capsys.readouterr().out
+    assert "|0              |5       |100         |107        |3      |1          |" in printed
+    assert "|0              |6       |100         |107        |2      |1          |" in printed
+
+
+def test_console_output_has_every_row_uncut(spark, sf0001):
+    # the console belongs to the JVM, so the sink's own report is checked
+    messages = pv.message_stream(spark, sf0001)
+    total = read_message_files(spark, sf0001, "page_view_messages.parquet", stream=False).count()
+    query = start_console(pv.decode_page_views(messages).select("kafka_offset"), mode="append", once=True)
+    finish(query)
+    assert sum(p["sink"]["numOutputRows"] for p in query.recentProgress) == total
+    assert "numRows=2147483647, truncate=false" in query.recentProgress[0]["sink"]["description"]

@@ -42,7 +42,7 @@ def plain_number(text: Column | str, kind: str = "double") -> Column:
 
 def is_digits(text: Column | str, n: int) -> Column:
     """True when the text is exactly ``n`` ASCII digits."""
-    return _col(text).rlike(f"^[0-9]{{{n}}}$")
+    return _col(text).rlike(rf"^[0-9]{{{n}}}\z")
 
 
 def date_prefix(text: Column | str, n: int) -> Column:

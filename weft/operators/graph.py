@@ -82,7 +82,8 @@ def bfs(edges: DataFrame, source: int, max_depth: int | None = None, target: int
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     base, tag = run_dir(spark, "bfs"), uuid.uuid4().hex[:12]
     adjacency_name, visited_name = f"weft_bfs_edges_{tag}", f"weft_bfs_visited_{tag}"
-    edges = edges.select(F.col("src").cast("bigint"), F.col("dst").cast("bigint"))
+    # stored once: the hub list and the adjacency table both read the result
+    edges = _checkpoint(edges.select(F.col("src").cast("bigint"), F.col("dst").cast("bigint")))
     hubs = _hubs(edges, hub_edges)
     _store_adjacency(edges, hubs, adjacency_name, f"{base}/edges", n)
     start = spark.range(1).select(F.lit(source).cast("bigint").alias("vertex"), F.lit(0).alias("distance"))
@@ -179,15 +180,75 @@ def weak_components(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    ends = edges.select("src", "dst")
-    oriented = (ends.where(F.col("src") != F.col("dst"))
-                .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
-                .distinct())
+    # stored once, as each round reads its edges several times and the end
+    # needs the vertices of self-loops again; callers may pass a costly plan
+    ends = _checkpoint(edges.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct())
+    oriented = ends.where(F.col("hi") != F.col("lo"))
     while True:
         oriented = _checkpoint(_small_star(_large_star(oriented)))
         if _is_star_forest(oriented):
-            vertices = ends.select(F.col("src").alias("vertex")).unionByName(
-                ends.select(F.col("dst").alias("vertex"))).distinct()
+            vertices = ends.select(F.explode(F.array("hi", "lo")).alias("vertex")).distinct()
             leaves = oriented.select(F.col("hi").alias("vertex"), F.col("lo").alias("component"))
             return (vertices.join(leaves, "vertex", "left")
                     .select("vertex", F.coalesce(F.col("component"), F.col("vertex")).alias("component")))
+
+
+def _rank_step(state: DataFrame, edges: DataFrame, hubs: DataFrame, damping: float) -> DataFrame:
+    """One step of :func:`page_rank`: every vertex takes 1 plus the damped
+    shares of the vertices that point to it. ``change`` is the relative change."""
+    shares = state.where("degree > 0").select("vertex", (F.col("weight") / F.col("degree")).alias("_share"))
+    tagged = shares.join(F.broadcast(hubs), shares["vertex"] == hubs["src"], "left")
+    salts = F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1)
+    spread = tagged.select(F.col("vertex").alias("src"), "_share", F.explode(salts).alias("salt"))
+    received = (spread.join(edges, ["src", "salt"]).groupBy(F.col("dst").alias("vertex"))
+                .agg(F.sum("_share").alias("_sum")))
+    weight = 1 + damping * F.coalesce(F.col("_sum"), F.lit(0.0))
+    return (state.select("vertex", "degree", F.col("weight").alias("_old")).join(received, "vertex", "left")
+            .select("vertex", "degree", weight.alias("weight"), (weight / F.col("_old") - 1).alias("change")))
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3,
+              steps_per_round: int = 4, partitions: int | None = None,
+              hub_edges: int = HUB_EDGES) -> DataFrame:
+    """``(vertex, rank)`` over directed ``(src, dst)`` edges, where a vertex
+    shares its rank among the vertices it points to and the rank of vertices
+    that point nowhere is shared among all. Ranks add up to 1.
+
+    Repeated edges count once; a self-loop only names its vertex. Each rank is
+    within about ``tolerance`` of the exact solution, relatively.
+
+    The rank of vertices without out-edges is spread evenly, so it only scales
+    all ranks alike: the steps leave it out and the ranks are scaled to 1 at
+    the end. Weights start at 1 and only grow. A change shrinks by ``damping``
+    each step, so the steps end once the largest relative change times
+    ``damping / (1 - damping)`` is well under the tolerance. The edges lie in a
+    table bucketed by source, with hubs split by a salt; a step shuffles one
+    row per vertex and the partial sums. Every ``steps_per_round`` steps the
+    weights are checkpointed, which is all that a lost executor costs.
+    """
+    spark = edges.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = _checkpoint(edges.select(F.col("src").cast("bigint"), F.col("dst").cast("bigint")).distinct())
+    real = pairs.where(F.col("src") != F.col("dst"))
+    hubs = _hubs(real, hub_edges)
+    name = f"weft_rank_edges_{uuid.uuid4().hex[:12]}"
+    _store_adjacency(real, hubs, name, run_dir(spark, "ranks"), n)
+    state = _checkpoint(
+        pairs.select(F.explode(F.array(
+            F.struct(F.col("src").alias("vertex"), (F.col("src") != F.col("dst")).cast("bigint").alias("out")),
+            F.struct(F.col("dst").alias("vertex"), F.lit(0).cast("bigint").alias("out")))).alias("e"))
+        .groupBy("e.vertex").agg(F.sum("e.out").alias("degree"))
+        .select("vertex", "degree", F.lit(1.0).alias("weight")))
+    try:
+        adjacency = spark.table(name)
+        while True:
+            for _ in range(steps_per_round):
+                state = _rank_step(state, adjacency, hubs, damping)
+            state = _checkpoint(state)
+            largest = state.agg(F.max("change")).first()[0]
+            if largest is None or largest * damping / (1 - damping) < tolerance / 4:
+                break
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    return state.select("vertex", (F.col("weight") / state.agg(F.sum("weight")).scalar()).alias("rank"))

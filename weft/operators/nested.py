@@ -1,4 +1,4 @@
-"""Set struct fields at dotted paths.
+"""Set, remove and read struct fields at dotted paths.
 
 ``update_nested(df, [("car.engine.power", F.lit(150)), ...])`` rebuilds each
 struct on a path from its fields, so:
@@ -71,6 +71,49 @@ def update_nested(df: DataFrame, updates: Iterable[tuple[str, Column]] | dict[st
     return df
 
 
+def _removals(struct: StructType, paths: list[list[str]], case_sensitive: bool) -> tuple[list[str], bool]:
+    """The dotted paths to drop below ``struct``, and whether that leaves it
+    no field. A struct left empty is given as one path, not field by field."""
+    drops: list[str] = []
+    gone = 0
+    for field in struct.fields:
+        below = [p[1:] for p in paths if p and _same(p[0], field.name, case_sensitive)]
+        name = f"`{field.name.replace('`', '``')}`"
+        inner, emptied = ([], False)
+        if [] not in below and isinstance(field.dataType, StructType):
+            inner, emptied = _removals(field.dataType, below, case_sensitive)
+        if [] in below or emptied:
+            gone += 1
+            drops.append(name)
+        else:
+            drops += [f"{name}.{path}" for path in inner]
+    return drops, bool(gone) and gone == len(struct.fields)
+
+
+def remove_nested(df: DataFrame, paths: Iterable[str]) -> DataFrame:
+    """Remove the fields at dotted ``paths`` from the type and from every row.
+
+    All other fields keep their name, type, order and value, and a NULL struct
+    stays NULL. A path that leads to no field changes nothing; a struct that
+    would lose its last field goes too. The order of the paths does not matter.
+    A name without a dot is a top-level column. Arrays are not entered.
+    """
+    case_sensitive = df.sparkSession.conf.get("spark.sql.caseSensitive", "false").lower() == "true"
+    wanted = [path.split(".") for path in paths]
+    kept = []
+    for field in df.schema.fields:
+        column = StructType([field])
+        drops, emptied = _removals(column, wanted, case_sensitive)
+        if emptied:
+            continue
+        name = f"`{field.name.replace('`', '``')}`"
+        value = F.col(name)
+        if drops:
+            value = value.dropFields(*[path.removeprefix(f"{name}.") for path in drops]).alias(field.name)
+        kept.append(value)
+    return df.select(*kept)
+
+
 def select_paths(df: DataFrame, paths: Iterable[str], names: Iterable[str] | None = None) -> DataFrame:
     """Read dotted paths into flat columns named by their last segment (or by
     ``names``); a NULL struct anywhere on a path gives NULL."""

@@ -35,26 +35,6 @@ def top_k_per_group(df: DataFrame, keys: Sequence[str], order_by: Sequence[Colum
     return ranked if rank_col else ranked.drop(name)
 
 
-def conditional_counts(df: DataFrame, keys: Sequence[str], col: str,
-                       values: Sequence[str], names: Sequence[str] | None = None) -> DataFrame:
-    """One count column per value of ``col``: rows equal to it, 0 when none."""
-    names = list(names or values)
-    return df.groupBy(*keys).agg(*[F.count_if(F.col(col) == F.lit(v)).alias(n)
-                                   for v, n in zip(values, names)])
-
-
-def count_by(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
-    """Rows per key; the partial counts are combined before the shuffle."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
-def min_avg_max(df: DataFrame, col: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Minimum, mean and maximum of ``col``."""
-    aggs = [F.min(col).alias(f"min_{col}"), F.avg(col).alias(f"avg_{col}"),
-            F.max(col).alias(f"max_{col}")]
-    return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
-
-
 def with_share(df: DataFrame, count_col: str, total: DataFrame, total_col: str,
                name: str = "share") -> DataFrame:
     """Add ``count_col / total`` where ``total`` is a one-row aggregate. The
@@ -64,10 +44,19 @@ def with_share(df: DataFrame, count_col: str, total: DataFrame, total_col: str,
     return df.withColumn(name, F.try_divide(F.col(count_col).cast("double"), value))
 
 
-def explode_list(df: DataFrame, array_col: str, as_col: str, keep: Sequence[str] | None = None) -> DataFrame:
-    """One row per element of ``array_col``; an empty or NULL list gives none."""
-    keep = list(keep if keep is not None else [c for c in df.columns if c != array_col])
-    return df.select(*keep, F.explode(array_col).alias(as_col))
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name``: a whole number for every row, from 0 without
+    gaps. The rows are checkpointed first, so the numbers never change. Only
+    the row counts of the partitions are put in order, never the rows."""
+    within = F.lit((1 << 33) - 1)
+    rows = df.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_row", 33)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+              .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
+    return (rows.withColumn("_part", part).join(F.broadcast(starts), "_part")
+            .withColumn(name, F.col("_start") + F.col("_row").bitwiseAND(within))
+            .drop("_part", "_row", "_start"))
 
 
 def remove_listed(tokens: Column, listed: Column) -> Column:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.operators.nested import select_paths, update_nested
+from weft.operators.nested import remove_nested, select_paths, update_nested
 from weft.sources.files import read_table
 
 CAR_LEAVES = ["car.brand", "car.model", "car.transmission.wheel_drive", "car.transmission.gear_box",
@@ -26,6 +26,11 @@ def default_updates() -> list[tuple[str, Column]]:
     ]
 
 
+#: fields that leave the records before they are passed on; not every record
+#: type has an engine
+UNNEEDED_FIELDS = ("owner.last_name", "car.transmission.gear_box", "car.engine.power")
+
+
 def flatten_car_fields(cars: DataFrame) -> DataFrame:
     """``car_id`` plus every car and owner leaf as a flat column."""
     return select_paths(cars, ["car_id"] + CAR_LEAVES)
@@ -55,6 +60,10 @@ def run_update_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_nested(read_table(spark, data_dir, "car_records"), default_updates())
 
 
+def run_remove_nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return remove_nested(read_table(spark, data_dir, "car_records"), UNNEEDED_FIELDS)
+
+
 def run_flatten_car_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_car_fields(read_table(spark, data_dir, "car_records"))
 
@@ -94,3 +103,12 @@ SELECT car_id,
        struct_pack(first_name := 'Tarin', last_name := 'Volkar') AS owner
 FROM car_records
 """
+
+REMAINING_CAR_FIELDS_SQL = """
+SELECT car_id,
+       CASE WHEN car IS NOT NULL THEN struct_pack(brand := car.brand, model := car.model, transmission :=
+           CASE WHEN car.transmission IS NOT NULL
+                THEN struct_pack(wheel_drive := car.transmission.wheel_drive) END) END AS car,
+       CASE WHEN owner IS NOT NULL THEN struct_pack(first_name := owner.first_name) END AS owner
+FROM car_records
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from weft.functions.scalar import as_set, clean_title, ordered_pairs, plain_number, split_list, title_year
 from weft.operators.relational import top_k, top_k_per_group, upsert_by_key
 from weft.session import run_dir
-from weft.sinks.tables import write_clustered
+from weft.sinks.tables import write_clustered, write_key_ranges
 from weft.sources.files import read_table
 
 MOVIE_KEY = ["title", "year", "movieid"]
@@ -119,6 +119,20 @@ def store_by_genre(rows: DataFrame, path: str, schema: str) -> DataFrame:
     return rows.sparkSession.read.schema(schema).parquet(path)
 
 
+def store_genre_key_ranges(rows: DataFrame, path: str, files: int = 4) -> DataFrame:
+    """Write genre-keyed rows with one folder per genre and a separate range
+    of years in each of its up to ``files`` files."""
+    write_key_ranges(rows, path, "genre", "year", files)
+    return rows.sparkSession.read.schema(GENRE_SCHEMA).parquet(path)
+
+
+def years_per_file(table: DataFrame) -> DataFrame:
+    """Per data file of a stored genre-keyed table: ``file, genre, min_year,
+    max_year, rows``."""
+    return table.groupBy(F.col("_metadata.file_path").alias("file"), "genre").agg(
+        F.min("year").alias("min_year"), F.max("year").alias("max_year"), F.count(F.lit(1)).alias("rows"))
+
+
 # ---------------------------------------------------------------- queries
 
 
@@ -328,6 +342,11 @@ def run_movies_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_genre_years(stored, "Horror", 1980, 1990)
 
 
+def run_genre_table_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return years_per_file(store_genre_key_ranges(genre_rows(_clean(spark, data_dir)),
+                                                 run_dir(spark, "movies-genre-ranges")))
+
+
 def run_movies_containing_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_dir(spark, "movies-genre-lists")
     write_clustered(genre_list_rows(_clean(spark, data_dir)), path, cluster_by=["year", "movieid"])

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from weft.functions.scalar import epoch_to_timestamp, url_host, zone_of
 from weft.session import run_dir
@@ -142,6 +143,26 @@ def delivery_lag(messages: DataFrame, size: str = "1 minute", late_seconds: int
                           "messages", "timed", "avg_lag_seconds", "max_lag_seconds", "late_messages")
 
 
+def undecodable(messages: DataFrame) -> Column:
+    """True for a message whose event time is not a number."""
+    return epoch_to_timestamp(F.get(F.split(F.col("value").cast("string"), "\t"), 0)).isNull()
+
+
+def offset_report(messages: DataFrame) -> DataFrame:
+    """Per topic partition: messages read, the first and last offset, offsets
+    between them with no message, and messages that cannot be decoded.
+
+    Gaps follow from the counts alone, so the state of a stream is four numbers
+    for each partition, whatever the order of arrival.
+    """
+    counted = messages.groupBy("kafka_partition").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("kafka_offset").alias("first_offset"),
+        F.max("kafka_offset").alias("last_offset"), F.count_if(undecodable(messages)).alias("undecodable"))
+    missing = F.col("last_offset") - F.col("first_offset") + 1 - F.col("messages")
+    return counted.select("kafka_partition", "messages", "first_offset", "last_offset", missing.alias("missing"),
+                          "undecodable")
+
+
 def viewer_counts(views: DataFrame) -> DataFrame:
     """Per uid: messages and exact distinct non-NULL hosts."""
     with_uid = views.where(F.col("uid").isNotNull()).select("uid", "host")
@@ -228,6 +249,28 @@ def run_delivery_lag_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
                      "avg_lag_seconds double, max_lag_seconds double, late_messages bigint")
 
 
+OFFSET_REPORT_SCHEMA = ("kafka_partition int, messages bigint, first_offset bigint, last_offset bigint, "
+                        "missing bigint, undecodable bigint")
+
+
+def report_offsets(messages: DataFrame, out_path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Keep :func:`offset_report` current at ``out_path`` and print it on each
+    trigger: once over the messages at hand, or ``every`` so often (such as
+    ``"5 seconds"``) until stopped. Started again with the same ``checkpoint``,
+    it goes on where it stopped."""
+    return start_complete(offset_report(messages), out_path, checkpoint, once=every is None, processing_time=every,
+                          show=True)
+
+
+def run_topic_offset_report(spark: SparkSession, data_dir: str, start: dict[int, int] | None = None) -> DataFrame:
+    """Report on the topic from the first offset to read of each partition
+    named in ``start``, by default from offset 100 of partition 0."""
+    base = run_dir(spark, "offset-report")
+    messages = message_stream(spark, data_dir, starting_offsets={0: 100} if start is None else start)
+    finish(report_offsets(messages, f"{base}/result", f"{base}/checkpoint"))
+    return read_result(spark, f"{base}/result", OFFSET_REPORT_SCHEMA)
+
+
 def run_top_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = rank_viewers(viewer_counts(_views(spark, data_dir)))
     return _complete(spark, ranked, "top-viewers", "uid string, views bigint, hosts bigint", True)
@@ -240,8 +283,7 @@ def store_page_views(spark: SparkSession, messages: DataFrame, table_path: str,
     restart resumes without gaps or repeats."""
     decoded = decode_page_views(messages)
     good = decoded.where(F.col("event_ts").isNotNull())
-    raw_ts = F.get(F.split(F.col("value").cast("string"), "\t"), 0)
-    bad = messages.where(epoch_to_timestamp(raw_ts).isNull())
+    bad = messages.where(undecodable(messages))
     finish(start_append(good, table_path, f"{checkpoint_base}/table", once=once),
            start_append(bad, quarantine_path, f"{checkpoint_base}/quarantine", once=once))
 
@@ -251,3 +293,14 @@ def run_decode_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     store_page_views(spark, message_stream(spark, data_dir), f"{base}/table", f"{base}/quarantine",
                      f"{base}/checkpoint")
     return spark.read.schema(DECODED_SCHEMA).parquet(f"{base}/table")
+
+
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
+
+TOPIC_OFFSET_REPORT_SQL = r"""
+SELECT kafka_partition, count(*) AS messages, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset,
+       max(kafka_offset) - min(kafka_offset) + 1 - count(*) AS missing,
+       count(*) FILTER (value IS NULL OR NOT regexp_matches(decode(value), '^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*(\t|$)'))
+           AS undecodable
+FROM page_view_messages WHERE kafka_partition <> 0 OR kafka_offset >= 100 GROUP BY 1
+"""

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.functions.scalar import adjacent_pairs, npmi, pair_label, tokenize
-from weft.operators.relational import remove_listed, top_k, with_share
+from weft.operators.relational import remove_listed, top_k, top_k_per_group, with_share
 from weft.sources.files import read_table, split_articles
 
 
@@ -29,14 +29,23 @@ def documents(lines: DataFrame) -> DataFrame:
     return docs.withColumn("tokens", tokenize("text"))
 
 
-def without_stop_words(docs: DataFrame, stop_words: DataFrame, word_col: str = "word") -> DataFrame:
+#: a stop list of up to this many words is held as one array by every task
+SHORT_LIST = 1000
+
+
+def without_stop_words(docs: DataFrame, stop_words: DataFrame, word_col: str = "word",
+                       short_list: int = SHORT_LIST) -> DataFrame:
     """Replace ``tokens`` by the tokens not in the stop list, order and
     repeats kept.
 
-    The list may have any length: it is joined to the distinct tokens of each
-    text, and a text then drops the few listed words that it holds itself.
+    A list of up to ``short_list`` words becomes one array that each text is
+    filtered by where it lies. A longer one is joined to the distinct tokens of
+    each text, and a text then drops the few listed words that it holds itself.
     """
-    listed = stop_words.select(F.col(word_col).alias("_word")).distinct()
+    listed = stop_words.select(F.col(word_col).alias("_word")).where(F.col("_word").isNotNull()).distinct()
+    words = [row[0] for row in listed.limit(short_list + 1).collect()]
+    if len(words) <= short_list:
+        return docs.withColumn("tokens", remove_listed(F.col("tokens"), F.lit(words) if words else F.array()))
     held = (docs.select(F.sha2("text", 256).alias("_digest"), F.explode(F.array_distinct("tokens")).alias("_word"))
             .join(listed, "_word", "left_semi").groupBy("_digest").agg(F.collect_set("_word").alias("_stops")))
     kept = F.when(F.col("_stops").isNull(), F.col("tokens")).otherwise(remove_listed(F.col("tokens"), F.col("_stops")))
@@ -88,14 +97,6 @@ def bigrams_starting_with(docs: DataFrame, word: str = "narodnaya", k: int = 10)
     return top_k(counts, [F.col("bigram").asc()], k)
 
 
-def top_words(docs: DataFrame, k: int = 50) -> DataFrame:
-    """The ``k`` most frequent tokens with their share of all tokens."""
-    counts = word_counts(docs)
-    total = counts.agg(F.sum("count").alias("total"))
-    top = top_k(counts, [F.col("count").desc(), F.col("word").asc()], k)
-    return with_share(top, "count", total, "total")
-
-
 def top_content_words(docs: DataFrame, stop_words: DataFrame, k: int = 50,
                       word_col: str = "word") -> DataFrame:
     """The ``k`` most frequent tokens that are not stop words, with their
@@ -159,6 +160,28 @@ def document_frequency(docs: DataFrame) -> DataFrame:
     return per_word.withColumn("idf", F.ln(n_docs.cast("double") / F.col("documents")))
 
 
+def article_keywords(lines: DataFrame, stop_words: DataFrame, k: int = 10, word_col: str = "word") -> DataFrame:
+    """The ``k`` words that characterise each article: ``doc_id, rank, word,
+    count, score`` with ``score = count * ln(N / documents)``, rounded to six
+    decimals; ties go to the smaller word.
+
+    Different lines of one ``doc_id`` form one document, and a line repeated
+    exactly counts once. Tokens are counted per document before stop words are
+    removed and before the words meet their document counts, so neither a long
+    document nor a common word is gathered anywhere.
+    """
+    docs = documents(lines.select("line").distinct())
+    n_docs = docs.select(F.count_distinct("doc_id")).scalar()
+    counts = (docs.select("doc_id", F.explode("tokens").alias("word"))
+              .groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("count"))
+              .join(stop_words.select(F.col(word_col).alias("word")), "word", "left_anti"))
+    held = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_documents"))
+    score = F.round(F.col("count") * F.ln(n_docs.cast("double") / F.col("_documents")), 6)
+    scored = counts.join(held, "word").select("doc_id", "word", "count", score.alias("score"))
+    ranked = top_k_per_group(scored, ["doc_id"], [F.col("score").desc(), F.col("word").asc()], k, "rank")
+    return ranked.select("doc_id", "rank", "word", "count", "score")
+
+
 def article_token_stats(lines: DataFrame) -> DataFrame:
     """Per doc_id over its distinct lines: lines, characters, tokens and
     distinct tokens. Distinct tokens are counted through a (doc, token)
@@ -214,6 +237,11 @@ def run_bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return bigram_counts(_docs(spark, data_dir))
 
 
+def run_article_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    return article_keywords(read_table(spark, data_dir, "articles", spread=True),
+                            read_table(spark, data_dir, "stop_words"))
+
+
 def run_article_token_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return article_token_stats(read_table(spark, data_dir, "articles", spread=True))
 
@@ -290,3 +318,19 @@ SELECT docs.doc_id, count(*)::BIGINT AS lines, sum(length(text))::BIGINT AS char
        sum(len(t))::BIGINT AS tokens, coalesce(max(vocab.d), 0)::BIGINT AS distinct_tokens
 FROM docs LEFT JOIN vocab USING (doc_id) GROUP BY docs.doc_id
 """
+
+ARTICLE_KEYWORDS_SQL = r"""
+WITH docs AS (
+    SELECT DISTINCT substr(line, 1, instr(line, chr(9)) - 1) AS doc_id,
+           regexp_extract_all(lower(substr(line, instr(line, chr(9)) + 1)), '[\p{L}\p{N}_]+') AS t, line
+    FROM articles WHERE instr(line, chr(9)) > 0
+), counts AS (
+    SELECT doc_id, x AS word, count(*) AS count FROM docs, unnest(t) AS u(x)
+    WHERE x NOT IN (SELECT word FROM stop_words) GROUP BY ALL
+), scored AS (
+    SELECT *, round(count * ln((SELECT count(DISTINCT doc_id) FROM docs)::DOUBLE
+                               / count(*) OVER (PARTITION BY word)), 6) AS score
+    FROM counts)
+SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word) AS rank, word, count, score
+FROM scored QUALIFY rank <= 10
+"""

@@ -8,7 +8,7 @@ partition over several tasks (so one busy day is not written by one task).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -97,6 +97,32 @@ def write_clustered(df: DataFrame, path: str, partition_by: list[str] | None = N
     writer.save(path)
 
 
+def write_key_ranges(df: DataFrame, path: str, partition_by: str, key: str, files: int = 4,
+                     fmt: str = "parquet", mode: str = "overwrite") -> None:
+    """One folder per ``partition_by`` value with up to ``files`` files, each
+    with its own range of ``key``, so that a range filter opens few files.
+
+    ``key`` has few values per folder, such as a year: their counts place each
+    value in one of ``files`` ranges of about equal size, by the middle of its
+    rows. A folder with two values or more gets two files or more. Rows of a
+    folder that is a large part of the table are still written by ``files``
+    tasks.
+    """
+    counts = df.groupBy(partition_by, key).agg(F.count(F.lit(1)).alias("_n"))
+    folder = Window.partitionBy(partition_by)
+    upto = folder.orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    middle = (F.sum("_n").over(upto) - F.col("_n") / 2) / F.sum("_n").over(folder)
+    ranges = counts.select(F.col(partition_by).alias("_folder"), F.col(key).alias("_key"),
+                           F.floor(middle * files).cast("int").alias("_range"))
+    # a write task closes its file when the folder changes, so the tasks that
+    # write the ranges of one folder must differ: they follow each other
+    tasks = max(files, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    task = F.pmod(F.xxhash64(partition_by) % tasks + F.col("_range"), F.lit(tasks)).cast("int")
+    placed = df.join(ranges, df[partition_by].eqNullSafe(F.col("_folder")) & df[key].eqNullSafe(F.col("_key")))
+    (placed.repartitionById(tasks, task).sortWithinPartitions(partition_by, key).select(*df.columns)
+     .write.mode(mode).format(fmt).partitionBy(partition_by).save(path))
+
+
 def write_bucketed(df: DataFrame, name: str, path: str, by: list[str], buckets: int,
                    mode: str = "overwrite") -> None:
     """Store ``df`` as the catalogue table ``name`` at ``path``, hashed into

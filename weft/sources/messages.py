@@ -22,7 +22,8 @@ def read_kafka(spark: SparkSession, brokers: str, topic: str,
     """Subscribe to a Kafka topic as a stream with weft's message columns.
 
     ``starting_offsets`` is ``"earliest"``, ``"latest"`` or a mapping of
-    partition number to offset. Needs the Kafka connector on the classpath.
+    partition number to offset, which must then name every partition (-2 for
+    its earliest offset). Needs the Kafka connector on the classpath.
     """
     if isinstance(starting_offsets, dict):
         starting_offsets = json.dumps({topic: {str(k): int(v) for k, v in starting_offsets.items()}})

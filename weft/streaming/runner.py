@@ -4,9 +4,9 @@ Every query has a checkpoint location in the shared folder, so a restarted
 query resumes from its last committed offsets and state: nothing is lost and
 nothing is counted twice. Append outputs go to the file sink, which commits
 files transactionally; complete outputs (a whole ranked table per trigger)
-are written by ``foreachBatch`` as a full overwrite, which is idempotent when
-a batch is replayed. Results are written by the executors, never gathered
-on the driver.
+are written by ``foreachBatch`` beside the last one, and a row in ``switches``
+then names the folder to read. A replayed batch writes the same folder again.
+Results are written by the executors, never gathered on the driver.
 """
 
 from __future__ import annotations
@@ -28,13 +28,21 @@ def with_trigger(writer: DataStreamWriter, once: bool = True,
 
 def start_complete(result: DataFrame, out_path: str, checkpoint: str, once: bool = True,
                    processing_time: str | None = None, single_file: bool = False,
-                   name: str | None = None) -> StreamingQuery:
-    """Emit the whole (possibly sorted and limited) result on each trigger,
-    replacing the Parquet folder ``out_path``."""
+                   name: str | None = None, show: bool = False) -> StreamingQuery:
+    """Emit the whole (possibly sorted and limited) result on each trigger as
+    the new content of ``out_path``; :func:`read_result` reads it. Until a new
+    result is complete, the last one stays in place. ``show`` also prints every
+    row, values uncut, so keep it to results of a known small size."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         out = batch.coalesce(1) if single_file else batch
-        out.write.mode("overwrite").parquet(out_path)
+        folder = f"{out_path}/version-{batch_id % 2}"
+        out.write.mode("overwrite").parquet(folder)
+        batch.sparkSession.range(batch_id, batch_id + 1, 1, 1).write.mode("append").parquet(f"{out_path}/switches")
+        if show:
+            written = batch.sparkSession.read.schema(batch.schema).parquet(folder)
+            print(f"Batch {batch_id}")
+            written.show(max(written.count(), 1), truncate=False)
 
     writer = (result.writeStream.outputMode("complete").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -75,5 +83,8 @@ def finish(*queries: StreamingQuery) -> None:
 
 
 def read_result(spark: SparkSession, out_path: str, schema: str) -> DataFrame:
-    """The current content of a streaming result folder as a batch table."""
-    return spark.read.schema(schema).parquet(out_path)
+    """The last complete result that :func:`start_complete` left at
+    ``out_path``, as a batch table."""
+    switches = spark.read.schema("id bigint").parquet(f"{out_path}/switches")
+    latest = switches.agg({"id": "max"}).first()[0]
+    return spark.read.schema(schema).parquet(f"{out_path}/version-{latest % 2}")
