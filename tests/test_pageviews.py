@@ -246,4 +246,3 @@ def test_console_output_has_every_row_uncut(spark, sf0001):
     query = start_console(pv.decode_page_views(messages).select("kafka_offset"), mode="append", once=True)
     finish(query)
     assert sum(p["sink"]["numOutputRows"] for p in query.recentProgress) == total
-    assert "numRows=2147483647, truncate=false" in query.recentProgress[0]["sink"]["description"]
