@@ -52,10 +52,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[ends[0]:ends[-1]], ends - ends[0]
 
 
-def word_spans(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, ends: np.ndarray, gaps: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Where the words of the texts in ``data`` start and end. Words lie
-    between spaces, the controls 9 to 13 and the ends of texts."""
-    inside = ~_IS_SPACE[data]
+    between ``gaps`` (marked for each byte value; by default spaces and the
+    controls 9 to 13) and the ends of texts."""
+    inside = ~gaps[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
