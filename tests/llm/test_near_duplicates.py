@@ -3,6 +3,7 @@
 import random
 import re
 
+from weft.llm import near_duplicates
 from weft.llm.near_duplicates import near_duplicate_groups
 
 
@@ -38,5 +39,16 @@ def test_groups_of_edited_copies(spark):
     assert {tuple(r) for r in near_duplicate_groups(docs).collect()} == expected(rows)
 
 
+def test_long_lists_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "LONG_LIST", 3)
+    monkeypatch.setattr(near_duplicates, "LIST_BLOCK", 4)
+    rng = random.Random(2)
+    shared = " ".join(f"s{k}" for k in range(40))
+    rows = [(k, f"{shared} " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(rng.choice([2, 4, 9, 40]))))
+            for k in range(70)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in near_duplicate_groups(docs).collect()} == expected(rows)
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []

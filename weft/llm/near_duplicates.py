@@ -8,8 +8,8 @@ shingle sets of the pairs that remain decide.
 Documents with equal sets are one entry. The entries of a list are first
 compared with a few of its members only, which joins most of a large group.
 After that, only entries still in different groups are compared with each
-other. Short lists give their pairs as rows; a long list is compared inside
-the join, which returns links alone.
+other. Short lists give their pairs as rows; a long list is dealt over blocks
+whose sketches are compared inside the join, which returns likely pairs alone.
 """
 
 from __future__ import annotations
@@ -38,8 +38,9 @@ LEAST_COMMON = 26
 LEAST_FOR_RUNS = 49
 #: orders in which lists choose the member that the others are compared with
 CENTRE_ORDERS = 8
-#: lists with more members are compared inside the join
-LONG_LIST = 32
+#: lists with more members are compared inside the join, in blocks of about
+#: so many
+LONG_LIST, LIST_BLOCK = 32, 256
 
 
 def _sketcher(size: int):
@@ -111,6 +112,13 @@ def _common_estimate(a: str, b: str) -> Column:
     return F.size(F.array_intersect(union, F.array_intersect(a, b)))
 
 
+def _promising(a: str, b: str, percent: int) -> Column:
+    """True when two sketches leave the similarity possible. The kept hashes in
+    common are never fewer than the estimate, and quicker to count."""
+    enough = F.least(F.lit(LEAST_COMMON), F.ceil(F.least(F.size(a), F.size(b)) * (percent / 100)))
+    return F.when(F.size(F.array_intersect(a, b)) >= enough, _common_estimate(a, b) >= enough).otherwise(False)
+
+
 def _similar_sets(a: str, b: str, percent: int) -> Column:
     common = F.size(F.array_intersect(a, b))
     return common * (100 + percent) >= percent * (F.size(a) + F.size(b))
@@ -168,20 +176,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     def promising(pairs: DataFrame) -> DataFrame:
         a = kept.select(F.col("doc_id").alias("src"), F.col("sketch").alias("_a"))
         b = kept.select(F.col("doc_id").alias("dst"), F.col("sketch").alias("_b"))
-        enough = F.least(F.lit(LEAST_COMMON), F.ceil(F.least(F.size("_a"), F.size("_b")) * (percent / 100)))
-        return (pairs.join(a, "src").join(b, "dst")
-                .where(_common_estimate("_a", "_b") >= enough).select("src", "dst"))
+        return pairs.join(a, "src").join(b, "dst").where(_promising("_a", "_b", percent)).select("src", "dst")
 
     def shingles_of(wanted: DataFrame) -> DataFrame:
         return docs.join(wanted.distinct(), "doc_id").mapInArrow(
             _set_writer(shingle_words), "doc_id long, shingles array<long>")
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = stored(promising(pairs), f"{name}-pairs")
+        pairs = stored(pairs, f"{name}-pairs")
         sets = shingles_of(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")))
         return stored(_links(pairs, sets, percent), f"{name}-links")
 
-    links = confirmed(first, "first")
+    links = confirmed(promising(first), "first")
     groups = weak_components(links).withColumnRenamed("vertex", "doc_id")
     placed = members.drop("centre", "members").join(groups, "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
@@ -191,20 +197,23 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     placed = stored(placed.join(split, ["key", "single"]), "placed")
 
     def across(rows: DataFrame, *more: str) -> DataFrame:
-        """Both sides of every list, where groups differ and sizes are near."""
-        a, b = (rows.select("key", "single", *(F.col(c).alias(f"{c}_{side}")
-                                               for c in ("doc_id", "n_shingles", "component", *more)))
-                for side in "ab")
+        """Both sides of every list, block by block, where groups differ and
+        sizes are near."""
+        rows = rows.withColumn("_blocks", F.ceil(F.col("members") / LIST_BLOCK).cast("int"))
+        own = F.pmod(F.xxhash64("doc_id"), F.col("_blocks")).cast("int")
+        every = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+        a, b = (rows.select("key", "single", own.alias(mine), every.alias(other),
+                            *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n_shingles", "component", *more)))
+                for side, mine, other in (("a", "_i", "_j"), ("b", "_j", "_i")))
         fits = (F.col("component_a") < F.col("component_b")) & _similar_size("n_shingles_a", "n_shingles_b", percent)
         if more:
-            fits &= _similar_sets("shingles_a", "shingles_b", percent)
-        return (a.join(b, ["key", "single"]).where(fits)
-                .select(F.col("doc_id_a").alias("src"), F.col("doc_id_b").alias("dst")))
-
-    short = confirmed(across(placed.where(F.col("members") <= LONG_LIST)).distinct(), "short")
-    crowded = placed.where(F.col("members") > LONG_LIST)
-    crowded = crowded.join(shingles_of(crowded.select("doc_id")), "doc_id")
-    rest = short.unionByName(across(crowded, "shingles"))
+            fits &= _promising("sketch_a", "sketch_b", percent)
+        return (a.join(b, ["key", "single", "_i", "_j"]).where(fits)
+                .select(F.col("doc_id_a").alias("src"), F.col("doc_id_b").alias("dst")).distinct())
+
+    likely = promising(across(placed.where(F.col("members") <= LONG_LIST)))
+    crowded = placed.where(F.col("members") > LONG_LIST).join(kept, "doc_id")
+    rest = confirmed(likely.unionByName(across(crowded, "sketch")).distinct(), "rest")
 
     same_text = linkable.join(copies.withColumnRenamed("doc_id", "src"), "digest").select(
         "src", F.col("doc_id").alias("dst"))
