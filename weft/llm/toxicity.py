@@ -215,6 +215,10 @@ def fit_model(texts: list[str], toxic: np.ndarray, rounds: int = 4, regular: flo
     round trains on the sentence that the last one found most toxic. Copies with
     disguised words teach how much likeness is left to a disguised insult."""
     model = StringKernelModel(choose_landmarks(texts, toxic) or ["none"])
+    if toxic.all() or not toxic.any():  # nothing to tell apart, so every text scores the same
+        model.plane, model.slope = np.zeros(len(model.landmarks)), 0.0
+        model.shift = 0.0 if not len(texts) else 4.0 if toxic.all() else -4.0
+        return model
     copies, labels = _disguised(texts, toxic, model.landmarks)
     texts, toxic = texts + copies, np.concatenate([toxic, labels])
     parts, docs, first = [], [], 0
@@ -250,15 +254,20 @@ def fit_model(texts: list[str], toxic: np.ndarray, rounds: int = 4, regular: flo
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_DOCUMENTS) -> tuple[list[str], np.ndarray]:
-    """Up to ``rows`` texts of each class, chosen by a hash of ``doc_id``."""
-    known = docs.select("doc_id", "text").where("text IS NOT NULL").join(
-        labels.select("doc_id", "toxic").where("toxic IS NOT NULL"), "doc_id")
-    texts, toxic = [], []
+    """The texts of up to ``rows`` documents of each class, chosen by a hash of
+    ``doc_id``. They are chosen from the ids alone, and only then are the texts
+    of these few read. Of rows that repeat a ``doc_id``, the smallest text counts;
+    documents without a text are left out."""
+    known = (labels.select("doc_id", "toxic").where("toxic IN (0, 1)").distinct()
+             .join(docs.select("doc_id"), "doc_id", "left_semi"))
+    chosen = None
     for label in (0, 1):
-        part = known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "text").limit(rows).collect()
-        texts += [r["text"] for r in part]
-        toxic += [bool(label)] * len(part)
-    return texts, np.array(toxic, bool)
+        part = known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+        chosen = part if chosen is None else chosen.unionByName(part)
+    found = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+             .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).where("text IS NOT NULL")
+             .orderBy("toxic", "doc_id").collect())
+    return [r["text"] for r in found], np.array([r["toxic"] == 1 for r in found], bool)
 
 
 def score_documents(docs: DataFrame, model: StringKernelModel) -> DataFrame:
