@@ -1,6 +1,7 @@
 """Packing and token files: every id comes back exactly once, in its place."""
 
 import os
+import zlib
 
 import numpy as np
 import pytest
@@ -11,7 +12,8 @@ from weft.llm.token_files import token_starts, write_token_files
 from weft.llm.tokens import tokenizer_file
 
 ROWS = [(4, "A plain sentence. And another one, longer than the first!"), (1, None), (2, ""), (None, "no id"),
-        (3, "  odd \t\n spacing here  é 東京 🙂 "), (9, "word " * 3000), (5, "repeated"), (5, "repeated")]
+        (3, "  odd \t\n spacing here  é 東京 🙂 "), (9, "word " * 3000), (5, "repeated"), (5, "repeated"),
+        (6, "names a special token <|endoftext|> here"), (7, "<|endoftext|>"), (8, "[UNK] <unk> <pad>")]
 
 
 def ids(name, text, end):
@@ -27,7 +29,13 @@ def test_packed_pieces_hold_every_token_once(spark):
         if doc_id != 5:
             own = sorted((r for r in pieces if r.doc_id == doc_id), key=lambda r: r.start)
             assert [i for r in own for i in r.ids] == ids("word_bpe_49k.json", text, 1)
-    assert max(r.offset + r.length for r in pieces) <= 2048
+    sequences = {}
+    for r in sorted(pieces, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == sequences.get(r.sequence_id, 0)
+        assert r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes())
+        sequences[r.sequence_id] = r.offset + r.length
+    padding = sum(2048 - n for n in sequences.values() if n.bit_count() > 1)
+    assert max(sequences.values()) <= 2048 and padding < 0.05 * sum(sequences.values())
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs vocabulary files")

@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from weft.llm.tokens import add_ids_crc32, text_slices, tokenizer_file, worker_encoder
+from weft.llm.tokens import ENCODED_BYTES, ids_crc32, text_slices, tokenizer_file, worker_encoder
 
 PIECES = ("doc_id long, start long, length long, doc_tokens long, "
-          "sequence_id long, offset long, ids array<int>")
+          "sequence_id long, offset long, ids_crc32 long")
 
 #: what a cut costs, in tokens of padding
 DOCUMENT_CUT, SENTENCE_CUT, INNER_CUT = 0, 4, 40
@@ -67,11 +67,17 @@ def _allowed_cuts(ids: np.ndarray, doc_ends: np.ndarray, sentence_end: np.ndarra
     return positions, price[positions]
 
 
+def powers_of_two(count: int) -> list[int]:
+    """Falling powers of two that add up to ``count``."""
+    return [1 << bit for bit in reversed(range(count.bit_length())) if count >> bit & 1]
+
+
 class _Run:
     """The tokens of one task that are not yet in a sequence, and their documents."""
 
-    def __init__(self, window: int, sentence_end: np.ndarray, first_sequence: int):
+    def __init__(self, window: int, sentence_end: np.ndarray, first_sequence: int, with_ids: bool):
         self.window, self.sentence_end, self.next_sequence = window, sentence_end, first_sequence
+        self.with_ids = with_ids
         self.ids = np.empty(0, np.uint32)
         self.docs: list = []          # ids of the documents that have tokens here
         self.starts = np.empty(0, np.int64)   # where each document begins; may be negative
@@ -85,12 +91,16 @@ class _Run:
 
     def pack(self, last: bool) -> pa.RecordBatch | None:
         """Cut what is here into sequences. Unless this is the ``last`` call,
-        the final two windows stay, to be cut together with what follows."""
+        the final two windows stay, to be cut together with what follows. The
+        last window of all is cut into powers of two, which need no padding."""
         if not len(self.ids):
             return None
         cuts = best_cuts(*_allowed_cuts(self.ids, self.starts + self.sizes, self.sentence_end),
                          self.window)
-        if not last:
+        if last:
+            before = cuts[-2] if len(cuts) > 1 else 0
+            cuts[-1:] = (before + np.cumsum(powers_of_two(cuts[-1] - before))).tolist()
+        else:
             cuts = cuts[:-2]
         if not cuts:
             return None
@@ -101,13 +111,17 @@ class _Run:
         length = np.diff(np.append(piece, end))
         doc = np.searchsorted(self.starts, piece, "right") - 1
         seq = np.searchsorted(windows, piece, "right") - 1
-        lists = pa.ListArray.from_arrays(pa.array(np.append(piece, end), pa.int32()),
-                                         pa.array(self.ids[:end].view(np.int32)))
-        out = pa.RecordBatch.from_arrays([
-            pa.array([self.docs[d] for d in doc], pa.int64()), pa.array(piece - self.starts[doc]),
-            pa.array(length), pa.array(self.sizes[doc]), pa.array(self.next_sequence + seq),
-            pa.array(piece - windows[seq]), lists],
-            names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
+        ends = np.append(piece, end)
+        sums = [ids_crc32(self.ids[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+        columns = {
+            "doc_id": pa.array([self.docs[d] for d in doc], pa.int64()), "start": pa.array(piece - self.starts[doc]),
+            "length": pa.array(length), "doc_tokens": pa.array(self.sizes[doc]),
+            "sequence_id": pa.array(self.next_sequence + seq), "offset": pa.array(piece - windows[seq]),
+            "ids_crc32": pa.array(sums, pa.int64())}
+        if self.with_ids:
+            columns["ids"] = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                                      pa.array(self.ids[:end].view(np.int32)))
+        out = pa.RecordBatch.from_pydict(columns)
         self.next_sequence += len(windows)
         keep = self.starts + self.sizes > end
         self.docs = [d for d, k in zip(self.docs, keep) if k]
@@ -116,16 +130,16 @@ class _Run:
         return out
 
 
-def _packer(tokenizer_path: str, window: int, end_id: int):
+def _packer(tokenizer_path: str, window: int, end_id: int, with_ids: bool):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(tokenizer_path)
         vocabulary = encoder.tokenizer.get_vocab()
         sentence_end = np.zeros(max(vocabulary.values()) + 1, bool)
         sentence_end[[i for t, i in vocabulary.items()
                       if t.removesuffix("</w>").endswith((".", "!", "?"))]] = True
-        run = _Run(window, sentence_end, TaskContext.get().partitionId() << 33)
+        run = _Run(window, sentence_end, TaskContext.get().partitionId() << 33, with_ids)
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", ENCODED_BYTES):
                 ids, sizes = encoder.encode(part.column("text"))
                 ids = np.insert(ids, np.cumsum(sizes), end_id)
                 run.add(part.column("doc_id").to_pylist(), ids, sizes + 1)
@@ -137,27 +151,29 @@ def _packer(tokenizer_path: str, window: int, end_id: int):
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 2048,
-                   end_id: int = 1) -> DataFrame:
+                   end_id: int = 1, with_ids: bool = True) -> DataFrame:
     """Pack ``docs`` (``doc_id``, ``text``) into sequences of at most ``window``
     tokens, keeping the stored order of the documents.
 
     Each document's tokens are followed by ``end_id``. The result has a row for
     each piece of a document in a sequence: ``start`` is its place in the
-    document, ``offset`` its place in the sequence, ``ids`` its tokens. Every
-    token is in exactly one piece. A NULL text counts as empty and gives the
+    document, ``offset`` its place in the sequence, ``ids_crc32`` the checksum of
+    its tokens and, if wanted ``with_ids``, ``ids`` the tokens. Every token is in
+    exactly one piece. A NULL text counts as empty and gives the
     end token alone; repeated rows and NULL ids are packed like any other; an
     empty table gives no rows; other columns are ignored.
 
     Nothing is shuffled: a task packs what it reads, holding
-    ``BUFFER_TOKENS`` and one slice of texts at a time, and leaves at most one
-    partly filled sequence. A repeated task gives the same rows again.
+    ``BUFFER_TOKENS`` and one slice of texts at a time. What it has left at the
+    end goes into sequences of falling powers of two, so many small tasks cost no
+    padding. A repeated task gives the same rows again.
     """
     return (docs.select("doc_id", "text")
-            .mapInArrow(_packer(tokenizer_path, window, end_id), PIECES))
+            .mapInArrow(_packer(tokenizer_path, window, end_id, with_ids),
+                        f"{PIECES}, ids array<int>" if with_ids else PIECES))
 
 
 def run_packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every piece of the packed ``documents``, its tokens as a checksum."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    pieces = pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
-    return pieces.mapInArrow(add_ids_crc32, PIECES.replace("ids array<int>", "ids_crc32 long"))
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), with_ids=False)

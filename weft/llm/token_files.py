@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weft.llm.tokens import add_ids_crc32, text_slices, tokenizer_file, worker_encoder
+from weft.llm.tokens import ENCODED_BYTES, add_ids_crc32, text_slices, tokenizer_file, worker_encoder
 from weft.session import run_dir
 
 #: bits of ``row_id`` that number the rows inside one file
@@ -36,7 +36,7 @@ def _tokeniser(tokenizer_path: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(tokenizer_path)
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", ENCODED_BYTES):
                 ids, sizes = encoder.encode(part.column("text"))
                 ids = np.insert(ids, np.cumsum(sizes), end_id)
                 ends = np.concatenate([[0], np.cumsum(sizes + 1)])
@@ -67,19 +67,20 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
      .write.options(**LAYOUT).parquet(path))
 
 
-def token_starts(rows: DataFrame) -> DataFrame:
+def token_starts(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Add ``start``, the number of tokens in all rows before, to metadata rows
     (``row_id``, ``n_tokens``, others). Rows are summed inside each file and
-    the totals of the files are summed in turn."""
-    rows = rows.withColumn("_file", F.shiftright("row_id", ROW_BITS))
-    files = (rows.groupBy("_file").agg(F.sum("n_tokens").alias("_tokens"))
+    the totals of the files are summed in turn. Where ``rows`` come from a costly
+    plan, give the ``stored`` files for the totals: only two columns are read."""
+    in_file = F.shiftright("row_id", ROW_BITS).alias("_file")
+    files = ((stored or rows).select(in_file, "n_tokens").groupBy("_file").agg(F.sum("n_tokens").alias("_tokens"))
              .select("_file", F.coalesce(F.sum("_tokens").over(
                  Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)),
                  F.lit(0)).alias("_before")))
     inside = F.coalesce(F.sum("n_tokens").over(
         Window.partitionBy("_file").orderBy("row_id")
         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return (rows.withColumn("_inside", inside).join(files, "_file")
+    return (rows.select("*", in_file).withColumn("_inside", inside).join(files, "_file")
             .withColumn("start", F.col("_before") + F.col("_inside"))
             .drop("_file", "_before", "_inside"))
 
@@ -90,6 +91,6 @@ def run_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = run_dir(spark, "tokens")
     write_token_files(spark.read.parquet(f"{sf_dir}/documents.parquet"), path,
                       tokenizer_file("byte_bpe_50k.json"))
-    sums = spark.read.parquet(path).mapInArrow(
-        add_ids_crc32, "row_id long, doc_id long, n_tokens long, ids_crc32 long")
-    return token_starts(sums).select("doc_id", "start", "n_tokens", "ids_crc32")
+    files = spark.read.parquet(path)
+    sums = files.mapInArrow(add_ids_crc32, "row_id long, doc_id long, n_tokens long, ids_crc32 long")
+    return token_starts(sums, files).select("doc_id", "start", "n_tokens", "ids_crc32")

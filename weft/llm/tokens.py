@@ -20,6 +20,8 @@ import pyarrow.compute as pc
 
 #: texts in which a space may stand beside other white space, or that hold the mark
 _UNUSUAL = r"[\s\p{Z}\x0b\x1c-\x1f\x85]{2}|\x00"
+#: bytes of text encoded at a time: the more, the more often a word is known
+ENCODED_BYTES = 12 << 20
 _STOPS = {",", "."}
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
 
@@ -32,7 +34,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 class WordEncoder:
     """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)``
-    would, with the names of special tokens read as ordinary text.
+    does. A text that names a special token is encoded as a whole.
 
     ``max_words`` bounds the words remembered, and with them the memory. They
     are kept in two halves: when the newer one is full it replaces the older,
@@ -44,7 +46,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self._special = "|".join(special)
         self.max_words = max_words
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
@@ -73,6 +76,9 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row (uint32) and the number of ids of each text."""
         texts = pc.fill_null(texts, "")
+        named = pc.match_substring_regex(texts, self._special) if self._special else pa.array([False])
+        if pc.any(named).as_py():
+            return self._encode_with_names(texts, np.flatnonzero(named.to_numpy(zero_copy_only=False)))
         unusual = pc.match_substring_regex(texts, _UNUSUAL)
         if pc.any(unusual).as_py():
             words = pa.array([_WORD_START.split(t) for t in texts.to_pylist()], pa.list_(pa.string()))
@@ -91,6 +97,21 @@ class WordEncoder:
         return ids[where], np.diff(after[ends - ends[0]])
 
 
+    def _encode_with_names(self, texts: pa.Array, named: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`encode`, for texts of which the ``named`` ones hold names
+        of special tokens."""
+        ids, sizes, after = [], [], 0
+        for k in [*named.tolist(), len(texts)]:
+            if k > after:
+                found, counts = self.encode(texts.slice(after, k - after))
+                ids.append(found), sizes.append(counts)
+            if k < len(texts):
+                whole = self.tokenizer.encode(texts[k].as_py(), add_special_tokens=False).ids
+                ids.append(np.array(whole, np.uint32)), sizes.append(np.array([len(whole)]))
+            after = k + 1
+        return np.concatenate(ids), np.concatenate(sizes)
+
+
 def text_slices(batch: pa.RecordBatch, column: str,
                 max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose ``column`` holds about ``max_bytes``
