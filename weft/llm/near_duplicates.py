@@ -9,7 +9,7 @@ Documents with equal sets are one entry. The entries of a list are first
 compared with a few of its members only, which joins most of a large group.
 After that, only entries still in different groups are compared with each
 other. Short lists give their pairs as rows; a long list is dealt over blocks
-whose sketches are compared inside the join, which returns likely pairs alone.
+that bring their shingle sets along, and only links come out of a block.
 """
 
 from __future__ import annotations
@@ -38,9 +38,11 @@ LEAST_COMMON = 26
 LEAST_FOR_RUNS = 49
 #: orders in which lists choose the member that the others are compared with
 CENTRE_ORDERS = 8
-#: lists with more members are compared inside the join, in blocks of about
-#: so many
-LONG_LIST, LIST_BLOCK = 32, 256
+#: lists with more members are compared in blocks of about so many members, or
+#: so many hashes in all their sets
+LONG_LIST, LIST_BLOCK, BLOCK_HASHES = 32, 1024, 2_000_000
+#: different hashes that are counted at once when two blocks are compared
+COUNTED_HASHES = 4096
 
 
 def _sketcher(size: int):
@@ -131,6 +133,64 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(a, "src").join(b, "dst").where(_similar_sets("_a", "_b", percent)).select("src", "dst")
 
 
+def _flat(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All hashes of some sets, and the position of the set of each."""
+    return (np.concatenate([*sets, np.empty(0, np.int64)]),
+            np.repeat(np.arange(len(sets)), [len(s) for s in sets]))
+
+
+def _common_counts(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """How many hashes each set of ``a`` has in common with each of ``b``."""
+    (hashes_a, rows_a), (hashes_b, rows_b) = _flat(a), _flat(b)
+    shared = np.intersect1d(hashes_a, hashes_b)
+    counts = np.zeros((len(a), len(b)), np.float32)
+    for start in range(0, len(shared), COUNTED_HASHES):
+        part = shared[start:start + COUNTED_HASHES]
+        held = []
+        for hashes, rows, size in ((hashes_a, rows_a, len(a)), (hashes_b, rows_b, len(b))):
+            at = np.minimum(np.searchsorted(part, hashes), len(part) - 1)
+            there = part[at] == hashes
+            table = np.zeros((size, len(part)), np.float32)
+            table[rows[there], at[there]] = 1
+            held.append(table)
+        counts += held[0] @ held[1].T
+    return counts.astype(np.int64)
+
+
+def _likely_by_sketch(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """Which pairs the sketches of their unions leave possible. Up to the lower
+    of two sketches' ends, both hold all hashes of their sets."""
+    kept_a, kept_b = [s[:SKETCH] for s in a], [s[:SKETCH] for s in b]
+    whole = np.iinfo(np.int64).max
+    ends_a = np.array([s[SKETCH - 1] if len(s) > SKETCH else whole for s in a])
+    ends_b = np.array([s[SKETCH - 1] if len(s) > SKETCH else whole for s in b])
+    known = (np.array([np.searchsorted(s, ends_b, "right") for s in kept_a]).reshape(len(a), len(b))
+             + np.array([np.searchsorted(s, ends_a, "right") for s in kept_b]).reshape(len(b), len(a)).T)
+    common = _common_counts(kept_a, kept_b)
+    return common * SKETCH >= LEAST_COMMON * (known - common)
+
+
+def _block_links(percent: int):
+    """Links between the members of two blocks of a list (or inside one) that
+    are in different groups so far."""
+    def links(table: pa.Table) -> pa.Table:
+        doc_ids, group, block = (table.column(c).to_numpy() for c in ("doc_id", "component", "_block"))
+        column = table.column("shingles").combine_chunks()
+        ends, hashes = column.offsets.to_numpy(), column.values.to_numpy()
+        first = np.flatnonzero(block == table.column("_i")[0].as_py())
+        second = np.flatnonzero(block == table.column("_j")[0].as_py())
+        a, b = ([hashes[ends[k]:ends[k + 1]] for k in rows] for rows in (first, second))
+        likely = _likely_by_sketch(a, b) & (group[first][:, None] != group[second][None, :])
+        left, right = np.flatnonzero(likely.any(axis=1)), np.flatnonzero(likely.any(axis=0))
+        common = _common_counts([a[k] for k in left], [b[k] for k in right])
+        sizes = (np.array([len(a[k]) for k in left], np.int64)[:, None]
+                 + np.array([len(b[k]) for k in right], np.int64)[None, :])
+        x, y = np.nonzero(likely[np.ix_(left, right)] & (common * (100 + percent) >= percent * sizes))
+        src, dst = doc_ids[first[left[x]]], doc_ids[second[right[y]]]
+        return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
+    return links
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
     """The group of near duplicates of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -192,32 +252,34 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     placed = members.drop("centre", "members").join(groups, "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
     split = (placed.groupBy("key", "single")
-             .agg(F.min("component").alias("_a"), F.max("component").alias("_b"), F.count("*").alias("members"))
+             .agg(F.min("component").alias("_a"), F.max("component").alias("_b"), F.count("*").alias("members"),
+                  F.sum("n_shingles").alias("hashes"))
              .where("_a < _b").drop("_a", "_b"))
     placed = stored(placed.join(split, ["key", "single"]), "placed")
 
-    def across(rows: DataFrame, *more: str) -> DataFrame:
-        """Both sides of every list, block by block, where groups differ and
-        sizes are near."""
-        rows = rows.withColumn("_blocks", F.ceil(F.col("members") / LIST_BLOCK).cast("int"))
-        own = F.pmod(F.xxhash64("doc_id"), F.col("_blocks")).cast("int")
-        every = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-        a, b = (rows.select("key", "single", own.alias(mine), every.alias(other),
-                            *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n_shingles", "component", *more)))
-                for side, mine, other in (("a", "_i", "_j"), ("b", "_j", "_i")))
-        fits = (F.col("component_a") < F.col("component_b")) & _similar_size("n_shingles_a", "n_shingles_b", percent)
-        if more:
-            fits &= _promising("sketch_a", "sketch_b", percent)
-        return (a.join(b, ["key", "single", "_i", "_j"]).where(fits)
-                .select(F.col("doc_id_a").alias("src"), F.col("doc_id_b").alias("dst")).distinct())
-
-    likely = promising(across(placed.where(F.col("members") <= LONG_LIST)))
-    crowded = placed.where(F.col("members") > LONG_LIST).join(kept, "doc_id")
-    rest = confirmed(likely.unionByName(across(crowded, "sketch")).distinct(), "rest")
+    side_a, side_b = (placed.where(F.col("members") <= LONG_LIST).select(
+        "key", "single", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n_shingles", "component")))
+        for side in "ab")
+    short = (side_a.join(side_b, ["key", "single"])
+             .where((F.col("component_a") < F.col("component_b"))
+                    & _similar_size("n_shingles_a", "n_shingles_b", percent))
+             .select(F.col("doc_id_a").alias("src"), F.col("doc_id_b").alias("dst")).distinct())
+    rest = confirmed(promising(short), "rest")
+
+    crowded = placed.where(F.col("members") > LONG_LIST)
+    blocks = F.ceil(F.greatest(F.col("members") / LIST_BLOCK, F.col("hashes") / BLOCK_HASHES)).cast("int")
+    dealt = (crowded.withColumn("_blocks", blocks)
+             .withColumn("_block", F.pmod(F.xxhash64("doc_id"), F.col("_blocks")).cast("int"))
+             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+             .select("key", "single", F.least("_block", "_other").alias("_i"),
+                     F.greatest("_block", "_other").alias("_j"), "_block", "doc_id", "component"))
+    in_blocks = stored(dealt.join(shingles_of(crowded.select("doc_id")), "doc_id")
+                       .groupBy("key", "single", "_i", "_j")
+                       .applyInArrow(_block_links(percent), "src long, dst long"), "block-links")
 
     same_text = linkable.join(copies.withColumnRenamed("doc_id", "src"), "digest").select(
         "src", F.col("doc_id").alias("dst"))
-    final = weak_components(links.unionByName(rest).unionByName(same_text))
+    final = weak_components(links.unionByName(rest).unionByName(in_blocks).unionByName(same_text))
     return (sketches.select("doc_id", "n_shingles")
             .join(final.withColumnRenamed("vertex", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
