@@ -33,8 +33,9 @@ SKETCH = 64
 #: of the union; a pair of similarity 0.75 has fewer once in 10^8 cases
 LEAST_COMMON = 26
 #: sets of this size or more are listed under each run of three neighbouring
-#: kept hashes, which keeps chance overlaps out; with k kept hashes, a pair of
-#: similarity 0.75 has no run in common with a chance of about 0.75^k
+#: hashes among their so many smallest, which keeps chance overlaps out; with k
+#: hashes, a pair of similarity 0.75 has no run in common with a chance of
+#: about 0.75^k
 LEAST_FOR_RUNS = 49
 #: orders in which lists choose the member that the others are compared with
 CENTRE_ORDERS = 8
@@ -82,7 +83,7 @@ def _listed(entries: DataFrame, percent: int) -> DataFrame:
     """
     runs = (entries.where(F.col("n_shingles") >= LEAST_FOR_RUNS)
             .select(F.explode(F.transform(
-                F.sequence(F.lit(0), F.size("sketch") - 3),
+                F.sequence(F.lit(0), F.lit(LEAST_FOR_RUNS - 3)),
                 lambda k: F.xxhash64(F.get("sketch", k), F.get("sketch", k + 1), F.get("sketch", k + 2))
             )).alias("key"), F.lit(False).alias("single"), "doc_id", "n_shingles"))
     singles = (entries.where(F.col("n_shingles") * percent < LEAST_FOR_RUNS * 100)
@@ -95,12 +96,13 @@ def _rarest_singles(members: DataFrame, percent: int) -> DataFrame:
     """Keep an entry only on its shortest single-hash lists: two sets that
     share ``percent`` of their hashes share one of the first n - needed + 1 of
     either, in any common order. Hashes on no other entry come first."""
-    of_entry = Window.partitionBy("doc_id", "single")
+    of_entry = Window.partitionBy("doc_id")
     needed = F.ceil(F.col("n_shingles") * percent / 100)
-    return (members.withColumn("_shared", F.count("*").over(of_entry))
-            .withColumn("_rank", F.row_number().over(of_entry.orderBy("members", "key")))
-            .where(~F.col("single") | (F.col("_rank") <= F.col("_shared") - needed + 1))
-            .drop("_shared", "_rank"))
+    singles = (members.where("single").withColumn("_shared", F.count("*").over(of_entry))
+               .withColumn("_rank", F.row_number().over(of_entry.orderBy("members", "key")))
+               .where(F.col("_rank") <= F.col("_shared") - needed + 1)
+               .drop("_shared", "_rank"))
+    return members.where(~F.col("single")).unionByName(singles)
 
 
 def _similar_size(a: str, b: str, percent: int) -> Column:
@@ -219,10 +221,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         "doc_id long, n_shingles long, digest binary, sketch array<long>"), "sketches")
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     copies = linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    entries = linkable.join(copies, ["digest", "doc_id"], "left_semi").dropDuplicates(["doc_id", "digest"])
+    entries = stored(linkable.join(copies, ["digest", "doc_id"], "left_semi").dropDuplicates(["digest", "doc_id"])
+                     .select("doc_id", F.col("n_shingles").cast("int").alias("n_shingles"), "sketch"), "entries")
 
     keyed = _listed(entries, percent)
-    order = F.xxhash64(F.pmod("key", F.lit(CENTRE_ORDERS)), "doc_id")
+    order = F.hash(F.pmod("key", F.lit(CENTRE_ORDERS)), "doc_id")
     heads = (keyed.groupBy("key", "single")
              .agg(F.count("*").alias("members"), F.min(F.struct(order, "doc_id", "n_shingles")).alias("centre"))
              .where("members > 1"))
