@@ -241,13 +241,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         b = kept.select(F.col("doc_id").alias("dst"), F.col("sketch").alias("_b"))
         return pairs.join(a, "src").join(b, "dst").where(_promising("_a", "_b", percent)).select("src", "dst")
 
-    def shingles_of(wanted: DataFrame) -> DataFrame:
-        return docs.join(wanted.distinct(), "doc_id").mapInArrow(
+    def shingles_of(wanted: DataFrame, name: str) -> DataFrame:
+        # stored first, so that Spark knows the size of the ids when it plans the
+        # join, and leaves the texts where they are if the ids are few
+        return docs.join(stored(wanted.distinct(), f"{name}-ids"), "doc_id").mapInArrow(
             _set_writer(shingle_words), "doc_id long, shingles array<long>")
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         pairs = stored(pairs, f"{name}-pairs")
-        sets = shingles_of(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")))
+        sets = shingles_of(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")), name)
         return stored(_links(pairs, sets, percent), f"{name}-links")
 
     links = confirmed(promising(first), "first")
@@ -276,7 +278,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
              .select("key", "single", F.least("_block", "_other").alias("_i"),
                      F.greatest("_block", "_other").alias("_j"), "_block", "doc_id", "component"))
-    in_blocks = stored(dealt.join(shingles_of(crowded.select("doc_id")), "doc_id")
+    in_blocks = stored(dealt.join(shingles_of(crowded.select("doc_id"), "crowded"), "doc_id")
                        .groupBy("key", "single", "_i", "_j")
                        .applyInArrow(_block_links(percent), "src long, dst long"), "block-links")
 
