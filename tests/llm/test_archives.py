@@ -1,4 +1,7 @@
-"""Lookups in web archives whose index has keys that go on over several files."""
+"""Web archives read back: revisits of equal payloads, and lookups where a key of
+the index goes on over several files. Pages are made up."""
+
+import hashlib
 
 from weft.llm.archives import CaptureIndex, find_records, write_archives
 
@@ -24,3 +27,18 @@ def test_keys_over_several_files_hide_no_records(spark, scratch):
 
     assert found(urls) == list(range(len(urls)))
     assert found([None, None, "http://N.example/7", "http://q.example/"]) == [*range(9000), 18107]
+
+
+def test_equal_payloads_are_revisits(spark, scratch):
+    long, accented = "<p>" + "x" * 97, "é" * 50  # both have 100 bytes
+    html = {9: long, 4: long, 7: long, 1: long[:-1], 2: long[:-1], 3: accented, 8: accented, 5: None, 6: "", 10: "y" * 300_000}
+    pages = spark.createDataFrame([(k, f"http://a.example/{k % 3}", h, "x") for k, h in html.items()],
+                                  "page_id long, url string, html string, record_type string")
+    write_archives(pages, f"file://{scratch}/revisits")
+    found = find_records(pages, f"file://{scratch}/revisits").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to").collect()
+    refers_to = {7: 4, 9: 4, 8: 3}
+    payloads = {k: (h or "").encode() for k, h in html.items()}
+    assert sorted(map(tuple, found)) == sorted(
+        (k, len(data), hashlib.sha256(data).hexdigest(), "revisit" if k in refers_to else "response", refers_to.get(k))
+        for k, data in payloads.items())
