@@ -1,4 +1,5 @@
-"""Moves between pages, from requests that kept their referrer.
+"""Moves between pages, and the pages where visits begin and end, from requests
+that kept their referrer.
 
 A request whose referrer is known is one move from the referring page to the
 requested one. Pages are compared as exact text.
@@ -9,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from weft.operators.sessions import chain_pieces, cut_pieces
 from weft.plans.weblogs import request_epoch
 from weft.sources.files import read_table
 
@@ -69,6 +71,43 @@ def click_paths(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     return taken.groupBy("first_page", "second_page", "third_page").agg(F.count(F.lit(1)).alias("visitors"))
 
 
+def entry_and_exit_pages(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Per page: the visits that request it, begin with it, end with it or
+    request nothing else, and the share of its entries that leave at once.
+
+    A visit is a visitor's requests with no pause over ``gap_seconds``.
+    Requests of one second are ordered by page, repeated rows count once, and
+    requests without a page or a valid time are left out.
+
+    Visits are cut inside hours and chained from one row per piece, which holds
+    its first and last page, so the requests of a very active visitor are
+    spread over its hours.
+    """
+    rows = (requests.where((F.col("request") != "") & F.col("ip").isNotNull())
+            .select("ip", request_epoch("requested_at").alias("t"), F.col("request").alias("page"))
+            .where(F.col("t").isNotNull()).distinct())
+    rows = cut_pieces(rows, "ip", "t", gap_seconds)
+    pieces = rows.groupBy("ip", "bucket", "piece").agg(
+        F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.count(F.lit(1)).alias("n"),
+        F.min(F.struct("t", "page")).alias("first"), F.max(F.struct("t", "page")).alias("last"))
+    pieces = chain_pieces(pieces, "ip", "first_t", "last_t", gap_seconds)
+    ends = pieces.groupBy("ip", "session").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"))
+    none, one = F.lit(0), F.lit(1)
+    ends = ends.select(F.explode(F.array(
+        F.struct(F.col("first.page").alias("page"), none.alias("visits"), one.alias("entries"), none.alias("exits"),
+                 (F.col("n") == 1).cast("int").alias("bounces")),
+        F.struct(F.col("last.page").alias("page"), none.alias("visits"), none.alias("entries"), one.alias("exits"),
+                 none.alias("bounces")))).alias("e")).select("e.*")
+    seen = (rows.select("ip", "bucket", "piece", "page").distinct()
+            .join(pieces.select("ip", "bucket", "piece", "session"), ["ip", "bucket", "piece"])
+            .select("ip", "session", "page").distinct()
+            .select("page", one.alias("visits"), none.alias("entries"), none.alias("exits"), none.alias("bounces")))
+    counts = seen.unionByName(ends).groupBy("page").agg(
+        *[F.sum(c).alias(c) for c in ("visits", "entries", "exits", "bounces")])
+    return counts.withColumn("bounce_share", F.try_divide(F.col("bounces").cast("double"), F.col("entries")))
+
+
 def run_page_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_moves(read_table(spark, data_dir, "referred_requests"))
 
@@ -77,6 +116,10 @@ def run_click_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return click_paths(read_table(spark, data_dir, "referred_requests"))
 
 
+def run_entry_and_exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return entry_and_exit_pages(read_table(spark, data_dir, "referred_requests"))
+
+
 MOVES_CTE = """
 WITH moves AS (
     SELECT ip, requested_at, referrer AS from_page, request AS to_page FROM referred_requests
@@ -99,3 +142,22 @@ FROM timed a JOIN timed b ON a.ip = b.ip AND a.to_page = b.from_page
  AND b.t >= a.t AND b.t <= a.t + INTERVAL 30 MINUTE
 GROUP BY ALL
 """
+
+ENTRY_AND_EXIT_PAGES_SQL = """
+WITH rows AS (
+    SELECT DISTINCT ip, try_strptime(requested_at, '%Y%m%d%H%M%S') AS t, request AS page FROM referred_requests
+    WHERE request <> '' AND regexp_full_match(requested_at, '[0-9]{14}')
+      AND try_strptime(requested_at, '%Y%m%d%H%M%S') IS NOT NULL),
+flagged AS (
+    SELECT *, CASE WHEN t <= lag(t) OVER v + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS new FROM rows
+    WINDOW v AS (PARTITION BY ip ORDER BY t, page)),
+numbered AS (SELECT *, sum(new) OVER (PARTITION BY ip ORDER BY t, page ROWS UNBOUNDED PRECEDING) AS visit FROM flagged),
+placed AS (
+    SELECT ip, visit, page, row_number() OVER (PARTITION BY ip, visit ORDER BY t, page) AS place,
+           count(*) OVER (PARTITION BY ip, visit) AS n
+    FROM numbered)
+SELECT page, count(DISTINCT (ip, visit)) AS visits, count(*) FILTER (WHERE place = 1) AS entries,
+       count(*) FILTER (WHERE place = n) AS exits, count(*) FILTER (WHERE n = 1) AS bounces,
+       CASE WHEN entries > 0 THEN bounces / entries END AS bounce_share
+FROM placed GROUP BY page
+"""

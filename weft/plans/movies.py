@@ -15,7 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weft.functions.scalar import as_set, clean_title, ordered_pairs, plain_number, split_list, title_year
+from weft.functions.scalar import (
+    FIRST_SECOND,
+    LAST_SECOND,
+    as_set,
+    clean_title,
+    ordered_pairs,
+    plain_number,
+    split_list,
+    title_year,
+)
 from weft.operators.relational import top_k, top_k_per_group, upsert_by_key
 from weft.session import run_dir
 from weft.sinks.tables import write_clustered, write_key_ranges
@@ -274,6 +283,29 @@ def latest_rating_per_user_movie(raw: DataFrame) -> DataFrame:
                          F.col("_last.rated_at").alias("rated_at"), "versions")
 
 
+def score_history(raw: DataFrame) -> DataFrame:
+    """Each movie's score at the end of every month in which it was rated, one
+    rating per user, the latest so far: users new to it, all its users, and
+    their mean rating.
+
+    A user's month is reduced to its last rating, which then counts as a change
+    against the user's rating before. Only these changes are added up per movie
+    and month, so no month looks at all earlier ratings again.
+    """
+    rows = typed_ratings(raw).where(F.col("rated_at").between(FIRST_SECOND, LAST_SECOND))
+    day = F.date_from_unix_date(F.floor(F.col("rated_at") / 86400).cast("int"))
+    monthly = (rows.groupBy("movie_id", "user_id", F.date_format(day, "yyyy-MM").alias("month"))
+               .agg(F.max(F.struct("rated_at", "rating")).alias("_last"))
+               .select("movie_id", "user_id", "month", F.col("_last.rating").alias("rating")))
+    before = F.lag("rating").over(Window.partitionBy("movie_id", "user_id").orderBy("month"))
+    changes = monthly.withColumn("_before", before).groupBy("movie_id", "month").agg(
+        F.count_if(F.col("_before").isNull()).alias("new_users"),
+        F.sum(F.col("rating") - F.coalesce("_before", F.lit(0.0))).alias("_change"))
+    so_far = Window.partitionBy("movie_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return changes.withColumn("users", F.sum("new_users").over(so_far)).select(
+        "movie_id", "month", "new_users", "users", (F.sum("_change").over(so_far) / F.col("users")).alias("score"))
+
+
 def rating_histogram(raw: DataFrame) -> DataFrame:
     """Rows per numeric score; every valid row counts."""
     score = plain_number("rating", "double")
@@ -378,6 +410,10 @@ def run_latest_rating_per_user_movie(spark: SparkSession, data_dir: str) -> Data
     return latest_rating_per_user_movie(read_table(spark, data_dir, "movie_ratings", spread=True))
 
 
+def run_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return score_history(read_table(spark, data_dir, "movie_ratings", spread=True))
+
+
 def run_movies_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return movies_per_year(movies_table(_clean(spark, data_dir)))
 
@@ -478,6 +514,17 @@ SELECT user_id, movie_id, rating, rated_at, versions FROM (
     FROM valid) WHERE rn = 1
 """
 
+# every month of a movie looks at all ratings up to its end
+SCORE_HISTORY_SQL = CLEAN_MOVIES_CTE + """
+, dated AS (SELECT *, strftime(make_timestamp(rated_at * 1000000), '%Y-%m') AS month FROM valid),
+months AS (SELECT DISTINCT movie_id, month FROM dated),
+latest AS (
+    SELECT m.movie_id, m.month, d.user_id, arg_max(d.rating, (d.rated_at, d.rating)) AS rating, min(d.month) AS first_month
+    FROM months m JOIN dated d ON d.movie_id = m.movie_id AND d.month <= m.month GROUP BY ALL)
+SELECT movie_id, month, count(*) FILTER (WHERE first_month = month) AS new_users, count(*) AS users, avg(rating) AS score
+FROM latest GROUP BY movie_id, month
+"""
+
 MOVIES_PER_YEAR_SQL = CLEAN_MOVIES_CTE + \
     "SELECT year, count(DISTINCT movieid)::BIGINT AS movies FROM movies GROUP BY year"
 

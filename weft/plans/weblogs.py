@@ -19,6 +19,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from weft.functions.scalar import date_prefix, is_digits
 from weft.operators.relational import top_k, top_k_per_group, with_share
+from weft.operators.sessions import chain_pieces, cut_pieces
 from weft.session import run_dir
 from weft.sinks.tables import (
     ORC_TUNING,
@@ -382,19 +383,9 @@ def ip_sessions(parsed: DataFrame, gap_seconds: int = 1800, bucket_seconds: int
     seconds = (parsed.where(F.col("ip").isNotNull()).select("ip", t.alias("t"))
                .where(F.col("t").isNotNull())
                .groupBy("ip", "t").agg(F.count(F.lit(1)).alias("n")))
-    seconds = seconds.withColumn("bucket", F.floor(F.col("t") / bucket_seconds))
-    w1 = Window.partitionBy("ip", "bucket").orderBy("t")
-    starts = F.coalesce(F.col("t") - F.lag("t").over(w1) > gap_seconds, F.lit(True))
-    seconds = seconds.withColumn("_new", starts.cast("int"))
-    seconds = seconds.withColumn("piece", F.sum("_new").over(
-        w1.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    pieces = seconds.groupBy("ip", "bucket", "piece").agg(
+    pieces = cut_pieces(seconds, "ip", "t", gap_seconds, bucket_seconds).groupBy("ip", "bucket", "piece").agg(
         F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.sum("n").alias("n"))
-    w2 = Window.partitionBy("ip").orderBy("first_t")
-    joins = F.coalesce(F.col("first_t") - F.lag("last_t").over(w2) > gap_seconds, F.lit(True))
-    pieces = pieces.withColumn("_new", joins.cast("int"))
-    pieces = pieces.withColumn("session", F.sum("_new").over(
-        w2.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    pieces = chain_pieces(pieces, "ip", "first_t", "last_t", gap_seconds)
     sessions = pieces.groupBy("ip", "session").agg(
         F.min("first_t").alias("start"), F.max("last_t").alias("end"), F.sum("n").alias("requests"))
     return sessions.select("ip", F.timestamp_seconds("start").alias("session_start"),
