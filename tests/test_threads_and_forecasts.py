@@ -50,7 +50,7 @@ def test_threads_of_odd_posts_survive_the_export(spark, scratch):
     # posts made up for the test
     lines = ['<row Id="1" PostTypeId="1" CreationDate="2012-01-02" Title="A &lt;b&gt; &quot;c&quot;&#10;d" Tags="&lt;x&gt;&lt;y&gt;&lt;x&gt;" />',
              '<row Id="1" PostTypeId="1" CreationDate="2013-01-02" Title="later copy" />',
-             '<row Id="2" PostTypeId="1" CreationDate="2012-01-03" />',
+             '<row Id="2" PostTypeId="1" CreationDate="2012-01-03" />', '<row Id=" 2 " PostTypeId="1" CreationDate="2012-01-01" Title=" spaced " />',
              '<row Id="3" PostTypeId="2" CreationDate="2012-01-04" ParentId="1" Score="-2" />',
              '<row Id="4" PostTypeId="2" CreationDate="2012-01-04" ParentId="1" Score="many" />',
              '<row Id="5" PostTypeId="2" CreationDate="2012-01-04" ParentId="1" Score="7" />',
@@ -60,9 +60,9 @@ def test_threads_of_odd_posts_survive_the_export(spark, scratch):
     rows = as_plain(export_threads(question_threads(df), f"{scratch}/threads").collect())
     assert rows == {"1": ("2012-01-02", 'A <b> "c"\nd', ["x", "y"],
                           [("10", "2012-01-04", 7), ("5", "2012-01-04", 7), ("3", "2012-01-04", -2), ("4", "2012-01-04", None)]),
-                    "2": ("2012-01-03", None, [], [])}
+                    "2": ("2012-01-03", None, [], []), " 2 ": ("2012-01-01", " spaced ", [], [])}
     written = [json.loads(x) for p in Path(f"{scratch}/threads").glob("*.json") for x in p.read_text().splitlines()]
-    assert len(written) == 2 and all(set(x) == {"question_id", "created", "title", "tags", "answers"} for x in written)
+    assert len(written) == 3 and all(set(x) == {"question_id", "created", "title", "tags", "answers"} for x in written)
 
 
 def _logs(spark, counts: dict[str, list[int]]):

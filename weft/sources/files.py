@@ -142,7 +142,7 @@ def read_xml_rows(lines: DataFrame, attributes: list[str], line_col: str = "line
     schema = f"{fields}, _corrupt_record string"
     text = strip_all(F.col(line_col))
     rows = lines.select(F.col(line_col), text.alias("_text")).where(F.col("_text").startswith("<row"))
-    parsed = F.from_xml(F.col("_text"), schema, {"mode": "PERMISSIVE",
+    parsed = F.from_xml(F.col("_text"), schema, {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false",
                                                  "columnNameOfCorruptRecord": "_corrupt_record"})
     # the parse sits in a Generate step so that filters on its fields are
     # applied after it, not pushed below it as a second parse
