@@ -6,6 +6,10 @@ line groups inside it. Documents that share such a stretch select the same
 group, so joining the selected hashes finds every shared stretch while few
 hashes are shuffled. Each later occurrence is matched with the first one and
 grown line by line in both directions; the later run goes.
+
+The first occurrence may hold only part of what two later documents share. Groups
+that occur three times or more are therefore also looked up together with the
+lines around them, each such wider group by its own first occurrence.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from weft.llm.hashing import BYTE_CODES, Spans, text_bytes, word_spans
+from weft.llm.hashing import BYTE_CODES, Spans, mix, text_bytes, word_spans
 from weft.llm.tokens import text_slices
 from weft.session import run_dir
 
@@ -26,10 +30,10 @@ from weft.session import run_dir
 RUN_WORDS, GROUP_WORDS = 50, 25
 
 LINES = ("doc_id long, code long, lines array<long>, places array<int>, "
-         "marks array<long>, mark_lines array<int>")
+         "marks array<long>, mark_lines array<int>, wider array<array<long>>")
 
 
-def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+def _lists(values: np.ndarray | pa.Array, ends: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
 
 
@@ -63,6 +67,28 @@ def selected_groups(lines: np.ndarray, words: np.ndarray, ends: np.ndarray,
     return choice, hashes[choice]
 
 
+def wider_groups(lines: np.ndarray, words: np.ndarray, ends: np.ndarray, marks: np.ndarray,
+                 run_words: int = RUN_WORDS, group_words: int = GROUP_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the groups at ``marks`` with one, two and more lines before or
+    after them, as far as a run of ``run_words`` can need, and how many each has.
+
+    A run around a selected group, cut short at either end, has fewer words than
+    ``run_words`` without its outermost lines. This bounds how far to go.
+    """
+    total = np.concatenate([[0], np.cumsum(words)])
+    doc = np.searchsorted(ends, marks, "right")
+    after = np.searchsorted(total, total[marks] + group_words)
+    lowest = np.maximum(np.searchsorted(total, total[after - 1] - run_words, "right"), ends[doc - 1])
+    highest = np.minimum(np.searchsorted(total, total[marks + 1] + run_words), ends[doc])
+    before_count, after_count = np.maximum(marks - lowest, 0), np.maximum(highest - after, 0)
+    counts = before_count + after_count
+    step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) - np.repeat(before_count, counts)
+    # steps below 0 add lines before the group, the others after it
+    starts = np.repeat(marks, counts) + np.minimum(step, 0)
+    stops = np.repeat(after, counts) + np.maximum(step + 1, 0)
+    return mix(Spans(lines).hashes(starts, stops) + step.astype(np.uint64)), counts
+
+
 def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch, "text"):
@@ -78,13 +104,15 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             doc_ends = np.searchsorted(line_starts[full], ends)
             hashes = Spans(BYTE_CODES[data]).hashes(line_starts[full], line_ends[full])
             marks, codes = selected_groups(hashes, words[full], doc_ends)
+            wider, counts = wider_groups(hashes, words[full], doc_ends, marks)
             mark_ends = np.searchsorted(marks, doc_ends)
             offset = np.repeat(doc_ends[:-1], np.diff(mark_ends))
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id"), part.column("code"), _lists(hashes.view(np.int64), doc_ends),
                 _lists(place[full].astype(np.int32), doc_ends), _lists(codes.view(np.int64), mark_ends),
-                _lists((marks - offset).astype(np.int32), mark_ends)],
-                names=["doc_id", "code", "lines", "places", "marks", "mark_lines"])
+                _lists((marks - offset).astype(np.int32), mark_ends),
+                _lists(_lists(wider.view(np.int64), np.concatenate([[0], np.cumsum(counts)])), mark_ends)],
+                names=["doc_id", "code", "lines", "places", "marks", "mark_lines", "wider"])
 
 
 def _grow_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,6 +158,12 @@ def _cut_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(removed, pa.int64())], names=["row", "text", "n_lines", "n_removed"])
 
 
+def _first_places(marks: DataFrame) -> DataFrame:
+    """``mark, first, n``: the first place and the number of places of every
+    hash that has more than one."""
+    return marks.groupBy("mark").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+
+
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """The runs of lines that repeat an earlier document: ``doc_id``, ``code``
     (the text's hash) and ``runs``, an array of the first and last line."""
@@ -137,10 +171,16 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     (docs.select("doc_id", F.xxhash64("text").alias("code"), "text").where("text IS NOT NULL")
      .mapInArrow(_read_lines, LINES).where(F.size("marks") > 0).write.parquet(path))
     read = docs.sparkSession.read.schema(LINES).parquet(path).dropDuplicates(["doc_id", "code"])
-    marks = read.select("doc_id", "code", F.explode(F.arrays_zip("marks", "mark_lines")).alias("_m")).select(
-        F.col("_m.marks").alias("mark"), F.struct("doc_id", "code", F.col("_m.mark_lines").alias("line")).alias("at"))
-    first = marks.groupBy("mark").agg(F.min("at").alias("first"), F.max("at").alias("_last")).where("first < _last")
-    aligned = (marks.join(first.drop("_last"), "mark").where("at > first")
+    marks = read.select("doc_id", "code", F.explode(F.arrays_zip("marks", "mark_lines", "wider")).alias("_m")).select(
+        F.col("_m.marks").alias("mark"), F.struct("doc_id", "code", F.col("_m.mark_lines").alias("line")).alias("at"),
+        F.col("_m.wider").alias("wider"))
+    shared = run_dir(docs.sparkSession, "shared-lines")
+    (marks.join(_first_places(marks), "mark").select("at", "first", F.when(F.col("n") > 2, F.col("wider")).alias("wider"))
+     .write.parquet(shared))
+    found = docs.sparkSession.read.parquet(shared)
+    wider = found.select(F.explode("wider").alias("mark"), "at")
+    matches = found.select("at", "first").union(wider.join(_first_places(wider), "mark").select("at", "first"))
+    aligned = (matches.where("at > first")
                .groupBy("at.doc_id", "at.code", F.col("first.doc_id").alias("first_id"),
                         F.col("first.code").alias("first_code"), (F.col("at.line") - F.col("first.line")).alias("shift"))
                .agg(F.collect_set("at.line").alias("at")))
@@ -160,8 +200,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Earlier means a smaller ``doc_id`` (NULL first; the text's hash decides
     between equal ids) or a line further up. A shared run of whole lines with
-    ``RUN_WORDS`` words or more is always found, and shorter ones from
-    ``GROUP_WORDS`` words on may be; lines without a word neither count nor
+    ``RUN_WORDS`` words or more always goes in full, whichever earlier document
+    has it, and shorter ones from ``GROUP_WORDS`` words on may go; lines without a word neither count nor
     break a run. Rows equal in id and text count as one document and
     are cut alike. A NULL text stays NULL, a fully repeated one becomes empty.
     Other columns stay, old counts of the same names are replaced; an empty
