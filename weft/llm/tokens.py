@@ -1,7 +1,8 @@
 """Fast, exact encoding of many texts with a ``tokenizers`` file.
 
 Byte-pair encoding of a text never crosses the boundary between a non-space
-character and the space after it, so a text's ids are its words' ids in a row.
+character and the space or line break after it, so a text's ids are its words'
+ids in a row.
 Words repeat far more often than they are new, so each worker encodes every
 distinct word once and looks the others up.
 """
@@ -22,8 +23,9 @@ import pyarrow.compute as pc
 _UNUSUAL = r"[\s\p{Z}\x0b\x1c-\x1f\x85]{2}|\x00"
 #: bytes of text encoded at a time: the more, the more often a word is known
 ENCODED_BYTES = 12 << 20
-_STOPS = {",", "."}
-_WORD_START = re.compile(r"(?<=\S)(?= \S)")
+#: marks that are encoded apart from a letter or digit before them, alone or in a row
+_MARKS = ".,;:!?$&*#%"
+_WORD_START = re.compile(r"(?<=\S)(?=[ \n]\S)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -64,14 +66,15 @@ class WordEncoder:
             known[word] = array("I", encoded.ids).tobytes()
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word, as bytes. A comma or full stop after a letter
-        or digit is always encoded apart, so words are remembered without it."""
+        """The ids of each word, as bytes. Marks that end a word after a letter or
+        digit are always encoded apart, so words are remembered without them."""
         if len(self._known) > self.max_words // 2:
             self._known, self._older = {}, self._known
-        cut = [len(w) - (w[-1:] in _STOPS and w[-2:-1].isalnum()) for w in words]
-        self._learn({w[:n] for w, n in zip(words, cut)} | _STOPS)
+        stems = [w.rstrip(_MARKS) for w in words]
+        stems = [s if s[-1:].isalnum() else w for s, w in zip(stems, words)]
+        self._learn({*stems, *{w[len(s):] for s, w in zip(stems, words)}})
         known = self._known
-        return [known[w] if n == len(w) else known[w[:n]] + known[w[n:]] for w, n in zip(words, cut)]
+        return [known[s] if len(s) == len(w) else known[s] + known[w[len(s):]] for s, w in zip(stems, words)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row (uint32) and the number of ids of each text."""
@@ -83,7 +86,8 @@ class WordEncoder:
         if pc.any(unusual).as_py():
             words = pa.array([_WORD_START.split(t) for t in texts.to_pylist()], pa.list_(pa.string()))
         else:
-            words = pc.split_pattern(pc.replace_substring(texts, " ", "\0 "), "\0")
+            marked = pc.replace_substring(pc.replace_substring(texts, " ", "\0 "), "\n", "\0\n")
+            words = pc.split_pattern(marked, "\0")
         ends = words.offsets.to_numpy()
         flat = words.flatten().dictionary_encode()
         encoded = self._encode_words(flat.dictionary.to_pylist())
