@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from weft.operators.graph import SearchDepthExceeded, page_rank
+from weft.operators.overlaps import lists_by_block
 from weft.plans import graph
 
 
@@ -193,3 +194,15 @@ def test_follow_suggestions_with_a_hub_in_blocks(spark):
     rows = graph.follow_suggestions(_edges(spark, pairs), block=4).collect()
     want = {(u, 1, 2, 1) for u in range(11, 60)} | {(u, 2, 3, 1) for u in range(11, 60)} | {(10, 1, 3, 1)}
     assert {tuple(r) for r in rows} == want
+
+
+def test_follow_suggestions_shuffle_lists_and_not_every_path(spark):
+    # made-up graph: 300 users follow 30 others, who follow 300 more: 2,700,000 paths of two hops
+    pairs = [(m, u) for m in range(1000, 1030) for u in range(300)]
+    pairs += [(s, m) for m in range(1000, 1030) for s in range(2000, 2300)]
+    found = graph.follow_suggestions(_edges(spark, pairs))
+    assert {tuple(r) for r in found.collect()} == {(u, k + 1, 2000 + k, 30) for u in range(300) for k in range(5)}
+    hops = graph.follow_hops(_edges(spark, pairs))
+    shuffled = lists_by_block(hops.selectExpr("dst AS middle", "src AS row"), hops.selectExpr("src AS middle", "dst AS entry"))
+    blocks = shuffled.select("block").distinct().count()
+    assert shuffled.selectExpr("sum(size(entry))").first()[0] <= blocks * len(pairs)
