@@ -1,8 +1,9 @@
 """Removal of repeated byte strings against a search through all of them."""
 
 import random
+import time
 
-from weft.llm.repeated_strings import LENGTH, remove_repeated_strings
+from weft.llm.repeated_strings import LENGTH, remove_repeated_strings, repeated_stretches
 
 
 def expected(rows):
@@ -54,3 +55,22 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert found(spark, []) == []
+
+
+def shuffle_bytes(spark):
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = manager.getAllFiles()
+    return sum(files.apply(k).length() for k in range(files.size()) if files.apply(k).getName().startswith("shuffle_"))
+
+
+def test_comparing_leaves_no_shuffle_files_behind(spark):
+    rng = random.Random(8)
+    texts = ["".join(rng.choice("abcdefgh ") for _ in range(4000)) for _ in range(200)]
+    docs = spark.createDataFrame([(k, k, t) for k, t in enumerate(texts)], "doc_id long, code long, text string")
+    before = shuffle_bytes(spark)
+    repeated_stretches(docs)
+    for _ in range(50):
+        if shuffle_bytes(spark) - before < 50_000:
+            return
+        time.sleep(0.1)
+    raise AssertionError(f"{shuffle_bytes(spark) - before} bytes of shuffle files are left")

@@ -46,7 +46,8 @@ def flat(table: pa.Table, name: str) -> np.ndarray:
     return np.concatenate([chunk.flatten().to_numpy() for chunk in table.column(name).chunks])
 
 
-def _sizes(table: pa.Table, name: str) -> np.ndarray:
+def list_sizes(table: pa.Table, name: str) -> np.ndarray:
+    """The length of each array in a column of a block."""
     return np.concatenate([np.diff(chunk.offsets.to_numpy()) for chunk in table.column(name).chunks]).astype(np.int64)
 
 
@@ -55,12 +56,12 @@ class Block:
     ``entries`` where each list's entries are among them."""
 
     def __init__(self, table: pa.Table):
-        self.sizes = _sizes(table, "entry")
+        self.sizes = list_sizes(table, "entry")
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.ids, entries = np.unique(flat(table, "entry"), return_inverse=True)
         self.entries = entries.astype(np.int32)
         self.link_rows = flat(table, "row")
-        self.link_lists = np.repeat(np.arange(len(self.sizes)), _sizes(table, "row"))
+        self.link_lists = np.repeat(np.arange(len(self.sizes)), list_sizes(table, "row"))
 
     def rows(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Each row, where its links are among the block's, and their lists."""
