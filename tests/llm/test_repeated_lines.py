@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
-from weft.llm.repeated_lines import GROUP_WORDS, RUN_WORDS, remove_repeated_lines
+import pyarrow as pa
+
+from weft.llm.repeated_lines import GROUP_WORDS, RUN_WORDS, _read_lines, remove_repeated_lines
 
 
 def runs(lines: list[str], words: int):
@@ -69,3 +72,16 @@ def test_odd_rows(spark):
     got = sorted(remove_repeated_lines(df).select("doc_id", "text", "n_removed").collect(), key=repr)
     assert got == sorted([(1, None, 0), (2, "", 0), (3, long, 0), (3, long, 0), (4, "", 30), (None, "x", 0)], key=repr)
     assert remove_repeated_lines(df.where("false")).collect() == []
+
+
+def test_memory_does_not_follow_the_batch():
+    draw = random.Random(4)
+    text = "\n".join(line(draw) for _ in range(3000))
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(100), "code": range(100), "text": [text] * 100})
+    assert batch.nbytes > 16 << 20
+    tracemalloc.start()
+    try:
+        assert sum(part.num_rows for part in _read_lines([batch])) == 100
+        assert tracemalloc.get_traced_memory()[1] < 120 << 20
+    finally:
+        tracemalloc.stop()

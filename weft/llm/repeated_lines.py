@@ -28,6 +28,8 @@ from weft.session import run_dir
 
 #: words in the shortest run that is sure to be found, and in a hashed group
 RUN_WORDS, GROUP_WORDS = 50, 25
+#: bytes of text that a worker holds hashes of, or cuts, at a time: they take some 50 times the memory
+SLICE_BYTES = 1 << 20
 
 LINES = ("doc_id long, code long, lines array<long>, places array<int>, "
          "marks array<long>, mark_lines array<int>, wider array<array<long>>")
@@ -91,7 +93,7 @@ def wider_groups(lines: np.ndarray, words: np.ndarray, ends: np.ndarray, marks:
 
 def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch, "text"):
+        for part in text_slices(batch, "text", SLICE_BYTES):
             data, ends = text_bytes(part.column("text"))
             breaks = np.union1d(np.flatnonzero(data == 10) + 1, ends)
             line_starts = breaks[:-1]
@@ -120,19 +122,21 @@ def _grow_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     marks at ``at``) to the runs of equal lines around the marks."""
     for batch in batches:
         docs, codes, first, last = [], [], [], []
-        for row in batch.to_pylist():
-            later, earlier, shift = np.array(row["lines"]), np.array(row["first_lines"]), row["shift"]
+        for n in range(batch.num_rows):
+            row = {name: batch.column(name)[n] for name in batch.schema.names}
+            later, earlier = row["lines"].values.to_numpy(), row["first_lines"].values.to_numpy()
+            places, shift = row["places"].values, row["shift"].as_py()
             low, high = max(0, shift), min(len(later), len(earlier) + shift)
             equal = np.zeros(high - low + 2, bool)
             equal[1:-1] = later[low:high] == earlier[low - shift:high - shift]
             edges = np.flatnonzero(equal[1:] != equal[:-1]) + low
-            marks = np.sort(row["at"])
+            marks = np.sort(row["at"].values.to_numpy())
             for a, b in zip(edges[::2], edges[1::2]):
                 if np.searchsorted(marks, a) < np.searchsorted(marks, b):
-                    docs.append(row["doc_id"])
-                    codes.append(row["code"])
-                    first.append(row["places"][a])
-                    last.append(row["places"][b - 1])
+                    docs.append(row["doc_id"].as_py())
+                    codes.append(row["code"].as_py())
+                    first.append(places[a].as_py())
+                    last.append(places[b - 1].as_py())
         yield pa.RecordBatch.from_arrays(
             [pa.array(docs, pa.int64()), pa.array(codes, pa.int64()),
              pa.array(first, pa.int32()), pa.array(last, pa.int32())],
@@ -142,20 +146,21 @@ def _grow_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _cut_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace ``text`` and ``runs`` by what is left, and count lines."""
     for batch in batches:
-        left, total, removed = [], [], []
-        for text, runs in zip(batch.column("text").to_pylist(), batch.column("runs").to_pylist()):
-            lines = (text or "").split("\n")
-            gone = np.zeros(len(lines) + 1, np.int64)
-            for run in runs or ():
-                gone[run["first"]] += 1
-                gone[run["last"] + 1] -= 1
-            gone = np.cumsum(gone)[:-1] > 0
-            left.append("\n".join(x for x, g in zip(lines, gone) if not g) if runs else text)
-            total.append(len(lines) if text else 0)
-            removed.append(int(gone.sum()))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("row"), pa.array(left, pa.string()), pa.array(total, pa.int64()),
-             pa.array(removed, pa.int64())], names=["row", "text", "n_lines", "n_removed"])
+        for part in text_slices(batch, "text", SLICE_BYTES):
+            left, total, removed = [], [], []
+            for text, runs in zip(part.column("text").to_pylist(), part.column("runs").to_pylist()):
+                lines = (text or "").split("\n")
+                gone = np.zeros(len(lines) + 1, np.int64)
+                for run in runs or ():
+                    gone[run["first"]] += 1
+                    gone[run["last"] + 1] -= 1
+                gone = np.cumsum(gone)[:-1] > 0
+                left.append("\n".join(x for x, g in zip(lines, gone) if not g) if runs else text)
+                total.append(len(lines) if text else 0)
+                removed.append(int(gone.sum()))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("row"), pa.array(left, pa.string()), pa.array(total, pa.int64()),
+                 pa.array(removed, pa.int64())], names=["row", "text", "n_lines", "n_removed"])
 
 
 def _first_places(marks: DataFrame) -> DataFrame:
