@@ -4,12 +4,13 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from weft.llm.packing import pack_documents
 from weft.llm.token_files import token_starts, write_token_files
-from weft.llm.tokens import tokenizer_file
+from weft.llm.tokens import ENCODED_WORDS, WordEncoder, tokenizer_file
 
 ROWS = [(4, "A plain sentence. And another one, longer than the first!"), (1, None), (2, ""), (None, "no id"),
         (3, "  odd \t\n spacing here  é 東京 🙂 "), (9, "word " * 3000), (5, "repeated"), (5, "repeated"),
@@ -46,3 +47,21 @@ def test_token_files_round_trip(spark, scratch):
     ordered = sorted(ROWS, key=lambda r: (r[0] is not None, r[0] or 0))
     assert [(r.doc_id, r.ids) for r in rows] == [(d, ids("byte_bpe_50k.json", t, 2)) for d, t in ordered]
     assert [r.start for r in rows] == [0, *np.cumsum([r.n_tokens for r in rows])[:-1]]
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs vocabulary files")
+def test_many_new_words_are_encoded_in_small_batches():
+    encoder = WordEncoder(tokenizer_file("byte_bpe_50k.json"), max_words=30_000)
+    tokenizer, batches = encoder.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, words, **options):
+            batches.append(len(words))
+            return tokenizer.encode_batch_fast(words, **options)
+
+    encoder.tokenizer = Counting()
+    texts = [" ".join(f"w{n}x" for n in range(at, at + 30_000)) for at in (0, 20_000)] + [None, "w5x."]
+    found, sizes = encoder.encode(pa.array(texts))
+    assert max(batches) <= ENCODED_WORDS + 2
+    want = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert sizes.tolist() == [len(w) for w in want] and found.tolist() == sum(want, [])

@@ -16,11 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weft.llm.tokens import ENCODED_BYTES, add_ids_crc32, text_slices, tokenizer_file, worker_encoder
+from weft.llm.tokens import add_ids_crc32, text_slices, tokenizer_file, worker_encoder
 from weft.session import run_dir
 
 #: bits of ``row_id`` that number the rows inside one file
 ROW_BITS = 33
+#: bytes of text encoded at a time; a worker needs several times as much memory
+SLICE_BYTES = 6 << 20
 
 LAYOUT = {
     "compression": "zstd",
@@ -36,7 +38,7 @@ def _tokeniser(tokenizer_path: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(tokenizer_path)
         for batch in batches:
-            for part in text_slices(batch, "text", ENCODED_BYTES):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 ids, sizes = encoder.encode(part.column("text"))
                 ids = np.insert(ids, np.cumsum(sizes), end_id)
                 ends = np.concatenate([[0], np.cumsum(sizes + 1)])

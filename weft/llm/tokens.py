@@ -23,6 +23,8 @@ import pyarrow.compute as pc
 _UNUSUAL = r"[\s\p{Z}\x0b\x1c-\x1f\x85]{2}|\x00"
 #: bytes of text encoded at a time: the more, the more often a word is known
 ENCODED_BYTES = 12 << 20
+#: distinct words looked up or encoded at a time
+ENCODED_WORDS = 20_000
 #: marks that are encoded apart from a letter or digit before them, alone or in a row
 _MARKS = ".,;:!?$&*#%"
 _WORD_START = re.compile(r"(?<=\S)(?=[ \n]\S)")
@@ -65,7 +67,7 @@ class WordEncoder:
         for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             known[word] = array("I", encoded.ids).tobytes()
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: list[str]) -> pa.Array:
         """The ids of each word, as bytes. Marks that end a word after a letter or
         digit are always encoded apart, so words are remembered without them."""
         if len(self._known) > self.max_words // 2:
@@ -74,7 +76,8 @@ class WordEncoder:
         stems = [s if s[-1:].isalnum() else w for s, w in zip(stems, words)]
         self._learn({*stems, *{w[len(s):] for s, w in zip(stems, words)}})
         known = self._known
-        return [known[s] if len(s) == len(w) else known[s] + known[w[len(s):]] for s, w in zip(stems, words)]
+        return pa.array([known[s] if len(s) == len(w) else known[s] + known[w[len(s):]]
+                         for s, w in zip(stems, words)], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row (uint32) and the number of ids of each text."""
@@ -90,15 +93,13 @@ class WordEncoder:
             words = pc.split_pattern(marked, "\0")
         ends = words.offsets.to_numpy()
         flat = words.flatten().dictionary_encode()
-        encoded = self._encode_words(flat.dictionary.to_pylist())
-        index = flat.indices.to_numpy()
-        word_lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        ids = np.frombuffer(b"".join(encoded), np.uint32)
-        lengths = word_lengths[index]
-        after = np.concatenate([[0], np.cumsum(lengths)])
-        starts = (np.cumsum(word_lengths) - word_lengths)[index]
-        where = np.repeat(starts - after[:-1], lengths) + np.arange(after[-1])
-        return ids[where], np.diff(after[ends - ends[0]])
+        # a few words at a time, as Python's objects take many times the memory of the ids
+        encoded = pa.chunked_array([self._encode_words(flat.dictionary.slice(at, ENCODED_WORDS).to_pylist())
+                                    for at in range(0, len(flat.dictionary), ENCODED_WORDS)], pa.large_binary())
+        found = encoded.combine_chunks().take(flat.indices)
+        _, after, ids = found.buffers()
+        after = np.frombuffer(after, np.int64, len(found) + 1) // 4
+        return np.frombuffer(ids, np.uint32, after[-1]), np.diff(after[ends - ends[0]])
 
 
     def _encode_with_names(self, texts: pa.Array, named: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
