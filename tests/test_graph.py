@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from weft.operators import graph as graph_operators
 from weft.operators.graph import SearchDepthExceeded, page_rank
 from weft.operators.overlaps import lists_by_block
 from weft.plans import graph
@@ -188,6 +189,20 @@ def test_pagerank_of_chains_hubs_and_lone_users(spark):
     _assert_ranks({r.vertex: r.rank for r in found.collect()}, _exact_ranks(pairs))
 
 
+def test_pagerank_takes_few_steps_in_a_well_linked_graph(spark, monkeypatch):
+    # made-up graph: 400 users who each follow 6 others, spread all over
+    pairs = [((u * 7 + k * k * 31 + 1) % 400, u) for u in range(400) for k in range(6)] + [(u * u % 400, u) for u in range(400)]
+    steps, step = [], graph_operators._rank_step
+    monkeypatch.setattr(graph_operators, "_rank_step", lambda *given: steps.append(1) or step(*given))
+    found = {r.vertex: r.rank for r in graph.follower_pagerank(_edges(spark, pairs)).collect()}
+    _assert_ranks(found, _exact_ranks(pairs))
+    assert len(steps) <= 28
+
+
+def test_pagerank_of_no_edges_is_empty(spark):
+    assert page_rank(spark.createDataFrame([], "src bigint, dst bigint")).collect() == []
+
+
 def test_follow_suggestions_with_a_hub_in_blocks(spark):
     # made-up graph: 50 users follow user 1, which follows 2 and 3; user 10 follows 2 already
     pairs = [(1, u) for u in range(10, 60)] + [(2, 1), (3, 1), (2, 10)]

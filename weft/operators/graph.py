@@ -207,6 +207,15 @@ def _rank_step(state: DataFrame, edges: DataFrame, hubs: DataFrame, damping: flo
             .select("vertex", "degree", weight.alias("weight"), (weight / F.col("_old") - 1).alias("change")))
 
 
+def _scale_to_total(state: DataFrame, damping: float) -> DataFrame:
+    """All weights times one factor, so that they meet the sum of the equations
+    that :func:`page_rank` solves: the total is 1 per vertex plus the damped
+    weights of the vertices that point somewhere."""
+    passed_on = F.sum(F.when(F.col("degree") > 0, F.col("weight")).otherwise(0.0))
+    factor = state.agg(F.count(F.lit(1)) / (F.sum("weight") - damping * passed_on)).first()[0]
+    return state.withColumn("weight", F.col("weight") * F.lit(factor))
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3,
               steps_per_round: int = 4, partitions: int | None = None,
               hub_edges: int = HUB_EDGES) -> DataFrame:
@@ -219,12 +228,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3,
 
     The rank of vertices without out-edges is spread evenly, so it only scales
     all ranks alike: the steps leave it out and the ranks are scaled to 1 at
-    the end. Weights start at 1 and only grow. A change shrinks by ``damping``
-    each step, so the steps end once the largest relative change times
-    ``damping / (1 - damping)`` is well under the tolerance. The edges lie in a
-    table bucketed by source, with hubs split by a salt; a step shuffles one
-    row per vertex and the partial sums. Every ``steps_per_round`` steps the
-    weights are checkpointed, which is all that a lost executor costs.
+    the end. A change shrinks by ``damping`` each step, so the steps end once
+    the largest relative change times ``damping / (1 - damping)`` is well under
+    the tolerance. The edges lie in a table bucketed by source, with hubs split
+    by a salt; a step shuffles one row per vertex and the partial sums. Every
+    ``steps_per_round`` steps the weights are checkpointed, which is all that a
+    lost executor costs, and scaled to the total of the solution: the steps
+    alone would approach that total far more slowly than the proportions.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -243,10 +253,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3,
     try:
         adjacency = spark.table(name)
         while True:
+            state = _scale_to_total(state, damping)
             for _ in range(steps_per_round):
                 state = _rank_step(state, adjacency, hubs, damping)
             state = _checkpoint(state)
-            largest = state.agg(F.max("change")).first()[0]
+            largest = state.agg(F.max(F.abs("change"))).first()[0]
             if largest is None or largest * damping / (1 - damping) < tolerance / 4:
                 break
     finally:
