@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -65,3 +66,32 @@ def test_many_new_words_are_encoded_in_small_batches():
     assert max(batches) <= ENCODED_WORDS + 2
     want = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
     assert sizes.tolist() == [len(w) for w in want] and found.tolist() == sum(want, [])
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs vocabulary files")
+def test_words_joined_by_marks_are_encoded_once_each():
+    encoder = WordEncoder(tokenizer_file("byte_bpe_50k.json"))
+    tokenizer, encoded = encoder.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, words, **options):
+            encoded.extend(words)
+            return tokenizer.encode_batch_fast(words, **options)
+
+    encoder.tokenizer = Counting()
+    texts = [" ".join(f"a{m}b,c{n}d" for n in range(100)) for m in range(100)]
+    found, sizes = encoder.encode(pa.array(texts))
+    assert len(encoded) == len(set(encoded)) <= 300
+    assert found.tolist() == sum((tokenizer.encode(t, add_special_tokens=False).ids for t in texts), [])
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs vocabulary files")
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_equal_those_of_whole_texts_beside_any_white_space_and_mark(name):
+    encoder = WordEncoder(tokenizer_file(name), max_words=50)
+    parts = ["a", "é", "З", "×", "İ", "7", "…", "東", " ", "\n", "\t", "\x85", "\xa0", "\u2003", "\u3000", ".", ";", "'s", "\0"]
+    texts = [None, "", *("x" + "".join(p) + "y" for p in product(parts, repeat=3)), *parts, "long" * 5000]
+    want = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    for _ in range(2):
+        found, sizes = encoder.encode(pa.array(texts))
+        assert sizes.tolist() == [len(w) for w in want] and found.tolist() == sum(want, [])

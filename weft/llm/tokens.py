@@ -1,10 +1,12 @@
 """Fast, exact encoding of many texts with a ``tokenizers`` file.
 
 Byte-pair encoding of a text never crosses the boundary between a non-space
-character and the space or line break after it, so a text's ids are its words'
-ids in a row.
+character and the space or line break after it, nor that between a letter or
+digit and a mark such as a comma after it, so a text's ids are its words' ids in
+a row.
 Words repeat far more often than they are new, so each worker encodes every
-distinct word once and looks the others up.
+distinct word once and looks the others up. Words and ids are kept and looked up
+as whole arrays.
 """
 
 from __future__ import annotations
@@ -12,22 +14,33 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: texts in which a space may stand beside other white space, or that hold the mark
-_UNUSUAL = r"[\s\p{Z}\x0b\x1c-\x1f\x85]{2}|\x00"
 #: bytes of text encoded at a time: the more, the more often a word is known
 ENCODED_BYTES = 12 << 20
-#: distinct words looked up or encoded at a time
+#: new words encoded at a time
 ENCODED_WORDS = 20_000
-#: marks that are encoded apart from a letter or digit before them, alone or in a row
-_MARKS = ".,;:!?$&*#%"
-_WORD_START = re.compile(r"(?<=\S)(?=[ \n]\S)")
+#: bytes that a remembered word and its ids may take on average
+WORD_BYTES = 64
+
+#: what a byte of text can be; a letter of two bytes is a first and a second one
+_GAP, _WHITE, _MARK, _LETTER, _FIRST, _SECOND = 1, 2, 4, 8, 16, 32
+_KINDS = bytes(
+    _GAP * (c in b" \n") | _WHITE * (c in b" \t\n\v\f\r\x1c\x1d\x1e\x1f")
+    # marks that are encoded apart from a letter or digit before them
+    | _MARK * (c in b".,;:!?$&*#%") | _LETTER * (c < 128 and chr(c).isalnum())
+    # most accented Latin and Cyrillic letters; those after C4 hold one that lower-casing turns into a letter and a
+    # sign, and 97 and B7 can end a sign
+    | _FIRST * (c in b"\xc3\xc5\xd0\xd1") | _SECOND * (128 <= c < 192 and c not in b"\x97\xb7")
+    for c in range(256))
+#: white space of two and of three bytes, and as many bytes of plain white space
+_WIDE_WHITE = [(r"[\x{85}\x{a0}]", "\t\t"),
+               (r"[\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]", "\t\t\t")]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -36,16 +49,45 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts (large strings) in a row, and where each text
+    begins, with the end of the last."""
+    _, ends, data = texts.buffers()
+    ends = np.frombuffer(ends, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    return np.frombuffer(data or b"", np.uint8)[ends[0]:ends[-1]], ends - ends[0]
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts (large strings) where encoding never crosses: before a single
+    space or line break, and before a mark that follows a letter or digit. Returns
+    all words in a row and the number of each text's first word, with the number
+    of words at the end."""
+    data, ends = _text_bytes(texts)
+    for white, same_size in _WIDE_WHITE:
+        if pc.any(pc.match_substring_regex(texts, white)).as_py():
+            texts = pc.replace_substring_regex(texts, white, same_size)
+    kinds = np.frombuffer(_text_bytes(texts)[0].tobytes().translate(_KINDS), np.uint8)
+    starts = np.zeros(len(data) + 1, bool)
+    starts[1:-2] = (kinds[1:-1] & _GAP != 0) & ((kinds[:-2] | kinds[2:]) & _WHITE == 0)
+    letter = kinds & _LETTER != 0
+    letter[1:] |= (kinds[:-1] & _FIRST != 0) & (kinds[1:] & _SECOND != 0)
+    starts[1:-1] |= (kinds[1:] & _MARK != 0) & letter[:-1]
+    starts[ends] = True
+    starts = np.flatnonzero(starts)
+    words = pa.Array.from_buffers(pa.large_string(), len(starts) - 1,
+                                  [None, pa.py_buffer(starts), pa.py_buffer(data)])
+    return words, np.searchsorted(starts, ends)
+
+
 class WordEncoder:
     """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)``
     does. A text that names a special token is encoded as a whole.
 
-    ``max_words`` bounds the words remembered, and with them the memory. They
-    are kept in two halves: when the newer one is full it replaces the older,
-    so words in steady use stay.
+    ``max_words`` bounds the words remembered from call to call, and with them
+    the memory. When there are more, or they are long, the half used last stays.
     """
 
-    def __init__(self, path: str, max_words: int = 600_000):
+    def __init__(self, path: str, max_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -53,54 +95,53 @@ class WordEncoder:
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._special = "|".join(special)
         self.max_words = max_words
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-
-    def _learn(self, words: set[str]) -> None:
-        known, older = self._known, self._older
-        new = []
-        for word in words.difference(known):
-            if word in older:
-                known[word] = older[word]
-            else:
-                new.append(word)
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = array("I", encoded.ids).tobytes()
-
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        """The ids of each word, as bytes. Marks that end a word after a letter or
-        digit are always encoded apart, so words are remembered without them."""
-        if len(self._known) > self.max_words // 2:
-            self._known, self._older = {}, self._known
-        stems = [w.rstrip(_MARKS) for w in words]
-        stems = [s if s[-1:].isalnum() else w for s, w in zip(stems, words)]
-        self._learn({*stems, *{w[len(s):] for s, w in zip(stems, words)}})
-        known = self._known
-        return pa.array([known[s] if len(s) == len(w) else known[s] + known[w[len(s):]]
-                         for s, w in zip(stems, words)], pa.large_binary())
+        self._words = pa.array([], pa.large_string())
+        self._ids = pa.array([], pa.large_binary())
+        self._last_use = np.empty(0, np.int64)
+        self._calls = 0
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, as bytes."""
+        texts = words.to_numpy(zero_copy_only=False).tolist()
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ends = np.cumsum([0, *map(len, found)]) * 4
+        ids = np.fromiter(chain.from_iterable(found), np.uint32, ends[-1] // 4)
+        return pa.Array.from_buffers(pa.large_binary(), len(found), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, as bytes."""
+        # a table of the given words is smaller than one of the remembered words
+        matches = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[matches.drop_null()] = np.flatnonzero(matches.is_valid())
+        new = words.filter(pa.array(places < 0))
+        places[places < 0] = np.arange(len(self._words), len(self._words) + len(new))
+        # a few words at a time, as Python's objects take many times the memory of the ids
+        self._ids = pa.concat_arrays([self._ids, *(self._encode_new(new.slice(at, ENCODED_WORDS))
+                                                   for at in range(0, len(new), ENCODED_WORDS))])
+        self._words = pa.concat_arrays([self._words, new])
+        self._last_use = np.append(self._last_use, np.zeros(len(new), np.int64))
+        self._calls += 1
+        self._last_use[places] = self._calls
+        found = self._ids.take(pa.array(places))
+        if max(len(self._words), (self._words.nbytes + self._ids.nbytes) // WORD_BYTES) > self.max_words:
+            kept = np.sort(np.argsort(self._last_use)[len(self._words) // 2:])
+            self._words, self._ids = self._words.take(pa.array(kept)), self._ids.take(pa.array(kept))
+            self._last_use = self._last_use[kept]
+        return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row (uint32) and the number of ids of each text."""
-        texts = pc.fill_null(texts, "")
+        texts = pc.fill_null(texts, "").cast(pa.large_string())
         named = pc.match_substring_regex(texts, self._special) if self._special else pa.array([False])
         if pc.any(named).as_py():
             return self._encode_with_names(texts, np.flatnonzero(named.to_numpy(zero_copy_only=False)))
-        unusual = pc.match_substring_regex(texts, _UNUSUAL)
-        if pc.any(unusual).as_py():
-            words = pa.array([_WORD_START.split(t) for t in texts.to_pylist()], pa.list_(pa.string()))
-        else:
-            marked = pc.replace_substring(pc.replace_substring(texts, " ", "\0 "), "\n", "\0\n")
-            words = pc.split_pattern(marked, "\0")
-        ends = words.offsets.to_numpy()
-        flat = words.flatten().dictionary_encode()
-        # a few words at a time, as Python's objects take many times the memory of the ids
-        encoded = pa.chunked_array([self._encode_words(flat.dictionary.slice(at, ENCODED_WORDS).to_pylist())
-                                    for at in range(0, len(flat.dictionary), ENCODED_WORDS)], pa.large_binary())
-        found = encoded.combine_chunks().take(flat.indices)
+        words, firsts = split_words(texts)
+        words = words.dictionary_encode()
+        found = self._encode_words(words.dictionary).take(words.indices)
         _, after, ids = found.buffers()
         after = np.frombuffer(after, np.int64, len(found) + 1) // 4
-        return np.frombuffer(ids, np.uint32, after[-1]), np.diff(after[ends - ends[0]])
-
+        return np.frombuffer(ids or b"", np.uint32, after[-1]), np.diff(after[firsts])
 
     def _encode_with_names(self, texts: pa.Array, named: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Like :meth:`encode`, for texts of which the ``named`` ones hold names
